@@ -203,3 +203,40 @@ def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     """
     counts = count_words(accepted_lines(read_topic(spark, tables_dir, TOPIC)))
     return counts.orderBy(F.col("count").desc(), F.col("word")).limit(k)
+
+
+def slice_bounds(lines: DataFrame, slices: int = 4) -> list[int]:
+    """Ends of ``slices`` consecutive ``seq`` ranges covering the log."""
+    row = lines.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    lo, hi = row["lo"] or 0, row["hi"] or 0
+    step = max(1, -(-(hi - lo + 1) // slices))
+    ends = [min(hi, lo - 1 + step * (i + 1)) for i in range(slices)]
+    return sorted(set(ends))
+
+
+def word_count_incremental_merge(spark: SparkSession, tables_dir: str,
+                                 boundaries: list[int] | None = None,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Merge consecutive ``seq`` slices of the log into a stored word-count table.
+
+    ``boundaries`` are the slice ends (default: four equal slices).  Each
+    merge reads only its slice (the ``seq`` bound reaches the Parquet scan),
+    adds its per-word counts to the stored table as a new version and then
+    records the slice in a ledger; a slice already in the ledger is skipped,
+    so re-running a merge changes nothing.  Returns the stored table after
+    the last slice.
+    """
+    from keyflow.plans.incremental import IncrementalTable
+
+    out = _out(spark, out_dir, "word_count_incremental_merge")
+    lines = read_topic(spark, tables_dir, TOPIC)
+    ends = boundaries if boundaries is not None else slice_bounds(lines)
+    table = IncrementalTable(spark, f"{out}/word_counts", key="word", measure="count")
+    start = None
+    for end in ends:
+        part = lines.where(F.col("seq") <= F.lit(end))
+        if start is not None:
+            part = part.where(F.col("seq") > F.lit(start))
+        table.merge(f"seq:{start}:{end}", count_words(accepted_lines(part)))
+        start = end
+    return table.read()
