@@ -411,3 +411,7 @@ SELECT seq, key, amount FROM tx WHERE reason IS NULL
 
 ENCODE_BALANCES_SQL = _TX_SQL + """
 SELECT encode(key) AS key, encode(value) AS value FROM (""" + _BAL_SELECT.replace("{src}", "valid") + ")"
+
+BALANCE_STATE_INSPECT_SQL = _TX_SQL + """
+, upto AS (SELECT * FROM valid WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM bank_transactions))
+SELECT key, balance, last_updated FROM (""" + _BAL_SELECT.replace("{src}", "upto") + ")"
