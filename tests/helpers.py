@@ -53,5 +53,7 @@ def assert_same_rows(df, expected: pd.DataFrame, float_tol: float = 1e-9) -> Non
         for a, b in zip(g, e):
             if isinstance(a, float) or isinstance(b, float):
                 assert a is not None and b is not None and abs(a - b) <= float_tol * max(1, abs(b)), (g, e)
+            elif isinstance(a, dt.date) and isinstance(b, dt.datetime) and not isinstance(a, dt.datetime):
+                assert b == dt.datetime(a.year, a.month, a.day), (g, e)
             else:
                 assert a == b, (g, e)
