@@ -38,9 +38,15 @@ TOPIC_FORMAT_SCHEMA = T.StructType([
 ])
 
 
+def table_glob(name: str) -> str:
+    """File-name pattern of table ``name``: ``name.parquet`` or parts
+    ``name-<anything>.parquet`` landed next to each other."""
+    return f"{{{name}.parquet,{name}-*.parquet}}"
+
+
 def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` inside a folder of landed tables."""
-    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+    """Location (a glob) of table ``name`` inside a folder of landed tables."""
+    return f"{tables_dir.rstrip('/')}/{table_glob(name)}"
 
 
 def read_topic(spark: SparkSession, tables_dir: str, name: str,
@@ -55,12 +61,12 @@ def read_topic_stream(spark: SparkSession, folder: str, name: str | None = None,
     """Read a folder of landed Parquet files as a stream.
 
     ``name`` restricts the stream to files of one table (``name.parquet`` or
-    files inside a ``name.parquet`` folder).  New files appended to the folder
+    parts ``name-*.parquet``).  New files appended to the folder
     are picked up by later micro-batches.
     """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
+        reader = reader.option("pathGlobFilter", table_glob(name))
     return reader.load(folder)
