@@ -9,7 +9,7 @@ past milliseconds are truncated.  Other fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
@@ -35,35 +35,50 @@ def parse_iso_instant(t: Column) -> Column:
     return F.when(t.rlike(ISO_INSTANT_PATTERN), parsed)
 
 
-def decode_transaction(value: Column) -> Column:
-    """Decode a transaction value into ``struct(name, amount, time, reason)``.
+DECODED_FIELDS = ("name", "amount", "time", "reason")
+
+
+def with_decoded_transaction(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``name``, ``amount``, ``time`` and ``reason`` decoded from ``value``.
 
     ``reason`` is null for a valid record, else the first that applies of
     ``null_value``, ``bad_json``, ``bad_amount`` and ``bad_time``; the other
     fields are filled only for valid records (``name`` only when it is a
-    JSON string).
+    JSON string).  The JSON text is parsed once: each step is its own
+    projection, so the optimizer keeps the parsed value instead of
+    re-parsing it for every field.
     """
-    v = F.try_parse_json(value)
-    is_object = F.startswith(_json_type(v), F.lit("OBJECT"))
-    a = F.try_variant_get(v, "$.amount", "variant")
-    a_type = _json_type(a)
-    a_text = F.try_variant_get(a, "$", "string")
-    amount = (F.when(a_type.isin(*_NUMBER_TYPES) | a_type.startswith("DECIMAL"),
-                     F.try_variant_get(a, "$", "int"))
-              .when((a_type == "STRING") & a_text.rlike(INTEGER_TEXT_PATTERN),
-                    F.try_variant_get(a, "$", "int")))
-    t = F.try_variant_get(v, "$.time", "variant")
-    time = F.when(_json_type(t) == "STRING",
-                  parse_iso_instant(F.try_variant_get(t, "$", "string")))
-    n = F.try_variant_get(v, "$.name", "variant")
-    name = F.when(_json_type(n) == "STRING", F.try_variant_get(n, "$", "string"))
-    reason = (F.when(value.isNull(), F.lit("null_value"))
-              .when(v.isNull() | ~is_object, F.lit("bad_json"))
-              .when(amount.isNull(), F.lit("bad_amount"))
-              .when(time.isNull(), F.lit("bad_time")))
-    ok = reason.isNull()
-    return F.struct(F.when(ok, name).alias("name"), F.when(ok, amount).alias("amount"),
-                    F.when(ok, time).alias("time"), reason.alias("reason"))
+    keep = df.columns
+    v = df.select(*keep, F.try_parse_json(F.col(value)).alias("__v"))
+    parts = v.select(
+        *keep, F.col("__v").isNotNull().alias("__parsed"),
+        F.startswith(_json_type(F.col("__v")), F.lit("OBJECT")).alias("__obj"),
+        F.try_variant_get("__v", "$.amount", "variant").alias("__a"),
+        F.try_variant_get("__v", "$.time", "variant").alias("__t"),
+        F.try_variant_get("__v", "$.name", "variant").alias("__n"))
+    typed = parts.select(
+        *keep, "__parsed", "__obj", "__a", "__t", "__n",
+        _json_type(F.col("__a")).alias("__at"), _json_type(F.col("__t")).alias("__tt"),
+        _json_type(F.col("__n")).alias("__nt"))
+    a_type = F.col("__at")
+    a_int = F.try_variant_get("__a", "$", "int")
+    a_text = F.try_variant_get("__a", "$", "string")
+    amount = (F.when(a_type.isin(*_NUMBER_TYPES) | a_type.startswith("DECIMAL"), a_int)
+              .when((a_type == "STRING") & a_text.rlike(INTEGER_TEXT_PATTERN), a_int))
+    time = F.when(F.col("__tt") == "STRING",
+                  parse_iso_instant(F.try_variant_get("__t", "$", "string")))
+    name = F.when(F.col("__nt") == "STRING", F.try_variant_get("__n", "$", "string"))
+    fields = typed.select(*keep, "__parsed", "__obj", amount.alias("__amount"),
+                          time.alias("__time"), name.alias("__name"))
+    reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
+              .when(~F.col("__parsed") | ~F.coalesce(F.col("__obj"), F.lit(False)), F.lit("bad_json"))
+              .when(F.col("__amount").isNull(), F.lit("bad_amount"))
+              .when(F.col("__time").isNull(), F.lit("bad_time")))
+    with_reason = fields.select(*keep, "__amount", "__time", "__name", reason.alias("reason"))
+    ok = F.col("reason").isNull()
+    return with_reason.select(*keep, F.when(ok, F.col("__name")).alias("name"),
+                              F.when(ok, F.col("__amount")).alias("amount"),
+                              F.when(ok, F.col("__time")).alias("time"), "reason")
 
 
 _MS_PER_DAY = 86_400_000

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.binary import utf8_bytes
-from keyflow.functions.transactions import (balance_json, decode_transaction,
-                                            epoch_floor_millis, format_iso_millis)
-from keyflow.operators.dedupe import dedupe_redeliveries, one_record_per_seq
+from keyflow.functions.transactions import (balance_json, epoch_floor_millis, format_iso_millis,
+                                            with_decoded_transaction)
+from keyflow.operators.dedupe import dedupe_redeliveries, is_narrow, one_record_per_seq
 from keyflow.operators.records import branch, filter_not, filter_records, peek
 from keyflow.operators.scan import Running, running_aggregate, seq_buckets
 from keyflow.session import run_folder
@@ -32,14 +32,21 @@ AMOUNT_BANDS = (("large", 100), ("medium", 10), ("small", 0))
 def decode(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per record with its decoded fields and reject ``reason``.
 
-    Decoding runs before the dedupe shuffle, so the shuffle carries typed
-    columns instead of JSON text (the raw value only when ``keep_value``).
+    Decoding normally runs before the dedupe shuffle, so the shuffle carries
+    typed columns instead of JSON text (the raw value only when
+    ``keep_value``).  When the scan yields fewer tasks than the cluster has
+    cores (a log landed in few row groups), the dedupe shuffle runs first so
+    the parsing is spread over every core.
     """
-    cols = ["seq", "msg_id", "ts", "key"] + (["value"] if keep_value else [])
-    d = raw.select(*cols, decode_transaction(F.col("value")).alias("d"))
-    d = d.select(*cols, "d.name", "d.amount", "d.time", "d.reason",
-                 F.unix_millis("d.time").alias("time_ms"))
-    return one_record_per_seq(d)
+    cols = ["seq", "msg_id", "ts", "key", "value"]
+    src = raw.select(*cols)
+    spread_first = is_narrow(src)
+    if spread_first:
+        src = one_record_per_seq(src)
+    d = with_decoded_transaction(src)
+    out = [c for c in cols if keep_value or c != "value"]
+    d = d.select(*out, "name", "amount", "time", "reason", F.unix_millis("time").alias("time_ms"))
+    return d if spread_first else one_record_per_seq(d)
 
 
 def valid_keyed(decoded: DataFrame) -> DataFrame:
@@ -127,13 +134,11 @@ def bank_transactions_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bank_balance_deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balances after dropping redelivered messages, so a retry counts once."""
     raw = read_topic(spark, tables_dir, TOPIC)
-    decoded = raw.select("seq", "msg_id", "key",
-                         decode_transaction(F.col("value")).alias("d"))
+    decoded = with_decoded_transaction(raw.select("seq", "msg_id", "key", "value")).select(
+        "seq", "msg_id", "key", "amount", F.unix_millis("time").alias("time_ms"), "reason")
     first = decoded.groupBy("msg_id").agg(
-        F.min_by(F.struct("key", "d"), F.col("seq")).alias("r"))
-    kept = first.select(F.col("r.key").alias("key"), F.col("r.d.amount").alias("amount"),
-                        F.unix_millis("r.d.time").alias("time_ms"),
-                        F.col("r.d.reason").alias("reason"))
+        F.min_by(F.struct("key", "amount", "time_ms", "reason"), F.col("seq")).alias("r"))
+    kept = first.select("r.key", "r.amount", "r.time_ms", "r.reason")
     return balances(valid_keyed(kept))
 
 

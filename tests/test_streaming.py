@@ -117,3 +117,12 @@ def test_archive_survives_restart(spark, sf, tmp_path):
     got = archive.read_archive(spark, out)
     assert got.count() == spark.read.parquet(os.path.join(sf, "purchases.parquet")).count()
     assert got.select("seq").distinct().count() == got.count()
+
+
+def test_enrichment_stream_on_fixture_log(spark, tmp_path):
+    from test_pipelines_golden import EXPECTED_LEFT, write_enrichment_log
+    src = tmp_path / "src"
+    src.mkdir()
+    write_enrichment_log(str(src))
+    got = se.purchase_enrichment_stream(spark, str(src), out_dir=str(tmp_path / "out"))
+    assert {r.seq: r.value for r in got.collect()} == EXPECTED_LEFT
