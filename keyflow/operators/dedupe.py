@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 def one_record_per_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
     """Collapse rows sharing a log position into one record.
 
-    Rows with the same ``seq`` are byte-identical copies of one landed
-    record, so any one of them may stand for the record.  Project to the
-    needed columns first: the shuffle by ``seq`` carries only those.
+    Rows with the same ``seq`` are identical copies of one landed record, so
+    removing whole-row duplicates of any deterministic projection that
+    keeps ``seq`` is the same as keeping one row per ``seq``.  That is a
+    plain hash aggregate on the row (no sort, copies in one task are
+    dropped before the shuffle), and it needs no exchange of its own when
+    the rows are already partitioned by any subset of their columns.
+    Project to the needed columns first: the shuffle carries only those.
     """
-    return df.dropDuplicates([seq])
+    if seq not in df.columns:
+        raise ValueError(f"{seq} must be kept to tell records apart")
+    return df.distinct()
 
 
 def dedupe_redeliveries(df: DataFrame, ids: Sequence[str] = ("msg_id",),

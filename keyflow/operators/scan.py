@@ -15,7 +15,7 @@ a record, which is the maximum of ``struct(seq, value)``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -83,16 +83,28 @@ def seq_buckets(df: DataFrame, seq: str = "seq", buckets: int | None = None) ->
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       measures: Sequence[Running], buckets: SeqBuckets,
-                      seq: str = "seq") -> DataFrame:
+                      seq: str = "seq", distinct_rows: bool = False,
+                      prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add one column per measure holding its running value in ``order``.
 
     ``order`` must start with ``seq``; further columns break ties inside a
-    record.  Rows whose keys are null each form no group of their own: drop
-    them first.
+    record.  Drop rows with null keys first: they would form one group.
+
+    The rows are shuffled once, by ``(key, bucket)``; the window and the
+    per-bucket totals both read that one shuffle.  ``distinct_rows`` drops
+    identical rows (landed copies) inside it, without a shuffle of its own,
+    and ``prepare`` runs row-wise work (decoding, filtering) after it, so
+    that work is spread over all tasks.  Measures may refer to columns
+    ``prepare`` adds.
     """
     b = "__bucket"
     part = [*keys, b]
-    d = df.withColumn(b, buckets.bucket(F.col(seq)))
+    d = df.withColumn(b, buckets.bucket(F.col(seq))).repartition(*part)
+    if distinct_rows:
+        d = d.distinct()
+    if prepare is not None:
+        d = prepare(d)
+    base_cols = [c for c in d.columns if c != b]
     for m in measures:
         d = d.withColumn(f"__x_{m.name}", m.expr)
     w = Window.partitionBy(*part).orderBy(*order)
@@ -101,7 +113,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         frame = w.rowsBetween(Window.unboundedPreceding,
                               Window.currentRow if m.inclusive else -1)
         within = within.withColumn(f"__w_{m.name}", _AGG[m.op](f"__x_{m.name}").over(frame))
-    totals = within.groupBy(*part).agg(
+    totals = d.groupBy(*part).agg(
         *[_AGG[m.op](f"__x_{m.name}").alias(f"__t_{m.name}") for m in measures])
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
@@ -109,7 +121,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  for m in measures])
     joined = within.join(prefix, on=part, how="left")
     out = joined.select(
-        *df.columns,
+        *base_cols,
         *[_COMBINE[m.op](F.col(f"__p_{m.name}"), F.col(f"__w_{m.name}")).alias(m.name)
           for m in measures])
     return out

@@ -49,6 +49,24 @@ def decode(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     return d if spread_first else one_record_per_seq(d)
 
 
+def decode_rows(rows: DataFrame) -> DataFrame:
+    """Decode each row in place (no dedupe): adds ``name, amount, time,
+    reason, time_ms``."""
+    return with_decoded_transaction(rows).withColumn("time_ms", F.unix_millis("time"))
+
+
+def _keyed_log(raw: DataFrame) -> DataFrame:
+    """Raw records with a key: the input of the per-account histories."""
+    return raw.where(F.col("key").isNotNull()).select("seq", "key", "value")
+
+
+def _valid(col: str) -> Column:
+    """A decoded field only for valid records; invalid ones stay in the scan
+    as rows that change nothing (a filter there would be pushed below the
+    shuffle and parse every record twice)."""
+    return F.when(F.col("reason").isNull(), F.col(col))
+
+
 def valid_keyed(decoded: DataFrame) -> DataFrame:
     """Valid records that belong to an account."""
     return decoded.where(F.col("reason").isNull() & F.col("key").isNotNull())
@@ -115,12 +133,12 @@ def bank_balance_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account's balance and last-updated time after every valid record."""
     raw = read_topic(spark, tables_dir, TOPIC)
     buckets = seq_buckets(raw)
-    valid = valid_keyed(decode(raw)).select("seq", "key", "amount", "time_ms")
-    run = running_aggregate(valid, ["key"], ["seq"],
-                            [Running("balance", "sum", F.col("amount").cast("long")),
-                             Running("__ms", "max", F.col("time_ms"))], buckets)
+    run = running_aggregate(_keyed_log(raw), ["key"], ["seq"],
+                            [Running("balance", "sum", _valid("amount").cast("long")),
+                             Running("__ms", "max", _valid("time_ms"))], buckets,
+                            distinct_rows=True, prepare=decode_rows)
     last = format_iso_millis(epoch_floor_millis(F.col("__ms")))
-    return run.select("seq", "key", "balance", last.alias("last_updated")).withColumn(
+    return run.where(F.col("reason").isNull()).select("seq", "key", "balance", last.alias("last_updated")).withColumn(
         "value", balance_json(F.col("balance"), F.col("last_updated")))
 
 
@@ -159,12 +177,12 @@ def late_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records dated before their account's last-updated time at arrival."""
     raw = read_topic(spark, tables_dir, TOPIC)
     buckets = seq_buckets(raw)
-    valid = valid_keyed(decode(raw)).select("seq", "key", "time_ms")
-    run = running_aggregate(valid, ["key"], ["seq"],
-                            [Running("__prev", "max", F.col("time_ms"), inclusive=False)],
-                            buckets)
+    run = running_aggregate(_keyed_log(raw), ["key"], ["seq"],
+                            [Running("__prev", "max", _valid("time_ms"), inclusive=False)],
+                            buckets, distinct_rows=True, prepare=decode_rows)
     prev = epoch_floor_millis(F.coalesce(F.col("__prev"), F.lit(0).cast("long")))
-    late = run.withColumn("__last", prev).where(F.col("time_ms") < F.col("__last"))
+    late = run.where(F.col("reason").isNull()).withColumn("__last", prev).where(
+        F.col("time_ms") < F.col("__last"))
     return late.select("seq", "key", format_iso_millis(F.col("time_ms")).alias("time"),
                        format_iso_millis(F.col("__last")).alias("last_updated"),
                        (F.col("__last") - F.col("time_ms")).alias("lag_ms"))
@@ -174,10 +192,10 @@ def overdrawn_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts whose running balance went below zero: first time and lowest point."""
     raw = read_topic(spark, tables_dir, TOPIC)
     buckets = seq_buckets(raw)
-    valid = valid_keyed(decode(raw)).select("seq", "key", "amount")
-    run = running_aggregate(valid, ["key"], ["seq"],
-                            [Running("running", "sum", F.col("amount").cast("long"))], buckets)
-    agg = run.groupBy("key").agg(
+    run = running_aggregate(_keyed_log(raw), ["key"], ["seq"],
+                            [Running("running", "sum", _valid("amount").cast("long"))], buckets,
+                            distinct_rows=True, prepare=decode_rows)
+    agg = run.where(F.col("reason").isNull()).groupBy("key").agg(
         F.min(F.when(F.col("running") < 0, F.col("seq"))).alias("first_negative_seq"),
         F.min("running").alias("min_balance"),
         F.sum(F.col("amount").cast("long")).alias("balance"))
