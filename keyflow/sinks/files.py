@@ -25,3 +25,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a table written by :func:`write_table`."""
     return spark.read.parquet(path)
+
+
+def through(df: DataFrame, path: str, partitions: int | None = None,
+            key: str | None = None) -> DataFrame:
+    """Save an intermediate result and continue from the saved copy.
+
+    Cuts the lineage (later stages, and their retries after a lost
+    executor, read the written files instead of recomputing), and can
+    change the partitioning on the way: ``partitions`` and ``key``
+    hash-partition the rows before they are written.
+    """
+    if partitions is not None or key is not None:
+        cols = [key] if key else []
+        df = df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
+    write_table(df, path)
+    return read_table(df.sparkSession, path)
