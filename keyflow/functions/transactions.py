@@ -19,6 +19,12 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 REJECT_REASONS = ("null_value", "bad_json", "bad_amount", "bad_time")
 
 
+def _once(*fields: Column) -> Column:
+    """The given fields as columns of a one-row generator (see
+    :func:`with_decoded_transaction`)."""
+    return F.inline(F.array(F.struct(*fields)))
+
+
 def _json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -46,10 +52,14 @@ def with_decoded_transaction(df: DataFrame, value: str = "value") -> DataFrame:
     fields are filled only for valid records (``name`` only when it is a
     JSON string).  The JSON text is parsed once: each step is its own
     projection, so the optimizer keeps the parsed value instead of
-    re-parsing it for every field.
+    re-parsing it for every field.  The parsed value and the decoded fields
+    are produced by one-row generators: a later filter on a decoded field
+    (say ``reason IS NULL``) cannot be rewritten into the scan's filter as a
+    second copy of the parsing, because predicates on a generator's output
+    stay above it.
     """
     keep = df.columns
-    v = df.select(*keep, F.try_parse_json(F.col(value)).alias("__v"))
+    v = df.select(*keep, _once(F.try_parse_json(F.col(value)).alias("__v")))
     parts = v.select(
         *keep, F.col("__v").isNotNull().alias("__parsed"),
         F.startswith(_json_type(F.col("__v")), F.lit("OBJECT")).alias("__obj"),
@@ -76,9 +86,10 @@ def with_decoded_transaction(df: DataFrame, value: str = "value") -> DataFrame:
               .when(F.col("__time").isNull(), F.lit("bad_time")))
     with_reason = fields.select(*keep, "__amount", "__time", "__name", reason.alias("reason"))
     ok = F.col("reason").isNull()
-    return with_reason.select(*keep, F.when(ok, F.col("__name")).alias("name"),
-                              F.when(ok, F.col("__amount")).alias("amount"),
-                              F.when(ok, F.col("__time")).alias("time"), "reason")
+    return with_reason.select(*keep, _once(F.when(ok, F.col("__name")).alias("name"),
+                                           F.when(ok, F.col("__amount")).alias("amount"),
+                                           F.when(ok, F.col("__time")).alias("time"),
+                                           F.col("reason").alias("reason")))
 
 
 _MS_PER_DAY = 86_400_000
