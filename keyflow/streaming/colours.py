@@ -42,9 +42,12 @@ def colour_changes(key: tuple, batches: Iterator[pd.DataFrame],
     changes nothing.
     """
     current, last_seq = state.get if state.exists else (None, None)
-    votes = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+    seqs, values = [], []
+    for pdf in batches:
+        seqs.extend(pdf["seq"].tolist())
+        values.extend(pdf["value"].tolist())
     colours, deltas = [], []
-    for seq, colour in zip(votes["seq"], votes["value"]):
+    for seq, colour in sorted(zip(seqs, values)):
         if last_seq is not None and seq <= last_seq:
             continue
         if colour != current:
@@ -55,7 +58,8 @@ def colour_changes(key: tuple, batches: Iterator[pd.DataFrame],
             deltas.append(1)
         current, last_seq = colour, int(seq)
     state.update((current, last_seq))
-    yield pd.DataFrame({"colour": colours, "delta": pd.Series(deltas, dtype="int64")})
+    if colours:
+        yield pd.DataFrame({"colour": colours, "delta": pd.array(deltas, dtype="int64")})
 
 
 def stage_one(spark: SparkSession, source_dir: str, out: str,

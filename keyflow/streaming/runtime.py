@@ -9,6 +9,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session chose a provider.
+
+    Per-key state (dedupe keys, aggregates, user state) then lives off-heap
+    and on local disk with incremental checkpoints, which keeps large state
+    and many keys per batch cheap.  A checkpoint keeps the provider it was
+    created with; this only affects queries started afterwards.
+    """
+    for k, v in STATE_CONF.items():
+        if spark.conf.get(k, None) is None:
+            spark.conf.set(k, v)
+
+
 def start(df: DataFrame, name: str, checkpoint: str, *, sink: str | None = None,
           mode: str = "append", partition_by: list[str] | None = None,
           batch_fn: Callable[[DataFrame, int], None] | None = None,
@@ -19,6 +39,7 @@ def start(df: DataFrame, name: str, checkpoint: str, *, sink: str | None = None,
     commit log; restarting with the same checkpoint resumes after the last
     committed batch.
     """
+    prefer_rocksdb_state(df.sparkSession)
     w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode)
     if batch_fn is not None:
         w = w.foreachBatch(batch_fn)
