@@ -18,9 +18,14 @@ def one_record_per_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
     dropped before the shuffle), and it needs no exchange of its own when
     the rows are already partitioned by any subset of their columns.
     Project to the needed columns first: the shuffle carries only those.
+
+    On a stream the state is keyed by ``seq`` alone, so each record costs
+    one small state entry instead of a copy of the whole row.
     """
     if seq not in df.columns:
         raise ValueError(f"{seq} must be kept to tell records apart")
+    if df.isStreaming:
+        return df.dropDuplicates([seq])
     return df.distinct()
 
 

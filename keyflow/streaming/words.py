@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.operators.dedupe import one_record_per_seq
 from keyflow.plans.words import count_words
 from keyflow.session import run_folder
 from keyflow.sources.topics import read_topic_stream
@@ -23,11 +24,11 @@ def word_count_queries(spark: SparkSession, source_dir: str, out: str,
     * ``quarantine``: null-value records appended to ``out/quarantine``.
     """
     lines = read_topic_stream(spark, source_dir, TOPIC, max_files_per_trigger=max_files_per_trigger)
-    records = lines.where(F.col("value").isNotNull()).select("seq", "value").dropDuplicates(["seq"])
+    records = one_record_per_seq(lines.where(F.col("value").isNotNull()).select("seq", "value"))
     counts = count_words(records)
     q1 = start(counts, f"word_count_{abs(hash(out))}", f"{out}/checkpoints/counts", mode="update",
                batch_fn=batch_writer(f"{out}/updates"), available_now=available_now)
-    rejects = (lines.where(F.col("value").isNull()).select("seq").dropDuplicates(["seq"])
+    rejects = (one_record_per_seq(lines.where(F.col("value").isNull()).select("seq"))
                .withColumn("reason", F.lit("null_value")))
     q2 = start(rejects, f"word_rejects_{abs(hash(out))}", f"{out}/checkpoints/quarantine",
                sink=f"{out}/quarantine", available_now=available_now)
