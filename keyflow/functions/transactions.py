@@ -11,6 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The JSON value a client writes: the fields read and their types.  Other
+# fields are ignored; nothing is inferred from the data.
+TRANSACTION_JSON_SCHEMA = T.StructType([
+    T.StructField("name", T.StringType(), True),
+    T.StructField("amount", T.IntegerType(), True),
+    T.StructField("time", T.StringType(), True),
+])
 
 ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
 INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
@@ -19,6 +28,10 @@ _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 REJECT_REASONS = ("null_value", "bad_json", "bad_amount", "bad_time")
 
 
+def _type_of(field: str) -> str:
+    return TRANSACTION_JSON_SCHEMA[field].dataType.simpleString()
+
+
 def _once(*fields: Column) -> Column:
     """The given fields as columns of a one-row generator (see
     :func:`with_decoded_transaction`)."""
@@ -45,7 +58,8 @@ DECODED_FIELDS = ("name", "amount", "time", "reason")
 
 
 def with_decoded_transaction(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``name``, ``amount``, ``time`` and ``reason`` decoded from ``value``.
+    """Add ``name``, ``amount``, ``time`` and ``reason`` decoded from ``value``
+    by :data:`TRANSACTION_JSON_SCHEMA`.
 
     ``reason`` is null for a valid record, else the first that applies of
     ``null_value``, ``bad_json``, ``bad_amount`` and ``bad_time``; the other
@@ -71,13 +85,13 @@ def with_decoded_transaction(df: DataFrame, value: str = "value") -> DataFrame:
         _json_type(F.col("__a")).alias("__at"), _json_type(F.col("__t")).alias("__tt"),
         _json_type(F.col("__n")).alias("__nt"))
     a_type = F.col("__at")
-    a_int = F.try_variant_get("__a", "$", "int")
+    a_int = F.try_variant_get("__a", "$", _type_of("amount"))
     a_text = F.try_variant_get("__a", "$", "string")
     amount = (F.when(a_type.isin(*_NUMBER_TYPES) | a_type.startswith("DECIMAL"), a_int)
               .when((a_type == "STRING") & a_text.rlike(INTEGER_TEXT_PATTERN), a_int))
     time = F.when(F.col("__tt") == "STRING",
-                  parse_iso_instant(F.try_variant_get("__t", "$", "string")))
-    name = F.when(F.col("__nt") == "STRING", F.try_variant_get("__n", "$", "string"))
+                  parse_iso_instant(F.try_variant_get("__t", "$", _type_of("time"))))
+    name = F.when(F.col("__nt") == "STRING", F.try_variant_get("__n", "$", _type_of("name")))
     fields = typed.select(*keep, "__parsed", "__obj", amount.alias("__amount"),
                           time.alias("__time"), name.alias("__name"))
     reason = (F.when(F.col(value).isNull(), F.lit("null_value"))

@@ -126,3 +126,27 @@ def test_enrichment_stream_on_fixture_log(spark, tmp_path):
     write_enrichment_log(str(src))
     got = se.purchase_enrichment_stream(spark, str(src), out_dir=str(tmp_path / "out"))
     assert {r.seq: r.value for r in got.collect()} == EXPECTED_LEFT
+
+
+def test_payment_outer_stream_emits_closed_windows(spark, sf, tmp_path):
+    from keyflow.streaming import payments
+    src = tmp_path / "src"
+    src.mkdir()
+    split_table(sf, "purchases", str(src), 4)
+    split_table(sf, "bank_transactions", str(src), 4)
+    out = str(tmp_path / "out")
+    q = payments.payment_outer_query(spark, str(src), out, max_files_per_trigger=1)
+    run_to_end(q)
+    got = spark.read.parquet(f"{out}/pairs").toPandas()
+    expected = purchases.purchase_payment_outer(spark, sf).toPandas()
+
+    def as_set(df):
+        return {tuple(None if v != v else v for v in r) for r in
+                df[payments.OUTER_COLS].astype(object).itertuples(index=False, name=None)}
+
+    got_rows, exp_rows = as_set(got), as_set(expected)
+    assert len(got) == len(got_rows)          # nothing emitted twice
+    assert got_rows <= exp_rows               # nothing emitted that the batch join lacks
+    pairs = {r for r in exp_rows if r[0] is not None and r[1] is not None}
+    assert pairs <= got_rows                  # every pair is emitted without waiting
+    assert len(got_rows - pairs) > 0          # unmatched rows of closed windows came out
