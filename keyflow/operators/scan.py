@@ -99,21 +99,32 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     b = "__bucket"
     part = [*keys, b]
-    d = df.withColumn(b, buckets.bucket(F.col(seq))).repartition(*part)
+    bucketed = df.withColumn(b, buckets.bucket(F.col(seq)))
+    d = bucketed.repartition(*part)
     if distinct_rows:
         d = d.distinct()
     if prepare is not None:
         d = prepare(d)
     base_cols = [c for c in d.columns if c != b]
-    for m in measures:
-        d = d.withColumn(f"__x_{m.name}", m.expr)
+
+    def with_inputs(x: DataFrame) -> DataFrame:
+        for m in measures:
+            x = x.withColumn(f"__x_{m.name}", m.expr)
+        return x
+
+    d = with_inputs(d)
     w = Window.partitionBy(*part).orderBy(*order)
     within = d
     for m in measures:
         frame = w.rowsBetween(Window.unboundedPreceding,
                               Window.currentRow if m.inclusive else -1)
         within = within.withColumn(f"__w_{m.name}", _AGG[m.op](f"__x_{m.name}").over(frame))
-    totals = d.groupBy(*part).agg(
+    # Per-bucket totals.  After a dedupe or row-wise preparation they must
+    # come from the shuffled rows (the same exchange, reused at run time);
+    # otherwise they are aggregated map-side from the input, so only one
+    # small row per (key, bucket) and task is shuffled for them.
+    source = d if (distinct_rows or prepare is not None) else with_inputs(bucketed)
+    totals = source.groupBy(*part).agg(
         *[_AGG[m.op](f"__x_{m.name}").alias(f"__t_{m.name}") for m in measures])
     earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(

@@ -101,14 +101,12 @@ def word_count_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = read_topic(spark, tables_dir, TOPIC)
     buckets = seq_buckets(lines)
-    raw_tokens = word_tokens(lines.where(F.col("value").isNotNull()).select("seq", "value"))
-    tokens = raw_tokens.withColumn("pos", F.col("pos").cast("int"))
-    # Copies of a landed line give identical (seq, pos, word) rows in the
-    # same (word, bucket) partition, so they are dropped inside the scan's
-    # single shuffle instead of by a shuffle of the lines.
+    # Lines are deduplicated before tokenizing: that shuffle moves each line
+    # once, while the scan's exchange and its map-side per-bucket totals then
+    # carry each token once.
+    tokens = word_tokens(accepted_lines(lines)).withColumn("pos", F.col("pos").cast("int"))
     hist = running_aggregate(tokens, ["word"], ["seq", "pos"],
-                             [Running("count", "sum", F.lit(1).cast("long"))], buckets,
-                             distinct_rows=True)
+                             [Running("count", "sum", F.lit(1).cast("long"))], buckets)
     return hist.select("seq", "pos", "word", "count")
 
 
