@@ -36,11 +36,12 @@ def decode(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     typed columns instead of JSON text (the raw value only when
     ``keep_value``).  When the scan yields fewer tasks than the cluster has
     cores (a log landed in few row groups), the dedupe shuffle runs first so
-    the parsing is spread over every core.
+    the parsing is spread over every core; so it does on a stream, where the
+    dedupe state is keyed by ``seq`` and a micro-batch should finish fast.
     """
     cols = ["seq", "msg_id", "ts", "key", "value"]
     src = raw.select(*cols)
-    spread_first = is_narrow(src)
+    spread_first = src.isStreaming or is_narrow(src)
     if spread_first:
         src = one_record_per_seq(src)
     d = with_decoded_transaction(src)
