@@ -295,7 +295,7 @@ def encode_balances(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_table(spark, write_table(enc, f"{out}/records"))
 
 
-# Reference SQL (DuckDB) for the pipelines above.  ``tx`` decodes every
+# The results of the pipelines above stated in SQL (DuckDB), for the tests.  ``tx`` decodes every
 # record once: amount and time are checked the same way as
 # keyflow.functions.transactions.
 _TX_SQL = r"""

@@ -184,7 +184,7 @@ def unpaid_purchases(spark: SparkSession, tables_dir: str, window_s: int = DEFAU
         F.col("purchase").alias("value"), F.col("p_ts").alias("ts"))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB), for the tests.
 _ASOF_SQL = """
 WITH prof AS (SELECT seq, key, value FROM user_profiles WHERE key IS NOT NULL),
 m AS (SELECT p.seq, p.key, p.value, u.seq AS useq, u.value AS uvalue,

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries (DuckDB dialect).
+"""SQL fragments shared by the SQL statements of the results (DuckDB dialect).
 
 DuckDB's ``lower``/``upper`` use simple case mapping, while the pipelines use
 Unicode full, locale-independent mapping.  The fragments below restate the

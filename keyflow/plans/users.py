@@ -144,7 +144,7 @@ def profile_colour_join_updates(spark: SparkSession, tables_dir: str) -> DataFra
     return out.withColumn("is_delete", F.col("profile").isNull() & F.col("colour").isNull())
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB), for the tests.
 _LOG_SQL = "WITH log AS (SELECT seq, msg_id, ts, key, value FROM user_profiles WHERE key IS NOT NULL)\n"
 
 USER_TABLE_SNAPSHOT_SQL = _LOG_SQL + """

@@ -122,7 +122,7 @@ def wire_table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("r.log_offset").alias("log_offset"))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB), for the tests.
 _WIRE_SQL = """
 WITH w AS (SELECT r.*, f.key_format, f.value_format, f.cleanup_policy, f.delete_retention_ms
            FROM wire_records r JOIN topic_formats f USING (topic)),

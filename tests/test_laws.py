@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force, round trips and
+"""Jobs without a SQL statement of their result, checked against brute force, round trips and
 the laws their results must obey."""
 
 from __future__ import annotations
