@@ -19,8 +19,8 @@ from keyflow.operators.aggregates import table_regroup_snapshot
 from keyflow.operators.records import table_filter, table_map_values
 from keyflow.operators.scan import Running, running_aggregate, seq_buckets
 from keyflow.operators.joins import table_join
-from keyflow.operators.tables import (compact_log, table_as_of, table_changelog, table_snapshot,
-                                      table_versions)
+from keyflow.operators.tables import (as_of_column, compact_log, latest_micros, table_as_of,
+                                      table_changelog, table_snapshot, table_versions)
 from keyflow.plans.balances import default_as_of
 from keyflow.plans.colours import parse_votes, user_colour_changelog
 from keyflow.plans.sql_text import sql_lower
@@ -59,19 +59,14 @@ def user_table_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_versions(raw, seq_buckets(raw))
 
 
-def default_compaction_time(df: DataFrame, ts: str = "ts") -> dt.datetime:
-    """The latest append time: compaction runs as of the end of the log."""
-    return df.agg(F.max(ts).alias("m")).first()["m"]
-
-
 def user_table_compaction(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                           out_dir: str | None = None) -> DataFrame:
     """Each user's last record, unchanged; deletes older than 24 hours before
     ``as_of`` (default: the latest ``ts``) are dropped.  Written to ``compacted``."""
     out = out_dir or run_folder(spark, "user_table_compaction")
     raw = profiles(spark, tables_dir)
-    as_of = default_compaction_time(raw) if as_of is None else as_of
-    compacted = compact_log(raw, F.lit(as_of).cast("timestamp"),
+    when = as_of_column(as_of, latest_micros(raw) if as_of is None else 0)
+    compacted = compact_log(raw, when,
                             F.make_dt_interval(secs=F.lit(RETENTION.total_seconds())))
     return read_table(spark, write_table(compacted, f"{out}/compacted")).select(
         "seq", "msg_id", "ts", "key", "value")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.functions.binary import bytes_int, bytes_long, json_object_text, utf8_text
-from keyflow.operators.tables import compact_log
+from keyflow.operators.tables import as_of_column, compact_log, latest_micros
 from keyflow.session import run_folder
 from keyflow.sinks.files import read_table, write_table
 from keyflow.sources.topics import TOPIC_FORMAT_SCHEMA, WIRE_SCHEMA, read_topic
@@ -87,12 +87,6 @@ def wire_records_rejects(spark: SparkSession, tables_dir: str, out_dir: str | No
         "seq", "topic", "reason")
 
 
-def default_compaction_time(spark: SparkSession, tables_dir: str) -> dt.datetime:
-    """The latest append time in the log."""
-    wire = read_topic(spark, tables_dir, TOPIC, WIRE_SCHEMA)
-    return wire.agg(F.max("ts").alias("m")).first()["m"]
-
-
 def wire_log_compaction(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
                         out_dir: str | None = None) -> DataFrame:
     """Compacted topics keep the last record per ``(topic, partition, key)``
@@ -100,12 +94,13 @@ def wire_log_compaction(spark: SparkSession, tables_dir: str, as_of: dt.datetime
     the latest ``ts``); other topics keep every record.  Written to
     ``compacted``."""
     out = _out(spark, out_dir, "wire_log_compaction")
-    as_of = default_compaction_time(spark, tables_dir) if as_of is None else as_of
+    wire = read_topic(spark, tables_dir, TOPIC, WIRE_SCHEMA)
+    when = as_of_column(as_of, latest_micros(wire) if as_of is None else 0)
     df = with_formats(spark, tables_dir)
     compacting = F.col("cleanup_policy") == "compact"
     retention = F.make_dt_interval(secs=(F.col("delete_retention_ms") / 1000).cast("decimal(18,6)"))
     kept = compact_log(df.where(compacting).select(*WIRE_COLS, retention.alias("__ret")),
-                       F.lit(as_of).cast("timestamp"), F.col("__ret"), key="key", seq="log_offset",
+                       when, F.col("__ret"), key="key", seq="log_offset",
                        partition_cols=["topic", "partition_id"]).select(*WIRE_COLS)
     rest = df.where(~compacting).select(*WIRE_COLS)
     return read_table(spark, write_table(kept.unionByName(rest), f"{out}/compacted")).select(*WIRE_COLS)
