@@ -132,7 +132,8 @@ def purchase_text_length_per_user(spark: SparkSession, tables_dir: str) -> DataF
                             lambda v: F.length(v).cast("long"), "total_length")
 
 
-def _payment_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def payment_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Keyed purchases and valid keyed transactions, columns renamed apart."""
     p = (read_topic(spark, tables_dir, TOPIC).where(F.col("key").isNotNull())
          .select(F.col("seq").alias("purchase_seq"), F.col("key").alias("p_key"),
                  F.col("value").alias("purchase"), F.col("ts").alias("p_ts")))
@@ -152,7 +153,7 @@ def purchase_payment_match(spark: SparkSession, tables_dir: str,
                            window_s: int = DEFAULT_WINDOW_S) -> DataFrame:
     """Purchases paired with the same user's valid transactions appended
     within ``window_s`` seconds either side."""
-    p, t = _payment_inputs(spark, tables_dir)
+    p, t = payment_inputs(spark, tables_dir)
     return _pairs(p, t, window_s)
 
 
@@ -164,7 +165,7 @@ def purchase_payment_outer(spark: SparkSession, tables_dir: str, window_s: int =
     against that table on the unique ``seq`` columns.
     """
     out = _out(spark, out_dir, "purchase_payment_outer")
-    p, t = _payment_inputs(spark, tables_dir)
+    p, t = payment_inputs(spark, tables_dir)
     pairs = read_table(spark, write_table(_pairs(p, t, window_s), f"{out}/pairs"))
     lone_p = p.join(pairs.select("purchase_seq"), "purchase_seq", "left_anti").select(
         "purchase_seq", F.lit(None).cast("long").alias("transaction_seq"),
@@ -177,7 +178,7 @@ def purchase_payment_outer(spark: SparkSession, tables_dir: str, window_s: int =
 
 def unpaid_purchases(spark: SparkSession, tables_dir: str, window_s: int = DEFAULT_WINDOW_S) -> DataFrame:
     """Purchases with no valid same-user transaction within the window."""
-    p, t = _payment_inputs(spark, tables_dir)
+    p, t = payment_inputs(spark, tables_dir)
     paid = _pairs(p, t, window_s).select("purchase_seq")
     return p.join(paid, "purchase_seq", "left_anti").select(
         F.col("purchase_seq").alias("seq"), F.col("p_key").alias("key"),

@@ -135,9 +135,8 @@ def test_payment_outer_stream_emits_closed_windows(spark, sf, tmp_path):
     split_table(sf, "purchases", str(src), 4)
     split_table(sf, "bank_transactions", str(src), 4)
     out = str(tmp_path / "out")
-    q = payments.payment_outer_query(spark, str(src), out, max_files_per_trigger=1)
-    run_to_end(q)
-    got = spark.read.parquet(f"{out}/pairs").toPandas()
+    run_to_end(*payments.payment_outer_query(spark, str(src), out, max_files_per_trigger=1))
+    got = payments.read_emitted(spark, out).toPandas()
     expected = purchases.purchase_payment_outer(spark, sf).toPandas()
 
     def as_set(df):
