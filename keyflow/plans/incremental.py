@@ -1,13 +1,17 @@
 """A stored table of additive totals maintained by merging slices.
 
-Each merge writes the merged totals as a new version folder and then appends
-one row to a ledger; the ledger is the commit point.  Readers see the
-version named by the ledger's latest row, so a merge that failed half-way
-is invisible, and a slice id already in the ledger is never merged twice.
+Each merge writes the merged totals to a new, uniquely named version folder
+and then appends one row to a ledger; the ledger is the commit point.
+Readers see the version named by the ledger's latest row, so a merge that
+failed half-way is invisible (its folder is simply never named), and a
+slice id already in the ledger is never merged twice.  Nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 LEDGER_SCHEMA = T.StructType([
     T.StructField("slice_id", T.StringType(), False),
     T.StructField("version", T.LongType(), False),
+    T.StructField("folder", T.StringType(), False),
 ])
 
 
@@ -35,19 +40,24 @@ class IncrementalTable:
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def _state(self) -> tuple[set[str], int]:
+    def _state(self) -> tuple[set[str], int, str | None]:
+        """Merged slice ids, the latest version and its folder (the ledger
+        holds one small row per merge)."""
         rows = self.ledger().collect()
-        return {r["slice_id"] for r in rows}, max((r["version"] for r in rows), default=0)
+        if not rows:
+            return set(), 0, None
+        latest = max(rows, key=lambda r: r["version"])
+        return {r["slice_id"] for r in rows}, latest["version"], latest["folder"]
 
     def read(self) -> DataFrame:
-        _, version = self._state()
+        _, version, folder = self._state()
         if version == 0:
             return self.spark.createDataFrame([], f"{self.key} string, {self.measure} long")
-        return self.spark.read.parquet(f"{self.root}/v{version:08d}")
+        return self.spark.read.parquet(folder)
 
     def merge(self, slice_id: str, delta: DataFrame) -> bool:
         """Add ``delta`` (one row per key) unless ``slice_id`` was merged before."""
-        merged_ids, version = self._state()
+        merged_ids, version, _ = self._state()
         if slice_id in merged_ids:
             return False
         k, m = self.key, self.measure
@@ -59,7 +69,8 @@ class IncrementalTable:
                 k, (F.coalesce(F.col(f"c.{m}"), F.lit(0)) + F.coalesce(F.col(f"d.{m}"), F.lit(0)))
                 .cast("long").alias(m))
         nxt = version + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v{nxt:08d}")
-        self.spark.createDataFrame([(slice_id, nxt)], LEDGER_SCHEMA).coalesce(1).write.mode(
+        folder = f"{self.root}/v{nxt:08d}-{uuid.uuid4().hex}"
+        merged.write.parquet(folder)
+        self.spark.createDataFrame([(slice_id, nxt, folder)], LEDGER_SCHEMA).coalesce(1).write.mode(
             "append").parquet(self._ledger)
         return True

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet at ``path`` in one job and return the path."""
+                mode: str = "errorifexists") -> str:
+    """Write ``df`` as Parquet at ``path`` in one job and return the path.
+
+    An existing table at ``path`` is an error: outputs go to new folders and
+    nothing a caller points at is replaced.
+    """
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)

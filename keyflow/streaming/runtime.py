@@ -64,7 +64,12 @@ def run_to_end(*queries: StreamingQuery, timeout_s: float | None = None) -> None
 
 def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to
-    ``path/batch_id=<id>``; a replayed batch overwrites its own folder."""
+    ``path/batch_id=<id>``.
+
+    A batch that is run again after a failure replaces only its own folder
+    (written by the earlier attempt of the same batch) with the same rows;
+    that replacement is what makes the output exactly once.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         w = batch.write.mode("overwrite")
         if partition_by:
