@@ -102,17 +102,28 @@ def purchase_profile_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrichment_miss_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases counted by lookup outcome: hit, deleted, not_yet, never, no_key."""
+    """Purchases counted by lookup outcome: hit, deleted, not_yet, never, no_key.
+
+    Only purchases with no earlier profile record need to know whether their
+    key ever gets one; they are first counted per key (combined map-side, so
+    a busy buyer is one row per task) and only those counts meet the set of
+    profiled keys.
+    """
     m = lookup_profiles(spark, tables_dir, ("seq", "key"))
+    known = (F.when(F.col("key").isNull(), "no_key")
+             .when(_hit(), "hit")
+             .when(F.col("match").isNotNull(), "deleted"))
+    tagged = m.select("key", known.alias("reason"))
+    direct = tagged.where(F.col("reason").isNotNull()).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("purchases"))
+    waiting = tagged.where(F.col("reason").isNull()).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"))
     profiled = (read_topic(spark, tables_dir, PROFILES).where(F.col("key").isNotNull())
-                .groupBy("key").agg(F.lit(True).alias("__known")))
-    flagged = m.join(profiled, "key", "left")
-    reason = (F.when(F.col("key").isNull(), "no_key")
-              .when(_hit(), "hit")
-              .when(F.col("match").isNotNull(), "deleted")
-              .when(F.col("__known"), "not_yet")
-              .otherwise("never"))
-    return flagged.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("purchases"))
+                .groupBy("key").agg(F.lit(True).alias("known")))
+    later = waiting.join(profiled, "key", "left").groupBy(
+        F.when(F.col("known"), "not_yet").otherwise("never").alias("reason")).agg(
+        F.sum("n").alias("purchases"))
+    return direct.unionByName(later)
 
 
 def key_by_first_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
