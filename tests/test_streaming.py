@@ -149,3 +149,16 @@ def test_payment_outer_stream_emits_closed_windows(spark, sf, tmp_path):
     pairs = {r for r in exp_rows if r[0] is not None and r[1] is not None}
     assert pairs <= got_rows                  # every pair is emitted without waiting
     assert len(got_rows - pairs) > 0          # unmatched rows of closed windows came out
+
+
+def test_user_table_stream_follows_deletes_across_batches(spark, sf, tmp_path):
+    from keyflow.plans import users
+    from keyflow.streaming import tables as st
+    src, files = staged(tmp_path, sf, ["user_profiles"], 4)
+    held = hold_back(files["user_profiles"][2:])
+    out = str(tmp_path / "out")
+    run_to_end(st.table_query(spark, src, "user_profiles", out, max_files_per_trigger=1))
+    release(held)
+    run_to_end(st.table_query(spark, src, "user_profiles", out, max_files_per_trigger=1))
+    expected = users.user_table_snapshot(spark, sf).toPandas()
+    assert_same_rows(st.published_table(spark, out), expected)
