@@ -23,10 +23,8 @@ def spark():
     conf = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g"}
     s = build_session("local[4]", app_name="keyflow-tests", conf=conf)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="keyflow-tests-")
-        s.conf.set("spark.checkpoint.dir", root)
-        s.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="keyflow-tests-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
