@@ -53,4 +53,7 @@ def is_narrow(df: DataFrame) -> bool:
     """
     if df.isStreaming:
         return False
-    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    try:
+        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without RDD access (Spark Connect) keep the plan as written
+        return False
