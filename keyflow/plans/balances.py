@@ -298,7 +298,7 @@ def encode_balances(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # The results of the pipelines above stated in SQL (DuckDB), for the tests.  ``tx`` decodes every
 # record once: amount and time are checked the same way as
 # keyflow.functions.transactions.
-_TX_SQL = r"""
+DECODED_TRANSACTIONS_SQL = r"""
 WITH rec AS (SELECT DISTINCT seq, msg_id, ts, key, value FROM bank_transactions),
 v AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM rec),
 j AS (SELECT *, CASE WHEN coalesce(json_type(jv) = 'OBJECT', false) THEN jv END AS ov FROM v),
@@ -349,17 +349,17 @@ SELECT key, balance, {_iso_sql('greatest(ms, 0)')} AS last_updated,
 FROM (SELECT key, sum(amount)::BIGINT AS balance, max(time_ms) AS ms FROM {{src}} GROUP BY key)
 """
 
-BANK_TRANSACTIONS_DECODE_SQL = _TX_SQL + """
+BANK_TRANSACTIONS_DECODE_SQL = DECODED_TRANSACTIONS_SQL + """
 SELECT seq, msg_id, ts, key, name, amount, time FROM tx WHERE reason IS NULL
 """
 
-BANK_TRANSACTIONS_REJECTS_SQL = _TX_SQL + """
+BANK_TRANSACTIONS_REJECTS_SQL = DECODED_TRANSACTIONS_SQL + """
 SELECT seq, key, value, reason FROM tx WHERE reason IS NOT NULL
 """
 
-BANK_BALANCE_SQL = _TX_SQL + _BAL_SELECT.replace("{src}", "valid")
+BANK_BALANCE_SQL = DECODED_TRANSACTIONS_SQL + _BAL_SELECT.replace("{src}", "valid")
 
-BANK_BALANCE_UPDATES_SQL = _TX_SQL + f"""
+BANK_BALANCE_UPDATES_SQL = DECODED_TRANSACTIONS_SQL + f"""
 , run AS (
   SELECT seq, key,
     sum(amount) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING)::BIGINT AS balance,
@@ -375,16 +375,16 @@ SELECT DISTINCT seq, msg_id, ts, key, value FROM bank_transactions
 WHERE (msg_id, seq) IN (SELECT msg_id, min(seq) FROM bank_transactions GROUP BY msg_id)
 """
 
-BANK_BALANCE_DEDUPED_SQL = _TX_SQL + """
+BANK_BALANCE_DEDUPED_SQL = DECODED_TRANSACTIONS_SQL + """
 , kept AS (SELECT * FROM valid WHERE (msg_id, seq) IN
            (SELECT msg_id, min(seq) FROM bank_transactions GROUP BY msg_id))
 """ + _BAL_SELECT.replace("{src}", "kept")
 
-BALANCE_AS_OF_SQL = _TX_SQL + """
+BALANCE_AS_OF_SQL = DECODED_TRANSACTIONS_SQL + """
 , upto AS (SELECT * FROM valid WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM bank_transactions))
 """ + _BAL_SELECT.replace("{src}", "upto")
 
-LATE_TRANSACTIONS_SQL = _TX_SQL + f"""
+LATE_TRANSACTIONS_SQL = DECODED_TRANSACTIONS_SQL + f"""
 , prev AS (
   SELECT seq, key, time_ms,
     greatest(coalesce(max(time_ms) OVER (PARTITION BY key ORDER BY seq
@@ -395,7 +395,7 @@ SELECT seq, key, {_iso_sql('time_ms')} AS time, {_iso_sql('last_ms')} AS last_up
 FROM prev WHERE time_ms < last_ms
 """
 
-OVERDRAWN_ACCOUNTS_SQL = _TX_SQL + """
+OVERDRAWN_ACCOUNTS_SQL = DECODED_TRANSACTIONS_SQL + """
 , run AS (
   SELECT seq, key, amount,
     sum(amount) OVER (PARTITION BY key ORDER BY seq ROWS UNBOUNDED PRECEDING) AS running
@@ -405,37 +405,37 @@ SELECT key, min(seq) FILTER (WHERE running < 0) AS first_negative_seq,
 FROM run GROUP BY key HAVING min(running) < 0
 """
 
-POSITIVE_TRANSACTIONS_SQL = _TX_SQL + """
+POSITIVE_TRANSACTIONS_SQL = DECODED_TRANSACTIONS_SQL + """
 SELECT seq, key, amount FROM tx WHERE amount > 0
 """
 
-NON_POSITIVE_TRANSACTIONS_SQL = _TX_SQL + """
+NON_POSITIVE_TRANSACTIONS_SQL = DECODED_TRANSACTIONS_SQL + """
 SELECT seq, key, amount FROM tx WHERE NOT coalesce(amount > 0, false)
 """
 
-TRANSACTION_AMOUNT_BANDS_SQL = _TX_SQL + """
+TRANSACTION_AMOUNT_BANDS_SQL = DECODED_TRANSACTIONS_SQL + """
 SELECT seq, key, amount,
   CASE WHEN amount > 100 THEN 'large' WHEN amount > 10 THEN 'medium' ELSE 'small' END AS band
 FROM tx WHERE reason IS NULL AND amount > 0
 """
 
-LARGEST_TRANSACTION_PER_ACCOUNT_SQL = _TX_SQL + """
+LARGEST_TRANSACTION_PER_ACCOUNT_SQL = DECODED_TRANSACTIONS_SQL + """
 SELECT key, max(amount) AS amount, arg_min(seq, (-amount::BIGINT, seq)) AS seq
 FROM valid GROUP BY key
 """
 
-TRANSACTIONS_BY_NAME_SQL = _TX_SQL + """
+TRANSACTIONS_BY_NAME_SQL = DECODED_TRANSACTIONS_SQL + """
 SELECT lower(name) AS name, count(*) AS transactions, sum(amount)::BIGINT AS total
 FROM tx WHERE reason IS NULL AND name IS NOT NULL GROUP BY lower(name)
 """
 
-TRANSACTION_STATS_PEEK_SQL = _TX_SQL + """
+TRANSACTION_STATS_PEEK_SQL = DECODED_TRANSACTIONS_SQL + """
 SELECT seq, key, amount FROM tx WHERE reason IS NULL
 """
 
-ENCODE_BALANCES_SQL = _TX_SQL + """
+ENCODE_BALANCES_SQL = DECODED_TRANSACTIONS_SQL + """
 SELECT encode(key) AS key, encode(value) AS value FROM (""" + _BAL_SELECT.replace("{src}", "valid") + ")"
 
-BALANCE_STATE_INSPECT_SQL = _TX_SQL + """
+BALANCE_STATE_INSPECT_SQL = DECODED_TRANSACTIONS_SQL + """
 , upto AS (SELECT * FROM valid WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM bank_transactions))
 SELECT key, balance, last_updated FROM (""" + _BAL_SELECT.replace("{src}", "upto") + ")"

@@ -18,7 +18,7 @@ from keyflow.operators.aggregates import stream_aggregate, stream_count
 from keyflow.operators.joins import asof_lookup, window_pairs
 from keyflow.operators.records import select_key
 from keyflow.operators.scan import seq_buckets
-from keyflow.plans.balances import _TX_SQL, decode, valid_keyed
+from keyflow.plans.balances import DECODED_TRANSACTIONS_SQL, decode, valid_keyed
 from keyflow.session import run_folder
 from keyflow.sinks.files import read_table, write_table
 from keyflow.sources.topics import read_topic
@@ -241,7 +241,7 @@ SELECT key, sum(length(value))::BIGINT AS total_length FROM purchases
 WHERE key IS NOT NULL AND value IS NOT NULL GROUP BY key
 """
 
-_PAIRS_SQL = _TX_SQL + """
+_PAIRS_SQL = DECODED_TRANSACTIONS_SQL + """
 
 , pur AS (SELECT seq, key, value, ts FROM purchases WHERE key IS NOT NULL),
 pairs AS (
