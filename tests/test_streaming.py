@@ -162,3 +162,32 @@ def test_user_table_stream_follows_deletes_across_batches(spark, sf, tmp_path):
     run_to_end(st.table_query(spark, src, "user_profiles", out, max_files_per_trigger=1))
     expected = users.user_table_snapshot(spark, sf).toPandas()
     assert_same_rows(st.published_table(spark, out), expected)
+
+
+def test_favourite_colour_stream_restart_keeps_user_state(spark, sf, tmp_path):
+    src, files = staged(tmp_path, sf, ["colour_votes"], 4)
+    held = hold_back(files["colour_votes"][2:])
+    out = str(tmp_path / "out")
+    run_to_end(*sc.stage_one(spark, src, out, max_files_per_trigger=1))
+    run_to_end(sc.stage_two(spark, out))
+    release(held)
+    run_to_end(*sc.stage_one(spark, src, out, max_files_per_trigger=1))
+    run_to_end(sc.stage_two(spark, out))
+    expected = colours.favourite_colour(spark, sf).toPandas()
+    assert_same_rows(sc.published_colour_counts(spark, out), expected)
+
+
+def test_enrichment_stream_restart(spark, sf, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    p_files = split_table(sf, "purchases", str(src), 3)
+    u_files = split_table(sf, "user_profiles", str(src), 3)
+    held = hold_back(p_files[1:] + u_files[2:])
+    out = str(tmp_path / "out")
+    run_to_end(se.enrichment_query(spark, str(src), out, max_files_per_trigger=1))
+    release(held)
+    run_to_end(se.enrichment_query(spark, str(src), out, max_files_per_trigger=1))
+    se.resolve_waiting(spark, str(src), out)
+    left = (spark.read.parquet(f"{out}/outputs").unionByName(spark.read.parquet(f"{out}/tail"))
+            .where("output = 'left-join'").select("seq", "key", "value"))
+    assert_same_rows(left, purchases.purchase_enrichment_left(spark, sf).toPandas())
