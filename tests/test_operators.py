@@ -189,3 +189,17 @@ def test_dedupe_redeliveries_keeps_first(spark):
     df = spark.createDataFrame([(5, 1, "a", "x"), (2, 1, "a", "x"), (3, 2, "a", "x")],
                                "seq long, msg_id long, key string, value string")
     assert sorted((r.msg_id, r.seq) for r in dedupe_redeliveries(df).collect()) == [(1, 2), (2, 3)]
+
+
+def test_stream_reduce_variants(spark):
+    df = log(spark, [(0, "a", 3), (1, "a", -1), (2, "a", 2), (3, "b", None)], NUM_SCHEMA)
+    got = {r: spark_rows(aggregates.stream_reduce(df, r, "v")) for r in ("sum", "min", "max", "last")}
+    assert got == {"sum": [("a", 4)], "min": [("a", -1)], "max": [("a", 3)], "last": [("a", 2)]}
+
+
+def test_through_saves_and_repartitions(spark, tmp_path):
+    from keyflow.sinks.files import through
+    df = log(spark, [(i, f"k{i % 3}", str(i)) for i in range(12)])
+    saved = through(df, str(tmp_path / "mid"), partitions=3, key="key")
+    assert sort_rows(spark_rows(saved)) == sort_rows(spark_rows(df))
+    assert saved.inputFiles()
