@@ -20,6 +20,7 @@ from keyflow.functions.transactions import (balance_json, epoch_floor_millis, fo
 from keyflow.operators.dedupe import dedupe_redeliveries, is_narrow, one_record_per_seq
 from keyflow.operators.records import branch, filter_not, filter_records, peek
 from keyflow.operators.scan import Running, running_aggregate, seq_buckets
+from keyflow.plans.sql_text import sql_lower
 from keyflow.session import run_folder
 from keyflow.sinks.files import read_table, write_table
 from keyflow.sources.topics import read_topic
@@ -424,9 +425,9 @@ SELECT key, max(amount) AS amount, arg_min(seq, (-amount::BIGINT, seq)) AS seq
 FROM valid GROUP BY key
 """
 
-TRANSACTIONS_BY_NAME_SQL = DECODED_TRANSACTIONS_SQL + """
-SELECT lower(name) AS name, count(*) AS transactions, sum(amount)::BIGINT AS total
-FROM tx WHERE reason IS NULL AND name IS NOT NULL GROUP BY lower(name)
+TRANSACTIONS_BY_NAME_SQL = DECODED_TRANSACTIONS_SQL + f"""
+SELECT {sql_lower('name')} AS name, count(*) AS transactions, sum(amount)::BIGINT AS total
+FROM tx WHERE reason IS NULL AND name IS NOT NULL GROUP BY 1
 """
 
 TRANSACTION_STATS_PEEK_SQL = DECODED_TRANSACTIONS_SQL + """
