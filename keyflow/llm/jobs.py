@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyflow.llm.packing import pack_documents
+from keyflow.llm.pieces import encode_documents
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -22,3 +24,11 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
                             keep_ids=False)
     return pieces.drop("ids")
+
+
+def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    encoded = encode_documents(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
