@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyflow.llm.batches import column, saved, text_batches, texts
+from keyflow.session import ship_package
 
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long, ids binary, open boolean")
@@ -62,6 +64,12 @@ class Tokenizer:
                 for text, words in zip(batch, split)]
 
 
+@lru_cache(maxsize=1)
+def tokenizer_at(path: str) -> Tokenizer:
+    """The tokenizer of ``path``, kept with the words it knows while a worker lives."""
+    return Tokenizer(path)
+
+
 class Piece(NamedTuple):
     doc_id: int | None
     start: int
@@ -147,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, windows = Tokenizer(tokenizer), Windows(length, open_windows)
+        encoder, windows = tokenizer_at(tokenizer), Windows(length, open_windows)
         sequence = TaskContext.get().partitionId() << 32
         for batch in text_batches(batches):
             full = []
@@ -159,6 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
             yield _rows(full, length, keep_ids)
         yield _rows([(sequence + i, pieces) for i, pieces in enumerate(windows.rest())], length, keep_ids)
 
+    ship_package(docs.sparkSession)
     packed = saved(docs.select("doc_id", "text").mapInArrow(pack, PIECES), "packing")
     return packed.where("not open").unionByName(_merge_leftovers(packed, length)).drop("open")
 
