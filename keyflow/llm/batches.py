@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from keyflow.session import run_folder
+from keyflow.session import run_folder, ship_package
 from keyflow.sinks.files import write_table
 
 #: Bytes of text handled at once inside a task.  Long texts form small
@@ -40,6 +40,7 @@ def map_texts(df: DataFrame, rows: Callable[[pa.RecordBatch], pa.RecordBatch], s
         for batch in text_batches(batches, text):
             yield rows(batch)
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 

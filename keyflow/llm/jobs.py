@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.language import fit_languages, predict_languages
 from keyflow.llm.packing import pack_documents
 from keyflow.llm.pieces import encode_documents
+from keyflow.llm.quality_rules import fit_rules, judge_quality
+from keyflow.llm.weak_labels import fit_quality, score_quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,3 +35,26 @@ def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def quality_judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it passes the base and the learnt rules."""
+    docs = _table(spark, tables_dir, "documents")
+    judged = judge_quality(docs, fit_rules(docs, _table(spark, tables_dir, "labels")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "rule")
+
+
+def identified_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document, learnt from two thirds of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.expr("coalesce(crc32(cast(cast(doc_id as string) as binary)) % 3 = 1, false)")
+    model = fit_languages(docs.where(~held_out))
+    # doc_id alone decides the fold, so it is taken from the result
+    return predict_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality, learnt without labels."""
+    docs = _table(spark, tables_dir, "documents")
+    return score_quality(docs, fit_quality(docs)[1])
