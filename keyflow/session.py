@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -64,30 +65,22 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers.
 
-    Jobs with pandas state functions run package code inside executors'
-    Python processes.  When the package was not installed on the cluster,
-    it is zipped once into the shared checkpoint root and added with
-    ``addPyFile``.
+    Jobs that run package code inside executors' Python processes call this
+    first.  The package is zipped once per application into a temporary
+    folder of the driver, and ``addPyFile`` hands the archive to every
+    executor, wherever checkpoints are kept.
     """
-    import importlib.util
-    import zipfile
-
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{checkpoint_root(spark)}/keyflow-py/{app}"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    if "://" not in target and importlib.util.find_spec("keyflow") is not None:
-        os.makedirs(target, exist_ok=True)
-        archive = os.path.join(target, "keyflow.zip")
-        with zipfile.ZipFile(archive, "w") as zf:
-            for base, _, files in os.walk(pkg_dir):
-                for f in files:
-                    if f.endswith(".py"):
-                        full = os.path.join(base, f)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-        sc.addPyFile(archive)
+    archive = os.path.join(tempfile.mkdtemp(prefix="keyflow-py-"), "keyflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
     _SHIPPED.add(app)
