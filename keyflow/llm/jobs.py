@@ -11,8 +11,19 @@ from keyflow.llm.language import fit_languages, predict_languages
 from keyflow.llm.packing import pack_documents
 from keyflow.llm.pieces import encode_documents
 from keyflow.llm.quality_rules import fit_rules, judge_quality
+from keyflow.llm.url_filter import Rule, judge_urls
+from keyflow.llm.vector_search import nearest_vectors
 from keyflow.llm.weak_labels import fit_quality, score_quality
 
+#: Which parts of the crawled domains to allow and to block.
+URL_RULES = (
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+)
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -58,3 +69,13 @@ def quality_scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is of good quality, learnt without labels."""
     docs = _table(spark, tables_dir, "documents")
     return score_quality(docs, fit_quality(docs)[1])
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict on every page's URL, by rule or else by the links of its host."""
+    return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest rows of every fiftieth embedding among all others."""
+    return nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
