@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.language import fit_languages, predict_languages
 from keyflow.llm.packing import pack_documents
 from keyflow.llm.pieces import encode_documents
 from keyflow.llm.quality_rules import fit_rules, judge_quality
+from keyflow.llm.secrets import STRONG, find_secrets
 from keyflow.llm.url_filter import Rule, judge_urls
 from keyflow.llm.vector_search import nearest_vectors
 from keyflow.llm.weak_labels import fit_quality, score_quality
@@ -79,3 +80,15 @@ def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest rows of every fiftieth embedding among all others."""
     return nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many credentials every document holds, and where."""
+    found = find_secrets(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    def joined(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')")
+
+    counts = [F.expr(f"cast(size(filter(base_spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in STRONG]
+    return found.select("doc_id", *counts, F.sha2(joined("base_spans"), 256).alias("base_sha256"),
+                        joined("spans").alias("spans"))
