@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflow.llm.language import fit_languages, predict_languages
+from keyflow.llm.near_duplicates import near_duplicates
 from keyflow.llm.packing import pack_documents
 from keyflow.llm.pieces import encode_documents
 from keyflow.llm.quality_rules import fit_rules, judge_quality
@@ -92,3 +93,8 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(base_spans, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in STRONG]
     return found.select("doc_id", *counts, F.sha2(joined("base_spans"), 256).alias("base_sha256"),
                         joined("spans").alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document, on pairs of words."""
+    return near_duplicates(_table(spark, tables_dir, "documents"), width=2)
