@@ -12,6 +12,7 @@ from keyflow.llm.near_duplicates import near_duplicates
 from keyflow.llm.packing import pack_documents
 from keyflow.llm.pieces import encode_documents
 from keyflow.llm.quality_rules import fit_rules, judge_quality
+from keyflow.llm.repeated_passages import without_repeats
 from keyflow.llm.secrets import STRONG, find_secrets
 from keyflow.llm.url_filter import Rule, judge_urls
 from keyflow.llm.vector_search import nearest_vectors
@@ -98,3 +99,9 @@ def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates of every document, on pairs of words."""
     return near_duplicates(_table(spark, tables_dir, "documents"), width=2)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document also stands elsewhere, and a digest of the rest."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
