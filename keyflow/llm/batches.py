@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyflow.session import run_folder, ship_package
 from keyflow.sinks.files import write_table
@@ -44,6 +45,22 @@ def map_texts(df: DataFrame, rows: Callable[[pa.RecordBatch], pa.RecordBatch], s
     return df.mapInArrow(run, schema)
 
 
+def boxed(docs: DataFrame, without: Iterable[str] = ()) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    """``docs`` as ``row`` and ``text``, and a function that unpacks such rows again.
+
+    The other columns travel inside ``row``, so what an operator adds beside it
+    cannot clash with them.  The function restores the columns' order and
+    appends those it is given; columns named in ``without`` are left out.
+    """
+    names = [c for c in docs.columns if c.lower() not in without]
+    rest = [F.col(f"`{c}`") for c in names if c != "text"] or [F.lit(None).cast("int").alias("none")]
+
+    def unboxed(df: DataFrame, *added: str) -> DataFrame:
+        return df.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in names], *added)
+
+    return docs.select(F.struct(*rest).alias("row"), "text"), unboxed
+
+
 def column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
 

@@ -133,3 +133,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return (every.join(found, "print", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near-duplicates, the one with the smallest id.
+
+    Rows that share a ``doc_id`` stay or go together; rows without one stay.
+    """
+    kept = near_duplicates(docs, width, percent).where("kept").select(F.col("doc_id").alias("id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.batches import column, map_texts
+from keyflow.llm.batches import boxed, column, map_texts
 from keyflow.llm.samples import bounded_sample
 from keyflow.llm.text_statistics import STATISTICS, statistics_columns
 
@@ -156,15 +156,25 @@ def fit_rules(docs: DataFrame, labels: DataFrame, most: int = 20_000) -> list[Ru
     return learn_rules({k: rows[k].to_numpy(float) for k in FEATURES}, rows["quality"].to_numpy() == 0)
 
 
-def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """``docs`` with ``text_statistics`` replaced by verdict columns.
-
-    Adds the statistics' columns, ``base_failed`` (fewer than 20 words, or more
-    than 30 % of the words in repeated windows), ``rule`` (the first learnt rule
-    met, else null) and ``kept``.  A null or empty text has no words and fails.
-    """
-    seen = with_statistics(docs.select("doc_id", "text")).select("doc_id", "text_statistics.*")
+def _verdicts(counted: DataFrame, rules: list[Rule]) -> DataFrame:
     failed = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
-    return (seen.withColumn("base_failed", F.expr(failed))
+    return (counted.withColumn("base_failed", F.expr(failed))
             .withColumn("rule", F.when(F.col("n_words") > 0, rules_expression(rules)))
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+
+
+def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The verdict on every row of ``docs`` (``doc_id``, ``text``).
+
+    Returns ``doc_id``, the statistics of the text, ``base_failed`` (fewer than
+    20 words, or more than 30 % of the words in repeated windows), ``rule`` (the
+    first learnt rule met, else null) and ``kept``.  A null or empty text has no
+    words and fails.  Other columns are ignored.
+    """
+    return _verdicts(with_statistics(docs.select("doc_id", "text")).select("doc_id", "text_statistics.*"), rules)
+
+
+def drop_low_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` that pass, with all their columns."""
+    rows, unboxed = boxed(docs)
+    return unboxed(_verdicts(with_statistics(rows).select("row", "text", "text_statistics.*"), rules).where("kept"))

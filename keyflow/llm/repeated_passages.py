@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.batches import column, map_texts, saved
+from keyflow.llm.batches import boxed, column, map_texts, saved
 from keyflow.session import ship_package
 
 DIGIT = 64
@@ -242,8 +242,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     that this adds, the new ones stay.
     """
     added = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
-    names = [c for c in docs.columns if c.lower() not in added]
-    keyed = docs.select(F.md5("text").alias("text_key"), F.col("text").alias("text"), F.struct(*[f"`{c}`" for c in names if c != "text"]).alias("row"))
+    rows, unboxed = boxed(docs, added)
+    keyed = rows.withColumn("text_key", F.md5("text"))
     spans = repeated_spans(keyed.select("text_key", "text"), length)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -267,4 +267,4 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     joined = keyed.join(spans, "text_key", "left").select("row", "text", "spans")
     kind = joined.schema["row"].dataType.simpleString()
     done = map_texts(joined, cut, f"row {kind}, text string, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
-    return done.select(*[F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in names], *added)
+    return unboxed(done, *added)

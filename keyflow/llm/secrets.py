@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyflow.llm.batches import boxed
+
 #: Parts that are reported wherever they stand, in the order of equal starts.
 #: Group 2 of the assignment and the whole of the others is the secret.
 STRONG = {
@@ -100,8 +102,8 @@ def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
     empty text has no spans.  All other columns and repeated rows stay; of
     columns named like those that this adds, the new ones stay.
     """
-    kept = [f"`{c}`" for c in docs.columns if c.lower() not in ("base_spans", "spans")]
-    work = docs.select(F.struct(*kept).alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    rows, unboxed = boxed(docs, ("base_spans", "spans"))
+    work = rows.withColumnRenamed("text", "given").withColumn("text", F.coalesce("given", F.lit("")))
     patterns = {**STRONG, **WEAK}
     work = work.withColumns({f"{k}_found": F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in patterns.items()})
     work = work.withColumns({f"{k}_rest": F.when(F.size(f"{k}_found") > 0, F.split("text", p, -1)).otherwise(F.array().cast("array<string>"))
@@ -109,7 +111,7 @@ def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
     work = work.withColumns({f"{k}_spans": _spans(k) for k in patterns})
     work = work.withColumn("base_spans", F.sort_array(F.concat(*[f"{k}_spans" for k in STRONG])))
     work = work.withColumn("parts", F.sort_array(F.concat("base_spans", *[f"{k}_spans" for k in WEAK])))
-    return work.withColumn("spans", _linked(scope)).select("row.*", "base_spans", "spans")
+    return unboxed(work.withColumn("spans", _linked(scope)).withColumn("text", F.col("given")), "base_spans", "spans")
 
 
 def mask_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
