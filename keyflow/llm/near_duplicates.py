@@ -131,7 +131,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     found = alike.select("print", "node").distinct().join(to, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
     return (every.join(found, "print", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.expr("if(doc_id is null, null, coalesce(component, doc_id))").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 

@@ -126,5 +126,5 @@ def mask_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
                 if(p.start >= s.at, concat(s.out, array(substring(text, s.at + 1, p.start - s.at), concat('[', p.kind, ']'))),
                    s.out) as out),
             s -> concat(array_join(s.out, ''), substring(text, s.at + 1)))""")
-    found = find_secrets(docs, scope).withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text")))
-    return found.select(*[f"`{c}`" for c in found.columns if c in docs.columns and c not in ("base_spans", "spans")])
+    rows, unboxed = boxed(docs)
+    return unboxed(find_secrets(rows, scope).withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(F.col("text"))))
