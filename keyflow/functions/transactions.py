@@ -1,6 +1,7 @@
 """Decoding of JSON bank transactions and rendering of balances.
 
-A transaction value is a JSON object ``{"name", "amount", "time"}``.  A record
+A transaction value is one JSON object ``{"name", "amount", "time"}`` and
+nothing besides.  A record
 is valid when ``amount`` is a JSON integer, a JSON decimal (truncated toward
 zero) or a string holding an integer, all within 32 bits, and ``time`` is an
 ISO-8601 UTC instant ``YYYY-MM-DDTHH:MM:SS[.fraction]Z``; fraction digits
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflow.functions.json_text import is_object, parse_alone
+
 # The JSON value a client writes: the fields read and their types.  Other
 # fields are ignored; nothing is inferred from the data.
 TRANSACTION_JSON_SCHEMA = T.StructType([
@@ -21,8 +24,8 @@ TRANSACTION_JSON_SCHEMA = T.StructType([
     T.StructField("time", T.StringType(), True),
 ])
 
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 REJECT_REASONS = ("null_value", "bad_json", "bad_amount", "bad_time")
@@ -48,7 +51,7 @@ def parse_iso_instant(t: Column) -> Column:
     The parse carries its own ``Z`` offset, so the session time zone does not
     matter.
     """
-    frac = F.regexp_extract(t, r"\.([0-9]+)Z$", 1)
+    frac = F.regexp_extract(t, r"\.([0-9]+)Z\z", 1)
     text = F.concat(F.substring(t, 1, 19), F.lit("."), F.rpad(frac, 3, "0"), F.lit("Z"))
     parsed = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
     return F.when(t.rlike(ISO_INSTANT_PATTERN), parsed)
@@ -73,15 +76,14 @@ def with_decoded_transaction(df: DataFrame, value: str = "value") -> DataFrame:
     stay above it.
     """
     keep = df.columns
-    v = df.select(*keep, _once(F.try_parse_json(F.col(value)).alias("__v")))
+    v = df.select(*keep, _once(parse_alone(F.col(value)).alias("__v")))
     parts = v.select(
-        *keep, F.col("__v").isNotNull().alias("__parsed"),
-        F.startswith(_json_type(F.col("__v")), F.lit("OBJECT")).alias("__obj"),
-        F.try_variant_get("__v", "$.amount", "variant").alias("__a"),
-        F.try_variant_get("__v", "$.time", "variant").alias("__t"),
-        F.try_variant_get("__v", "$.name", "variant").alias("__n"))
+        *keep, is_object(F.col("__v"), F.col(value)).alias("__obj"),
+        F.try_variant_get("__v", "$[0].amount", "variant").alias("__a"),
+        F.try_variant_get("__v", "$[0].time", "variant").alias("__t"),
+        F.try_variant_get("__v", "$[0].name", "variant").alias("__n"))
     typed = parts.select(
-        *keep, "__parsed", "__obj", "__a", "__t", "__n",
+        *keep, "__obj", "__a", "__t", "__n",
         _json_type(F.col("__a")).alias("__at"), _json_type(F.col("__t")).alias("__tt"),
         _json_type(F.col("__n")).alias("__nt"))
     a_type = F.col("__at")
@@ -92,10 +94,10 @@ def with_decoded_transaction(df: DataFrame, value: str = "value") -> DataFrame:
     time = F.when(F.col("__tt") == "STRING",
                   parse_iso_instant(F.try_variant_get("__t", "$", _type_of("time"))))
     name = F.when(F.col("__nt") == "STRING", F.try_variant_get("__n", "$", _type_of("name")))
-    fields = typed.select(*keep, "__parsed", "__obj", amount.alias("__amount"),
+    fields = typed.select(*keep, "__obj", amount.alias("__amount"),
                           time.alias("__time"), name.alias("__name"))
     reason = (F.when(F.col(value).isNull(), F.lit("null_value"))
-              .when(~F.col("__parsed") | ~F.coalesce(F.col("__obj"), F.lit(False)), F.lit("bad_json"))
+              .when(~F.col("__obj"), F.lit("bad_json"))
               .when(F.col("__amount").isNull(), F.lit("bad_amount"))
               .when(F.col("__time").isNull(), F.lit("bad_time")))
     with_reason = fields.select(*keep, "__amount", "__time", "__name", reason.alias("reason"))

@@ -41,19 +41,3 @@ def dedupe_redeliveries(df: DataFrame, ids: Sequence[str] = ("msg_id",),
     kept = df.groupBy(*ids).agg(F.min_by(F.struct(*others), F.col(order)).alias("__r"))
     return kept.select(*[F.col(f"__r.{c}").alias(c) if c in others else F.col(c)
                          for c in df.columns])
-
-
-
-def is_narrow(df: DataFrame) -> bool:
-    """Whether a batch scan yields fewer tasks than the cluster has cores.
-
-    Such an input (a log landed in few row groups) is best shuffled before
-    CPU-heavy per-row work, so that work uses every core.  Streaming inputs
-    are never considered narrow.
-    """
-    if df.isStreaming:
-        return False
-    try:
-        return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
-    except Exception:  # sessions without RDD access (Spark Connect) keep the plan as written
-        return False

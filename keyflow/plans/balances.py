@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from keyflow.functions.binary import utf8_bytes
 from keyflow.functions.transactions import (balance_json, epoch_floor_millis, format_iso_millis,
                                             with_decoded_transaction)
-from keyflow.operators.dedupe import dedupe_redeliveries, is_narrow, one_record_per_seq
+from keyflow.operators.dedupe import dedupe_redeliveries, one_record_per_seq
 from keyflow.operators.records import branch, filter_not, filter_records, peek
 from keyflow.operators.scan import Running, running_aggregate, seq_buckets
 from keyflow.plans.sql_text import sql_lower
 from keyflow.session import run_folder
-from keyflow.sinks.files import read_table, write_table
+from keyflow.sinks.files import stored, write_table
 from keyflow.sources.topics import read_topic
 
 TOPIC = "bank_transactions"
@@ -33,22 +33,14 @@ AMOUNT_BANDS = (("large", 100), ("medium", 10), ("small", 0))
 def decode(raw: DataFrame, keep_value: bool = False) -> DataFrame:
     """One row per record with its decoded fields and reject ``reason``.
 
-    Decoding normally runs before the dedupe shuffle, so the shuffle carries
-    typed columns instead of JSON text (the raw value only when
-    ``keep_value``).  When the scan yields fewer tasks than the cluster has
-    cores (a log landed in few row groups), the dedupe shuffle runs first so
-    the parsing is spread over every core; so it does on a stream, where the
-    dedupe state is keyed by ``seq`` and a micro-batch should finish fast.
+    Decoding runs before the dedupe shuffle, so the shuffle carries typed
+    columns instead of JSON text (the raw value only when ``keep_value``).
     """
     cols = ["seq", "msg_id", "ts", "key", "value"]
-    src = raw.select(*cols)
-    spread_first = src.isStreaming or is_narrow(src)
-    if spread_first:
-        src = one_record_per_seq(src)
-    d = with_decoded_transaction(src)
+    d = with_decoded_transaction(raw.select(*cols))
     out = [c for c in cols if keep_value or c != "value"]
-    d = d.select(*out, "name", "amount", "time", "reason", F.unix_millis("time").alias("time_ms"))
-    return d if spread_first else one_record_per_seq(d)
+    return one_record_per_seq(d.select(*out, "name", "amount", "time", "reason",
+                                       F.unix_millis("time").alias("time_ms")))
 
 
 def decode_rows(rows: DataFrame) -> DataFrame:
@@ -91,7 +83,7 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or run_folder(spark, job)
 
 
-def ingest(spark: SparkSession, tables_dir: str, out: str) -> str:
+def ingest(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Decode the log once into ``out/decoded``, partitioned by outcome.
 
     ``outcome=valid`` holds the typed records, ``outcome=rejected`` the
@@ -102,33 +94,33 @@ def ingest(spark: SparkSession, tables_dir: str, out: str) -> str:
         *DECODED_COLS, "time_ms", "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         F.when(F.col("reason").isNull(), "valid").otherwise("rejected").alias("outcome"))
-    return write_table(routed, f"{out}/decoded", partition_by=["outcome"])
+    return stored(routed, f"{out}/decoded", partition_by=["outcome"])
 
 
-def _decoded(spark: SparkSession, path: str, outcome: str) -> DataFrame:
-    return read_table(spark, path).where(F.col("outcome") == outcome)
+def _outcome(routed: DataFrame, outcome: str) -> DataFrame:
+    return routed.where(F.col("outcome") == outcome)
 
 
 def bank_transactions_decode(spark: SparkSession, tables_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Typed transactions; undecodable records land in the quarantine partition."""
-    path = ingest(spark, tables_dir, _out(spark, out_dir, "bank_transactions_decode"))
-    return _decoded(spark, path, "valid").select(*DECODED_COLS)
+    routed = ingest(spark, tables_dir, _out(spark, out_dir, "bank_transactions_decode"))
+    return _outcome(routed, "valid").select(*DECODED_COLS)
 
 
 def bank_transactions_rejects(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """The quarantine: undecodable records with the first failing check."""
-    path = ingest(spark, tables_dir, _out(spark, out_dir, "bank_transactions_rejects"))
-    return _decoded(spark, path, "rejected").select("seq", "key", "value", "reason")
+    routed = ingest(spark, tables_dir, _out(spark, out_dir, "bank_transactions_rejects"))
+    return _outcome(routed, "rejected").select("seq", "key", "value", "reason")
 
 
 def bank_balance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Balances as the balance application publishes them, written to ``balances``."""
     out = _out(spark, out_dir, "bank_balance")
-    path = ingest(spark, tables_dir, out)
-    valid = _decoded(spark, path, "valid").where(F.col("key").isNotNull())
-    return read_table(spark, write_table(balances(valid), f"{out}/balances"))
+    routed = ingest(spark, tables_dir, out)
+    valid = _outcome(routed, "valid").where(F.col("key").isNotNull())
+    return stored(balances(valid), f"{out}/balances")
 
 
 def bank_balance_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +221,7 @@ def transaction_amount_bands(spark: SparkSession, tables_dir: str,
     d = decode(read_topic(spark, tables_dir, TOPIC))
     valid = d.where(F.col("reason").isNull()).select("seq", "key", "amount")
     routed = branch(valid, [(name, F.col("amount") > lo) for name, lo in AMOUNT_BANDS], "band")
-    return read_table(spark, write_table(routed, f"{out}/bands", partition_by=["band"])).select(
+    return stored(routed, f"{out}/bands", partition_by=["band"]).select(
         "seq", "key", "amount", "band")
 
 
@@ -279,13 +271,13 @@ def transaction_stats_peek(spark: SparkSession, tables_dir: str,
     observed, obs = peek(rows, "transaction_stats", F.count(F.lit(1)).alias("records"),
                          F.sum(F.col("amount").cast("long")).alias("amount_sum"),
                          F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max"))
-    write_table(observed, f"{out}/rows")
+    rows = stored(observed, f"{out}/rows")
     stats = obs.get
     cols = ["records", "amount_sum", "amount_min", "amount_max"]
     write_table(spark.createDataFrame([tuple(stats.get(c) for c in cols)],
                                       "records long, amount_sum long, amount_min int, amount_max int"),
                 f"{out}/stats")
-    return read_table(spark, f"{out}/rows")
+    return rows
 
 
 def encode_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -293,7 +285,7 @@ def encode_balances(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = _out(spark, out_dir, "encode_balances")
     bal = balances(valid_keyed(decode(read_topic(spark, tables_dir, TOPIC))))
     enc = bal.select(utf8_bytes(F.col("key")).alias("key"), utf8_bytes(F.col("value")).alias("value"))
-    return read_table(spark, write_table(enc, f"{out}/records"))
+    return stored(enc, f"{out}/records")
 
 
 # The results of the pipelines above stated in SQL (DuckDB), for the tests.  ``tx`` decodes every

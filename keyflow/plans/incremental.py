@@ -1,76 +1,69 @@
-"""A stored table of additive totals maintained by merging slices.
+"""A stored table of additive totals, kept up to date by merging a log in slices.
 
-Each merge writes the merged totals to a new, uniquely named version folder
-and then appends one row to a ledger; the ledger is the commit point.
-Readers see the version named by the ledger's latest row, so a merge that
-failed half-way is invisible (its folder is simply never named), and a
-slice id already in the ledger is never merged twice.  Nothing is ever
-overwritten or deleted.
+The table remembers up to which log position it has merged, so a slice is
+whatever lies between that position and the next end: running a merge again
+adds nothing, and a log that has grown is merged from where the last run
+stopped.  Each merge writes its totals to a new folder and then commits by
+creating the next version's file in a ledger.  Creating fails where the file
+exists, so of two merges at once one raises, and a merge that failed half-way
+stays invisible.  Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("slice_id", T.StringType(), False),
-    T.StructField("version", T.LongType(), False),
-    T.StructField("folder", T.StringType(), False),
-])
+from keyflow.sinks.files import create_file, stored
+
+LEDGER = "version long, up_to long, folder string"
 
 
 class IncrementalTable:
-    """Totals per ``key`` stored under ``root``; merges add ``measure``."""
+    """Totals of ``measure`` per ``key`` over a log, stored under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, measure: str):
         self.spark, self.root, self.key, self.measure = spark, root.rstrip("/"), key, measure
 
-    @property
-    def _ledger(self) -> str:
-        return f"{self.root}/_ledger"
-
-    def ledger(self) -> DataFrame:
+    def _latest(self) -> tuple[int, int | None, str | None]:
+        """The last version, the log position it reaches and its folder."""
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+            row = self.spark.read.schema(LEDGER).json(f"{self.root}/ledger").orderBy(F.desc("version")).first()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            row = None
+        return tuple(row) if row else (0, None, None)
 
-    def _state(self) -> tuple[set[str], int, str | None]:
-        """Merged slice ids, the latest version and its folder (the ledger
-        holds one small row per merge)."""
-        rows = self.ledger().collect()
-        if not rows:
-            return set(), 0, None
-        latest = max(rows, key=lambda r: r["version"])
-        return {r["slice_id"] for r in rows}, latest["version"], latest["folder"]
+    @property
+    def merged_up_to(self) -> int | None:
+        """The highest log position merged so far."""
+        return self._latest()[1]
 
     def read(self) -> DataFrame:
-        _, version, folder = self._state()
-        if version == 0:
-            return self.spark.createDataFrame([], f"{self.key} string, {self.measure} long")
-        return self.spark.read.parquet(folder)
+        schema = f"{self.key} string, {self.measure} long"
+        folder = self._latest()[2]
+        return self.spark.read.schema(schema).parquet(folder) if folder else self.spark.createDataFrame([], schema)
+
+    def merge(self, log: DataFrame, end: int, totals: Callable[[DataFrame], DataFrame], seq: str = "seq") -> bool:
+        """Add the ``totals`` (one row per key) of the records up to ``end`` not merged yet.
 
-    def merge(self, slice_id: str, delta: DataFrame) -> bool:
-        """Add ``delta`` (one row per key) unless ``slice_id`` was merged before."""
-        merged_ids, version, _ = self._state()
-        if slice_id in merged_ids:
+        Returns whether there was anything left to merge up to ``end``.
+        """
+        version, start, _ = self._latest()
+        if start is not None and end <= start:
             return False
+        part = log.where(F.col(seq) <= end)
+        delta = totals(part if start is None else part.where(F.col(seq) > start))
         k, m = self.key, self.measure
-        if version == 0:
-            merged = delta.select(k, F.col(m).cast("long").alias(m))
-        else:
-            cur = self.read()
-            merged = cur.alias("c").join(delta.alias("d"), k, "full").select(
-                k, (F.coalesce(F.col(f"c.{m}"), F.lit(0)) + F.coalesce(F.col(f"d.{m}"), F.lit(0)))
-                .cast("long").alias(m))
-        nxt = version + 1
-        folder = f"{self.root}/v{nxt:08d}-{uuid.uuid4().hex}"
-        merged.write.parquet(folder)
-        self.spark.createDataFrame([(slice_id, nxt, folder)], LEDGER_SCHEMA).coalesce(1).write.mode(
-            "append").parquet(self._ledger)
+        both = self.read().unionByName(delta.select(k, F.col(m).cast("long").alias(m)))
+        folder = f"{self.root}/v{version + 1:08d}-{uuid.uuid4().hex}"
+        stored(both.groupBy(k).agg(F.sum(m).alias(m)), folder)
+        create_file(self.spark, f"{self.root}/ledger/{version + 1:08d}.json",
+                    json.dumps({"version": version + 1, "up_to": end, "folder": folder}))
         return True

@@ -20,7 +20,7 @@ from keyflow.operators.records import select_key
 from keyflow.operators.scan import seq_buckets
 from keyflow.plans.balances import DECODED_TRANSACTIONS_SQL, decode, valid_keyed
 from keyflow.session import run_folder
-from keyflow.sinks.files import read_table, write_table
+from keyflow.sinks.files import stored
 from keyflow.sources.topics import read_topic
 
 TOPIC = "purchases"
@@ -73,7 +73,7 @@ def purchase_enrichment_outputs(spark: SparkSession, tables_dir: str,
     outputs = F.when(F.col("hit"), F.array(F.lit(JOIN_OUTPUT), F.lit(LEFT_OUTPUT))).otherwise(
         F.array(F.lit(LEFT_OUTPUT)))
     tagged = e.select(F.explode(outputs).alias("output"), "seq", "key", "value")
-    return read_table(spark, write_table(tagged, f"{out}/outputs", partition_by=["output"])).select(
+    return stored(tagged, f"{out}/outputs", partition_by=["output"]).select(
         "output", "seq", "key", "value")
 
 
@@ -82,7 +82,7 @@ def purchase_enrichment_inner(spark: SparkSession, tables_dir: str,
     """Purchases whose buyer then had a profile, written to the inner output."""
     out = _out(spark, out_dir, "purchase_enrichment_inner")
     e = enriched(spark, tables_dir).where(F.col("hit")).select("seq", "key", "value")
-    return read_table(spark, write_table(e, f"{out}/{JOIN_OUTPUT}"))
+    return stored(e, f"{out}/{JOIN_OUTPUT}")
 
 
 def purchase_enrichment_left(spark: SparkSession, tables_dir: str,
@@ -90,7 +90,7 @@ def purchase_enrichment_left(spark: SparkSession, tables_dir: str,
     """Every purchase with its then-current profile or the null marker."""
     out = _out(spark, out_dir, "purchase_enrichment_left")
     e = enriched(spark, tables_dir).select("seq", "key", "value")
-    return read_table(spark, write_table(e, f"{out}/{LEFT_OUTPUT}"))
+    return stored(e, f"{out}/{LEFT_OUTPUT}")
 
 
 def purchase_profile_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def purchase_payment_outer(spark: SparkSession, tables_dir: str, window_s: int =
     """
     out = _out(spark, out_dir, "purchase_payment_outer")
     p, t = payment_inputs(spark, tables_dir)
-    pairs = read_table(spark, write_table(_pairs(p, t, window_s), f"{out}/pairs"))
+    pairs = stored(_pairs(p, t, window_s), f"{out}/pairs")
     lone_p = p.join(pairs.select("purchase_seq"), "purchase_seq", "left_anti").select(
         "purchase_seq", F.lit(None).cast("long").alias("transaction_seq"),
         F.col("p_key").alias("key"), "purchase", F.lit(None).cast("int").alias("amount"))

@@ -25,7 +25,7 @@ from keyflow.plans.balances import default_as_of
 from keyflow.plans.colours import parse_votes, user_colour_changelog
 from keyflow.plans.sql_text import sql_lower
 from keyflow.session import run_folder
-from keyflow.sinks.files import read_table, write_table
+from keyflow.sinks.files import stored
 from keyflow.sources.topics import read_topic
 
 TOPIC = "user_profiles"
@@ -68,7 +68,7 @@ def user_table_compaction(spark: SparkSession, tables_dir: str, as_of: dt.dateti
     when = as_of_column(as_of, latest_micros(raw) if as_of is None else 0)
     compacted = compact_log(raw, when,
                             F.make_dt_interval(secs=F.lit(RETENTION.total_seconds())))
-    return read_table(spark, write_table(compacted, f"{out}/compacted")).select(
+    return stored(compacted, f"{out}/compacted").select(
         "seq", "msg_id", "ts", "key", "value")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keyflow.functions.binary import bytes_int, bytes_long, json_object_text, utf8_text
 from keyflow.operators.tables import as_of_column, compact_log, latest_micros
 from keyflow.session import run_folder
-from keyflow.sinks.files import read_table, write_table
+from keyflow.sinks.files import stored
 from keyflow.sources.topics import TOPIC_FORMAT_SCHEMA, WIRE_SCHEMA, read_topic
 
 TOPIC = "wire_records"
@@ -64,26 +64,26 @@ def _out(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or run_folder(spark, job)
 
 
-def ingest(spark: SparkSession, tables_dir: str, out: str) -> str:
+def ingest(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Decode every record once into ``out/decoded`` partitioned by outcome;
     ``outcome=rejected`` is the quarantine (with the reason)."""
     d = decoded(with_formats(spark, tables_dir))
     routed = d.withColumn("outcome", F.when(F.col("reason").isNull(), "valid").otherwise("rejected"))
-    return write_table(routed.drop("key", "value"), f"{out}/decoded", partition_by=["outcome"])
+    return stored(routed.drop("key", "value"), f"{out}/decoded", partition_by=["outcome"])
 
 
 def wire_records_decode(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed records: key text, numeric value or text value."""
-    path = ingest(spark, tables_dir, _out(spark, out_dir, "wire_records_decode"))
-    return read_table(spark, path).where(F.col("outcome") == "valid").select(
+    routed = ingest(spark, tables_dir, _out(spark, out_dir, "wire_records_decode"))
+    return routed.where(F.col("outcome") == "valid").select(
         "seq", "topic", "partition_id", "log_offset", "ts", F.col("key_text").alias("key"),
         "long_value", "text_value")
 
 
 def wire_records_rejects(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The quarantine: records whose key or value does not match the format."""
-    path = ingest(spark, tables_dir, _out(spark, out_dir, "wire_records_rejects"))
-    return read_table(spark, path).where(F.col("outcome") == "rejected").select(
+    routed = ingest(spark, tables_dir, _out(spark, out_dir, "wire_records_rejects"))
+    return routed.where(F.col("outcome") == "rejected").select(
         "seq", "topic", "reason")
 
 
@@ -103,7 +103,7 @@ def wire_log_compaction(spark: SparkSession, tables_dir: str, as_of: dt.datetime
                        when, F.col("__ret"), key="key", seq="log_offset",
                        partition_cols=["topic", "partition_id"]).select(*WIRE_COLS)
     rest = df.where(~compacting).select(*WIRE_COLS)
-    return read_table(spark, write_table(kept.unionByName(rest), f"{out}/compacted")).select(*WIRE_COLS)
+    return stored(kept.unionByName(rest), f"{out}/compacted").select(*WIRE_COLS)
 
 
 def wire_table_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,9 +17,10 @@ from keyflow.functions.text import first_char, split_on_space, split_on_whitespa
 from keyflow.operators.dedupe import one_record_per_seq
 from keyflow.operators.records import flat_map_values
 from keyflow.operators.scan import Running, running_aggregate, seq_buckets
+from keyflow.plans.incremental import IncrementalTable
 from keyflow.plans.sql_text import sql_lower, sql_split_space, sql_upper
 from keyflow.session import run_folder
-from keyflow.sinks.files import read_table, write_table
+from keyflow.sinks.files import stored, write_table
 from keyflow.sources.topics import read_topic
 
 TOPIC = "text_lines"
@@ -65,7 +66,7 @@ def text_lines_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     lines = read_topic(spark, tables_dir, TOPIC)
     write_table(null_value_rejects(lines), f"{out}/quarantine")
     records = accepted_lines(lines, ("seq", "msg_id", "ts", "key", "value"))
-    return read_table(spark, write_table(records, f"{out}/records"))
+    return stored(records, f"{out}/records")
 
 
 TEXT_LINES_INGEST_SQL = """
@@ -78,7 +79,7 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     out = _out(spark, out_dir, "word_count")
     lines = read_topic(spark, tables_dir, TOPIC)
     write_table(null_value_rejects(lines), f"{out}/quarantine")
-    return read_table(spark, write_table(count_words(accepted_lines(lines)), f"{out}/counts"))
+    return stored(count_words(accepted_lines(lines)), f"{out}/counts")
 
 
 _TOKENS_SQL = f"""
@@ -123,7 +124,7 @@ def encode_word_counts(spark: SparkSession, tables_dir: str, out_dir: str | None
     counts = count_words(accepted_lines(read_topic(spark, tables_dir, TOPIC)))
     encoded = counts.select(utf8_bytes(F.col("word")).alias("key"),
                             long_bytes(F.col("count")).alias("value"))
-    return read_table(spark, write_table(encoded, f"{out}/records"))
+    return stored(encoded, f"{out}/records")
 
 
 ENCODE_WORD_COUNTS_SQL = WORD_COUNT_SQL.replace(
@@ -208,38 +209,30 @@ def top_words_approx(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     return counts.orderBy(F.col("count").desc(), F.col("word")).limit(k)
 
 
-def slice_bounds(lines: DataFrame, slices: int = 4) -> list[int]:
-    """Ends of ``slices`` consecutive ``seq`` ranges covering the log."""
-    row = lines.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    lo, hi = row["lo"] or 0, row["hi"] or 0
-    step = max(1, -(-(hi - lo + 1) // slices))
-    ends = [min(hi, lo - 1 + step * (i + 1)) for i in range(slices)]
-    return sorted(set(ends))
+def slice_bounds(lines: DataFrame, after: int | None = None, slices: int = 4) -> list[int]:
+    """Ends of up to ``slices`` consecutive ``seq`` ranges covering the log past ``after``."""
+    new = lines if after is None else lines.where(F.col("seq") > after)
+    low, high = new.agg(F.min("seq"), F.max("seq")).first()
+    if high is None:
+        return []
+    step = -(-(high - low + 1) // slices)
+    return sorted({min(high, low - 1 + step * (i + 1)) for i in range(slices)})
 
 
 def word_count_incremental_merge(spark: SparkSession, tables_dir: str,
                                  boundaries: list[int] | None = None,
                                  out_dir: str | None = None) -> DataFrame:
-    """Merge consecutive ``seq`` slices of the log into a stored word-count table.
-
-    ``boundaries`` are the slice ends (default: four equal slices).  Each
-    merge reads only its slice (the ``seq`` bound reaches the Parquet scan),
-    adds its per-word counts to the stored table as a new version and then
-    records the slice in a ledger; a slice already in the ledger is skipped,
-    so re-running a merge changes nothing.  Returns the stored table after
-    the last slice.
-    """
-    from keyflow.plans.incremental import IncrementalTable
+    """Merge the log into a stored word-count table in consecutive ``seq`` slices.
 
-    out = _out(spark, out_dir, "word_count_incremental_merge")
+    ``boundaries`` are the slice ends (default: what the table has not merged
+    yet, in four equal slices).  Each merge reads only the records between the
+    position merged so far and its end (both bounds reach the Parquet scan).
+    Run again with the same ``out_dir``, it adds the records that have been
+    appended since and nothing else.  Returns the stored table.
+    """
     lines = read_topic(spark, tables_dir, TOPIC)
-    ends = boundaries if boundaries is not None else slice_bounds(lines)
-    table = IncrementalTable(spark, f"{out}/word_counts", key="word", measure="count")
-    start = None
-    for end in ends:
-        part = lines.where(F.col("seq") <= F.lit(end))
-        if start is not None:
-            part = part.where(F.col("seq") > F.lit(start))
-        table.merge(f"seq:{start}:{end}", count_words(accepted_lines(part)))
-        start = end
+    table = IncrementalTable(spark, f"{_out(spark, out_dir, 'word_count_incremental_merge')}/word_counts",
+                             key="word", measure="count")
+    for end in slice_bounds(lines, table.merged_up_to) if boundaries is None else sorted(boundaries):
+        table.merge(lines, end, lambda part: count_words(accepted_lines(part)))
     return table.read()

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -26,9 +27,20 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     return path
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`write_table`."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a table written by :func:`write_table` or by a stream.
+
+    The schema is given, not inferred from the files, so an output that got
+    no rows reads as an empty table; a missing folder still is an error.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def stored(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` with :func:`write_table` and continue from the written table."""
+    return read_table(df.sparkSession, write_table(df, path, partition_by), df.schema)
 
 
 def through(df: DataFrame, path: str, partitions: int | None = None,
@@ -43,5 +55,15 @@ def through(df: DataFrame, path: str, partitions: int | None = None,
     if partitions is not None or key is not None:
         cols = [key] if key else []
         df = df.repartition(partitions, *cols) if partitions else df.repartition(*cols)
-    write_table(df, path)
-    return read_table(df.sparkSession, path)
+    return stored(df, path)
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file at ``path``, wherever Spark can write; fails if it exists."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()

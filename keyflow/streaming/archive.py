@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyflow.session import run_folder
-from keyflow.sources.topics import read_topic_stream
+from keyflow.sinks.files import read_table
+from keyflow.sources.topics import TOPIC_SCHEMA, read_topic_stream
 from keyflow.streaming.runtime import run_to_end, start
 
 TOPIC = "purchases"
-ARCHIVE_COLS = ["seq", "msg_id", "ts", "key", "value", "day"]
 
 
 def utc_day(ts: Column) -> Column:
@@ -28,13 +29,12 @@ def archive_query(spark: SparkSession, source_dir: str, out: str,
     """
     src = read_topic_stream(spark, source_dir, TOPIC, max_files_per_trigger=max_files_per_trigger)
     rows = src.withColumn("day", utc_day(F.col("ts")))
-    return start(rows, f"purchases_archive_{abs(hash(out))}", f"{out}/checkpoints/archive",
+    return start(rows, "purchases_archive", f"{out}/checkpoints/archive",
                  sink=f"{out}/archive", partition_by=["day"], available_now=available_now)
 
 
 def read_archive(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/archive").select(
-        "seq", "msg_id", "ts", "key", "value", F.col("day").cast("date").alias("day"))
+    return read_table(spark, f"{out}/archive", T.StructType([*TOPIC_SCHEMA, T.StructField("day", T.DateType())]))
 
 
 def purchases_archive(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -68,10 +68,9 @@ def stage_one(spark: SparkSession, source_dir: str, out: str,
     the others to ``out/quarantine``."""
     votes = read_topic_stream(spark, source_dir, TOPIC, max_files_per_trigger=max_files_per_trigger)
     parsed = parse_votes(votes)
-    tag = abs(hash(out))
-    q1 = start(user_colour_changelog(parsed), f"user_colours_{tag}", f"{out}/checkpoints/user_colours",
+    q1 = start(user_colour_changelog(parsed), "user_colours", f"{out}/checkpoints/user_colours",
                sink=f"{out}/user_colours", available_now=available_now)
-    q2 = start(parsed.where(F.col("status") != "valid"), f"vote_rejects_{tag}",
+    q2 = start(parsed.where(F.col("status") != "valid"), "vote_rejects",
                f"{out}/checkpoints/quarantine", sink=f"{out}/quarantine", available_now=available_now)
     return q1, q2
 
@@ -83,7 +82,7 @@ def stage_two(spark: SparkSession, out: str, available_now: bool = True):
     deltas = log.groupBy("key").applyInPandasWithState(
         colour_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     counts = deltas.groupBy("colour").agg(F.sum("delta").alias("count"))
-    return start(counts, f"colour_counts_{abs(hash(out))}", f"{out}/checkpoints/counts",
+    return start(counts, "colour_counts", f"{out}/checkpoints/counts",
                  mode="update", batch_fn=batch_writer(f"{out}/updates"), available_now=available_now)
 
 

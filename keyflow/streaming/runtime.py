@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -37,10 +40,11 @@ def start(df: DataFrame, name: str, checkpoint: str, *, sink: str | None = None,
 
     The checkpoint holds the source offsets, the operator state and the
     commit log; restarting with the same checkpoint resumes after the last
-    committed batch.
+    committed batch.  The query is named after ``name`` and its checkpoint, so
+    the same job has the same name in every run.
     """
     prefer_rocksdb_state(df.sparkSession)
-    w = df.writeStream.queryName(name).option("checkpointLocation", checkpoint).outputMode(mode)
+    w = df.writeStream.queryName(f"{name}-{zlib.crc32(checkpoint.encode()):08x}").option("checkpointLocation", checkpoint).outputMode(mode)
     if batch_fn is not None:
         w = w.foreachBatch(batch_fn)
     else:
@@ -81,9 +85,12 @@ def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[
 def latest_updates(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
     """The table published as per-batch updates: each key's row from its
     latest batch."""
+    fields = T.StructType.fromDDL(schema)
     try:
-        updates = spark.read.parquet(path)
-    except Exception:
+        updates = spark.read.schema(fields.add("batch_id", "long")).parquet(path)
+    except AnalysisException as e:  # a job whose input was empty has published nothing
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     cols = [c for c in updates.columns if c not in key and c != "batch_id"]
     last = updates.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))

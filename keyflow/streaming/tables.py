@@ -32,7 +32,7 @@ def table_query(spark: SparkSession, source_dir: str, topic: str, out: str,
                 max_files_per_trigger: int | None = None, available_now: bool = True):
     """Publish every changed key of ``topic`` to ``out/updates/batch_id=<id>``."""
     log = read_topic_stream(spark, source_dir, topic, max_files_per_trigger=max_files_per_trigger)
-    return start(table_updates(log.select("seq", "key", "value")), f"table_{topic}_{abs(hash(out))}",
+    return start(table_updates(log.select("seq", "key", "value")), f"table_{topic}",
                  f"{out}/checkpoints/table", mode="update", batch_fn=batch_writer(f"{out}/updates"),
                  available_now=available_now)
 

@@ -26,11 +26,11 @@ def word_count_queries(spark: SparkSession, source_dir: str, out: str,
     lines = read_topic_stream(spark, source_dir, TOPIC, max_files_per_trigger=max_files_per_trigger)
     records = one_record_per_seq(lines.where(F.col("value").isNotNull()).select("seq", "value"))
     counts = count_words(records)
-    q1 = start(counts, f"word_count_{abs(hash(out))}", f"{out}/checkpoints/counts", mode="update",
+    q1 = start(counts, "word_count", f"{out}/checkpoints/counts", mode="update",
                batch_fn=batch_writer(f"{out}/updates"), available_now=available_now)
     rejects = (one_record_per_seq(lines.where(F.col("value").isNull()).select("seq"))
                .withColumn("reason", F.lit("null_value")))
-    q2 = start(rejects, f"word_rejects_{abs(hash(out))}", f"{out}/checkpoints/quarantine",
+    q2 = start(rejects, "word_rejects", f"{out}/checkpoints/quarantine",
                sink=f"{out}/quarantine", available_now=available_now)
     return q1, q2
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_root
-from helpers import assert_same_rows
+from helpers import assert_same_rows, sort_rows, spark_rows
 from keyflow.plans import balances, colours, purchases, words
-from keyflow.streaming import archive
+from keyflow.streaming import archive, payments
 from keyflow.streaming import balances as sb
 from keyflow.streaming import colours as sc
 from keyflow.streaming import enrichment as se
 from keyflow.streaming import words as sw
 from keyflow.streaming.runtime import run_to_end
+from tables import T0, write_topic
 
 
 def split_table(src_dir: str, name: str, dest: str, parts: int) -> list[str]:
@@ -98,13 +100,8 @@ def test_enrichment_stream_matches_batch(spark, sf, tmp_path, purchase_parts, pr
     split_table(sf, "user_profiles", str(src), profile_parts)
     out = str(tmp_path / "out")
     run_to_end(se.enrichment_query(spark, str(src), out, max_files_per_trigger=1))
-    streamed = spark.read.parquet(f"{out}/outputs").where("output = 'left-join'").count()
-    se.resolve_waiting(spark, str(src), out)
-    left = (spark.read.parquet(f"{out}/outputs").unionByName(spark.read.parquet(f"{out}/tail"))
-            .where("output = 'left-join'").select("seq", "key", "value"))
-    expected = purchases.purchase_enrichment_left(spark, sf).toPandas()
-    assert streamed > 0
-    assert_same_rows(left, expected)
+    assert spark.read.parquet(f"{out}/outputs").count() > 0
+    assert_same_rows(se.purchase_enrichment_stream(spark, str(src), out), purchases.purchase_enrichment_left(spark, sf).toPandas())
 
 
 def test_archive_survives_restart(spark, sf, tmp_path):
@@ -119,36 +116,53 @@ def test_archive_survives_restart(spark, sf, tmp_path):
     assert got.select("seq").distinct().count() == got.count()
 
 
-def test_enrichment_stream_on_fixture_log(spark, tmp_path):
-    from test_pipelines_golden import EXPECTED_LEFT, write_enrichment_log
-    src = tmp_path / "src"
-    src.mkdir()
-    write_enrichment_log(str(src))
-    got = se.purchase_enrichment_stream(spark, str(src), out_dir=str(tmp_path / "out"))
-    assert {r.seq: r.value for r in got.collect()} == EXPECTED_LEFT
+def test_enrichment_keeps_emitted_rows_when_the_log_grows(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    write_topic(src, "user_profiles", [(0, "ines", "First=Ines"), (5, "omar", "First=Omar")])
+    write_topic(src, "purchases", [(2, "ines", "Kettle (1)"), (3, "omar", "Rope (2)"), (4, None, "Map (1)")])
+    first = {r.seq: r.value for r in se.purchase_enrichment_stream(spark, src, out).collect()}
+    assert first == {2: "Purchase=Kettle (1),UserInfo=[First=Ines]", 3: "Purchase=Rope (2),UserInfo=null", 4: "Purchase=Map (1),UserInfo=null"}
+    write_topic(src, "user_profiles-more", [(6, "ines", None), (9, "ines", "First=I")])
+    write_topic(src, "purchases-more", [(7, "omar", "Tent (1)"), (8, "ines", "Cup (4)")])
+    second = {r.seq: r.value for r in se.purchase_enrichment_stream(spark, src, out).collect()}
+    assert second == first | {7: "Purchase=Tent (1),UserInfo=[First=Omar]", 8: "Purchase=Cup (4),UserInfo=null"}
+    write_topic(src, "user_profiles-late", [(1, "ines", "First=Wrong")])
+    with pytest.raises(Exception, match="closed log position"):
+        se.purchase_enrichment_stream(spark, src, out)
+
+
+def payment(amount: int) -> str:
+    return f'{{"amount":{amount},"time":"2026-03-01T00:00:00Z"}}'
+
+
+def test_payment_join_keeps_late_pairs_apart(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+
+    def at(minutes: int):
+        return T0 + dt.timedelta(minutes=minutes)
 
+    write_topic(src, "purchases", [(1, "ines", "Kettle (1)", at(0)), (2, "ines", "Rope (2)", at(300)), (3, "omar", "Tent (1)", at(0))])
+    write_topic(src, "bank_transactions", [(1, "ines", payment(5), at(9)), (2, "ines", payment(6), at(100))])
+    first = [(1, 1, "ines", "Kettle (1)", 5), (2, None, "ines", "Rope (2)", None), (3, None, "omar", "Tent (1)", None), (None, 2, "ines", None, 6)]
+    assert sort_rows(spark_rows(payments.purchase_payment_outer_stream(spark, src, out_dir=out))) == sort_rows(first)
+    # A payment that lands hours late for a purchase reported without one, and a late pair of its own.
+    write_topic(src, "purchases-more", [(4, "omar", "Lamp (1)", at(20))])
+    write_topic(src, "bank_transactions-more", [(3, "omar", payment(7), at(5)), (4, "omar", payment(8), at(29))])
+    second = first + [(4, 4, "omar", "Lamp (1)", 8)]
+    assert sort_rows(spark_rows(payments.purchase_payment_outer_stream(spark, src, out_dir=out))) == sort_rows(second)
+    assert spark_rows(payments.read_pairs(spark, out, late=True)) == [(3, 3, "omar", "Tent (1)", 7)]
 
-def test_payment_outer_stream_emits_closed_windows(spark, sf, tmp_path):
-    from keyflow.streaming import payments
+
+def test_payment_stream_matches_batch(spark, sf, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
     split_table(sf, "purchases", str(src), 4)
-    split_table(sf, "bank_transactions", str(src), 4)
+    split_table(sf, "bank_transactions", str(src), 3)
     out = str(tmp_path / "out")
-    run_to_end(*payments.payment_outer_query(spark, str(src), out, max_files_per_trigger=1))
-    got = payments.read_emitted(spark, out).toPandas()
-    expected = purchases.purchase_payment_outer(spark, sf).toPandas()
-
-    def as_set(df):
-        return {tuple(None if v != v else v for v in r) for r in
-                df[payments.OUTER_COLS].astype(object).itertuples(index=False, name=None)}
-
-    got_rows, exp_rows = as_set(got), as_set(expected)
-    assert len(got) == len(got_rows)          # nothing emitted twice
-    assert got_rows <= exp_rows               # nothing emitted that the batch join lacks
-    pairs = {r for r in exp_rows if r[0] is not None and r[1] is not None}
-    assert pairs <= got_rows                  # every pair is emitted without waiting
-    assert len(got_rows - pairs) > 0          # unmatched rows of closed windows came out
+    run_to_end(payments.payment_outer_query(spark, str(src), out, max_files_per_trigger=1))
+    assert_same_rows(payments.purchase_payment_outer_stream(spark, str(src), out_dir=out), purchases.purchase_payment_outer(spark, sf).toPandas())
 
 
 def test_user_table_stream_follows_deletes_across_batches(spark, sf, tmp_path):
@@ -186,8 +200,11 @@ def test_enrichment_stream_restart(spark, sf, tmp_path):
     out = str(tmp_path / "out")
     run_to_end(se.enrichment_query(spark, str(src), out, max_files_per_trigger=1))
     release(held)
-    run_to_end(se.enrichment_query(spark, str(src), out, max_files_per_trigger=1))
-    se.resolve_waiting(spark, str(src), out)
-    left = (spark.read.parquet(f"{out}/outputs").unionByName(spark.read.parquet(f"{out}/tail"))
-            .where("output = 'left-join'").select("seq", "key", "value"))
-    assert_same_rows(left, purchases.purchase_enrichment_left(spark, sf).toPandas())
+    assert_same_rows(se.purchase_enrichment_stream(spark, str(src), out), purchases.purchase_enrichment_left(spark, sf).toPandas())
+
+
+def test_streams_over_empty_topics_give_empty_tables(spark, tmp_path):
+    for name in ("purchases", "user_profiles", "bank_transactions", "text_lines"):
+        write_topic(str(tmp_path), name, [])
+    for job in (se.purchase_enrichment_stream, payments.purchase_payment_outer_stream, archive.purchases_archive, sw.word_count_stream):
+        assert job(spark, str(tmp_path)).collect() == []
