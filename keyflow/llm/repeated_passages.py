@@ -28,9 +28,9 @@ from keyflow.session import ship_package
 
 DIGIT = 64
 #: Largest group that one task finishes.
-GROUP = 2_000
+GROUP = 20_000
 #: Longer texts are searched in overlapping parts of this many bytes.
-PART = 1 << 22
+PART = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -97,40 +97,61 @@ def _parts(data: bytes, length: int) -> Iterator[tuple[int, bytes]]:
         yield start, data[start:start + PART]
 
 
-ROW = "text_key string, digit long, whole long, first long, last long, at long"
+#: What stands for a text: its hash and size, equal for equal texts.
+KEY = ("text_key", "text_size")
+ROW = "text_key long, text_size long, digit long, whole long, start long, end long, at long"
 
 
 def _digits(texts: DataFrame, length: int) -> DataFrame:
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys, found = [], []
-        for key, text in zip(column(batch, "text_key").to_pylist(), column(batch, "text").to_pylist()):
+        found, owners = [], []
+        for owner, text in enumerate(column(batch, "text").to_pylist()):
             for start, part in _parts(text.encode(), length):
                 digit, whole, first, last, at = first_digits(part, length)
-                keys += [key] * len(digit)
-                found.append(np.stack([digit, whole, first + start, last + start, at + start]))
+                owners.append(np.full(len(digit), owner))
+                found.append(np.stack([digit, whole, first + start, last + start + length, at + start]))
+        owner = pa.array(np.concatenate(owners) if owners else np.empty(0, np.int64))
         values = np.concatenate(found, axis=1) if found else np.empty((5, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *map(pa.array, values)],
-                                          names=["text_key", "digit", "whole", "first", "last", "at"])
+        return pa.RecordBatch.from_arrays([*(column(batch, k).take(owner) for k in KEY), *map(pa.array, values)],
+                                          names=[*KEY, "digit", "whole", "start", "end", "at"])
 
-    return map_texts(texts, rows, ROW)
+    return saved(map_texts(texts.select(*KEY, "text"), rows, ROW), "suffixes")
 
 
-def _grouped(rows: DataFrame) -> DataFrame:
-    """Rows that share their digit with others; ``n`` of them, ``same`` if they agree in all their bytes."""
+def _sorted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One pass: what it settles as repeated, and what the next one has to order.
+
+    A row that is alone with its digit is dropped.  Rows that agree in all
+    their bytes with another are repeated.  Of a group whose rows differ, one
+    row per distinct content goes on, with their number ``n``, to be compared
+    in the parts that may still be shared.
+    """
     groups = (rows.groupBy("digit").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
-              .where("n > 1").select("digit", "n", (F.col("least") == F.col("most")).alias("same")))
-    return rows.join(groups, "digit")
+              .where("n > 1").select("digit", (F.col("least") == F.col("most")).alias("same")))
+    shared = saved(rows.join(groups, "digit"), "shared")
+    rest = [c for c in rows.columns if c not in ("digit", "whole")]
+    distinct = saved(shared.where("not same").groupBy("digit", "whole")
+                     .agg(F.count("*").alias("copies"), F.min(F.struct(*rest)).alias("row")), "distinct")
+    copied = shared.join(distinct.where("copies > 1").select("digit", "whole"), ["digit", "whole"], "left_semi")
+    settled = shared.where("same").unionByName(copied).select(*KEY, "start", "end")
+    sizes = distinct.groupBy("digit").agg(F.count("*").alias("n"))
+    return settled, saved(distinct.select("digit", "whole", "row.*").join(sizes, "digit"), "open")
+
+
+def _window_hashes(contents: list[bytes], length: int) -> np.ndarray:
+    """The hashes of all windows, one content after the other."""
+    sizes = np.array([len(c) for c in contents], np.int64)
+    inside = np.arange(sizes.sum()) < np.repeat(np.cumsum(sizes) - length + 1, sizes)
+    place = np.flatnonzero(inside)
+    return ByteRuns(b"".join(contents)).of(place, place + length)
 
 
 def repeated_runs(contents: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """Per content, the maximal stretches covered by windows that occur twice or more in all."""
-    runs = ByteRuns(b"".join(contents))
-    sizes = np.array([len(c) for c in contents])
-    counts = np.maximum(sizes - length + 1, 0)
-    offsets = np.cumsum(sizes) - sizes
+    found = [_window_hashes(contents[i:i + 1000], length) for i in range(0, len(contents), 1000)]
+    hashes = np.concatenate(found) if found else np.empty(0, np.uint64)
+    counts = np.array([max(len(c) - length + 1, 0) for c in contents], np.int64)
     start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    place = start + np.repeat(offsets, counts)
-    hashes = runs.of(place, place + length)
     order = np.argsort(hashes, kind="stable")
     equal = hashes[order[1:]] == hashes[order[:-1]]
     again = np.zeros(len(hashes), bool)
@@ -145,32 +166,35 @@ def repeated_runs(contents: list[bytes], length: int) -> list[list[tuple[int, in
     return out
 
 
-CONTENT = "text_key string, digit long, whole long, first long, at long, low long, high long, content binary"
-SPAN = "text_key string, start long, end long"
+SPAN = "text_key long, text_size long, start long, end long"
+CONTENT = "text_key long, text_size long, digit long, whole long, start long, end long, at long, low long, high long, content binary"
 
 
 def _finish(rows: DataFrame, length: int) -> DataFrame:
     """The repeated stretches of small groups, each group whole within one task."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def done(part: list[tuple]) -> pa.RecordBatch:
-            found = [(key, first + a, first + b) for (_, key, first, _), own in
-                     zip(part, repeated_runs([p[3] for p in part], length)) for a, b in own]
-            columns = list(zip(*found)) or [[], [], []]
-            return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])],
-                                              names=["text_key", "start", "end"])
+    def done(table: pa.Table) -> pa.RecordBatch:
+        found = [(i, a, b) for i, own in enumerate(repeated_runs(table["content"].to_pylist(), length)) for a, b in own]
+        owner, start, end = np.array(found, np.int64).reshape(-1, 3).T
+        base = table["start"].to_numpy()[owner]
+        return pa.RecordBatch.from_arrays([*(pa.array(table[k].to_numpy()[owner]) for k in KEY), pa.array(base + start), pa.array(base + end)],
+                                          names=[*KEY, "start", "end"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            held += zip(*(column(batch, c).to_pylist() for c in ("digit", "text_key", "first", "content")))
-            if len(held) > 10 * GROUP:  # up to where the last group begins
-                cut = next(i for i in range(len(held), 0, -1) if held[i - 1][0] != held[-1][0])
-                yield done(held[:cut])
-                held = held[cut:]
-        yield done(held)
+            digits = column(batch, "digit").to_numpy()
+            new = np.flatnonzero(digits[1:] != digits[:-1])
+            if held and (len(new) or column(held[-1], "digit")[-1].as_py() != digits[0]):
+                # what came before the last group that begins in this batch is complete
+                cut = int(new[-1]) + 1 if len(new) else 0
+                yield done(pa.Table.from_batches([*held, batch.slice(0, cut)]))
+                held, batch = [], batch.slice(cut)
+            held.append(batch)
+        if held:
+            yield done(pa.Table.from_batches(held))
 
-    return rows.repartition("digit").sortWithinPartitions("digit").mapInArrow(run, SPAN)
+    return rows.select(*KEY, "digit", "start", "content").repartition("digit").sortWithinPartitions("digit").mapInArrow(run, SPAN)
 
 
 def _split(rows: DataFrame, length: int) -> DataFrame:
@@ -178,56 +202,49 @@ def _split(rows: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
-                runs, n = ByteRuns(row["content"]), len(row["content"])
-                middle = (row["low"] + row["high"]) // 2
-                for low, high in ((row["low"], middle), (middle + 1, row["high"])):
-                    # windows that start between high and low bytes before the first digit
-                    start, end = max(row["at"] - high - row["first"], 0), min(row["at"] - low - row["first"] + length, n)
-                    if low <= high and end - start >= length:
-                        common = np.array([row["at"] - low - row["first"]]), np.array([row["at"] - high - row["first"] + length])
-                        digit = runs.of(*common) ^ _mark(low, high)
-                        whole = runs.of(np.array([start]), np.array([end])) ^ _mark(row["at"] - row["first"] - start, end - start)
-                        out.append({"text_key": row["text_key"], "digit": int(digit.view(np.int64)[0]), "whole": int(whole.view(np.int64)[0]),
-                                    "first": row["first"] + start, "at": row["at"], "low": low, "high": high, "content": row["content"][start:end]})
-            yield pa.RecordBatch.from_pylist(out, schema=SCHEMA)
-
-    return rows.select(*SCHEMA.names).mapInArrow(run, CONTENT)
-
-
-SCHEMA = pa.schema([(n, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[k])
-                    for n, k in (f.split() for f in CONTENT.split(", "))])
+            contents = column(batch, "content").to_pylist()
+            runs, size = ByteRuns(b"".join(contents)), np.array([len(c) for c in contents])
+            offset = np.cumsum(size) - size
+            base, at, lowest, highest = (column(batch, c).to_numpy() for c in ("start", "at", "low", "high"))
+            middle, digit = (lowest + highest) // 2, at - base
+            for low, high in ((lowest, middle), (middle + 1, highest)):
+                # windows that start between high and low bytes before the first digit
+                start, end = np.maximum(digit - high, 0), np.minimum(digit - low + length, size)
+                own = np.flatnonzero((low <= high) & (end - start >= length))
+                common = runs.of((offset + digit - low)[own], (offset + digit - high + length)[own]) ^ _mark(low[own], high[own])
+                whole = runs.of((offset + start)[own], (offset + end)[own]) ^ _mark((digit - start)[own], (end - start)[own])
+                yield pa.RecordBatch.from_arrays(
+                    [*(column(batch, k).take(pa.array(own)) for k in KEY),
+                     *(pa.array(v) for v in (common.view(np.int64), whole.view(np.int64), (base + start)[own], (base + end)[own], at[own], low[own], high[own])),
+                     pa.array([contents[i][start[i]:end[i]] for i in own], pa.binary())],
+                    names=[f.split()[0] for f in CONTENT.split(", ")])
+
+    return saved(rows.select(*KEY, "start", "at", "low", "high", "content").mapInArrow(run, CONTENT), "suffixes")
 
 
 def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
-    """``text_key`` and ``spans``, the sorted byte ranges of each text that are repeated elsewhere.
+    """The sorted byte ranges ``spans`` of each text that are repeated elsewhere.
 
-    ``texts`` holds ``text_key``, which equal texts share, and ``text``.
+    ``texts`` holds ``text`` and the columns of :data:`KEY`, which also identify
+    the texts of the result.
     """
     ship_package(texts.sparkSession)
     long_enough = texts.where(F.octet_length("text") >= length)
-    groups = saved(_grouped(_digits(long_enough, length)), "digits")
-    whole = groups.where("same").select("text_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-
-    wanted = groups.where("not same").groupBy("text_key").agg(F.collect_set(F.struct("digit", "whole", "first", "last", "at", "n")).alias("rows"))
+    spans, rows = _sorted(_digits(long_enough, length))
+    wanted = rows.groupBy(*KEY).agg(F.collect_list(F.struct("digit", "whole", "start", "end", "at", "n")).alias("rows"))
     # the bytes that the windows of a row cover
-    rows = (long_enough.join(wanted, "text_key").select("text_key", F.encode("text", "utf-8").alias("data"), F.explode("rows").alias("r"))
-            .selectExpr("text_key", "r.digit", "r.whole", "r.first", "r.at", "0L as low", f"{length - DIGIT}L as high",
-                        f"substring(data, cast(r.first as int) + 1, cast(r.last - r.first as int) + {length}) as content", "r.n", "false as same"))
+    rows = (long_enough.join(wanted, list(KEY)).select(*KEY, F.encode("text", "utf-8").alias("data"), F.explode("rows").alias("r"))
+            .selectExpr(*KEY, "r.*", "0L as low", f"{length - DIGIT}L as high",
+                        "substring(data, cast(r.start as int) + 1, cast(r.end - r.start as int)) as content").dropDuplicates(["digit", "whole"]))
     rows = saved(rows, "contents")
-    found = [whole]
     while True:
-        found.append(_finish(rows.where(f"not same and n <= {GROUP}"), length))
-        large = rows.where(f"not same and n > {GROUP}")
+        spans = spans.unionByName(_finish(rows.where(F.col("n") <= GROUP), length))
+        large = rows.where(F.col("n") > GROUP)
         if large.isEmpty():
             break
-        rows = saved(_grouped(_split(large, length)), "contents")
-        found.append(rows.where("same").selectExpr("text_key", "first as start", "first + length(content) as end"))
-    spans = found[0]
-    for more in found[1:]:
-        spans = spans.unionByName(more)
-    return saved(spans.groupBy("text_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
+        settled, rows = _sorted(_split(large, length))
+        spans = spans.unionByName(settled)
+    return saved(spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -243,8 +260,8 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """
     added = ("n_bytes", "n_removed", "n_spans", "kept_bytes")
     rows, unboxed = boxed(docs, added)
-    keyed = rows.withColumn("text_key", F.md5("text"))
-    spans = repeated_spans(keyed.select("text_key", "text"), length)
+    keyed = rows.withColumns({"text_key": F.xxhash64("text"), "text_size": F.octet_length("text").cast("long")})
+    spans = repeated_spans(keyed.select(*KEY, "text"), length)
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         out = []
@@ -264,7 +281,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         return pa.RecordBatch.from_arrays([column(batch, "row"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
                                           names=["row", "text", *added])
 
-    joined = keyed.join(spans, "text_key", "left").select("row", "text", "spans")
+    joined = keyed.join(spans, list(KEY), "left").select("row", "text", "spans")
     kind = joined.schema["row"].dataType.simpleString()
     done = map_texts(joined, cut, f"row {kind}, text string, n_bytes long, n_removed long, n_spans long, kept_bytes binary")
     return unboxed(done, *added)
