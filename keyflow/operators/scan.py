@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
-_COMBINE = {
+COMBINE = {
     "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
     "max": F.greatest,
     "min": F.least,
@@ -133,7 +133,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     joined = within.join(prefix, on=part, how="left")
     out = joined.select(
         *base_cols,
-        *[_COMBINE[m.op](F.col(f"__p_{m.name}"), F.col(f"__w_{m.name}")).alias(m.name)
+        *[COMBINE[m.op](F.col(f"__p_{m.name}"), F.col(f"__w_{m.name}")).alias(m.name)
           for m in measures])
     return out
 

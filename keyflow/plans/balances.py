@@ -11,7 +11,7 @@ cannot move the time back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyflow.functions.binary import utf8_bytes
@@ -288,6 +288,41 @@ def encode_balances(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return stored(enc, f"{out}/records")
 
 
+def account_statement_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's opening balance, money in, money out and closing balance per day.
+
+    A transaction belongs to the UTC date of its own time.  The log is first
+    reduced to one row per account and day, map-side, so the opening balances
+    are summed over days and not over transactions.
+    """
+    amount = F.col("amount").cast("long")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("time_ms") / 86_400_000).cast("int"))
+    days = valid_keyed(decode(read_topic(spark, tables_dir, TOPIC))).groupBy("key", day.alias("day")).agg(
+        F.count("*").alias("transactions"), F.sum(F.greatest(amount, F.lit(0))).alias("credits"),
+        F.sum(F.least(amount, F.lit(0))).alias("debits"))
+    earlier = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.coalesce(F.sum(F.col("credits") + F.col("debits")).over(earlier), F.lit(0))
+    return days.withColumn("opening", opening).select(
+        "key", "day", "transactions", "opening", "credits", "debits",
+        (F.col("opening") + F.col("credits") + F.col("debits")).alias("closing"))
+
+
+def balance_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to book for accounts whose balance counted redelivered messages again.
+
+    Every message's first log position is found among the messages alone;
+    a valid record behind it is a redelivery.
+    """
+    raw = read_topic(spark, tables_dir, TOPIC)
+    first = raw.groupBy("msg_id").agg(F.min("seq").alias("first"), F.max("seq").alias("last")).where("first < last")
+    valid = valid_keyed(decode(raw)).select("seq", "msg_id", "key", F.col("amount").cast("long").alias("amount"))
+    again = F.coalesce(F.col("seq") > F.col("first"), F.lit(False))
+    sums = valid.join(first, "msg_id", "left").groupBy("key").agg(
+        F.count(F.when(again, 1)).alias("redeliveries"), F.sum("amount").alias("balance"),
+        F.coalesce(-F.sum(F.when(again, F.col("amount"))), F.lit(0)).alias("correction"))
+    return sums.where("redeliveries > 0").withColumn("corrected_balance", F.col("balance") + F.col("correction"))
+
+
 # The results of the pipelines above stated in SQL (DuckDB), for the tests.  ``tx`` decodes every
 # record once: amount and time are checked the same way as
 # keyflow.functions.transactions.
@@ -432,3 +467,18 @@ SELECT encode(key) AS key, encode(value) AS value FROM (""" + _BAL_SELECT.replac
 BALANCE_STATE_INSPECT_SQL = DECODED_TRANSACTIONS_SQL + """
 , upto AS (SELECT * FROM valid WHERE seq <= (SELECT (min(seq) + max(seq)) // 2 FROM bank_transactions))
 SELECT key, balance, last_updated FROM (""" + _BAL_SELECT.replace("{src}", "upto") + ")"
+
+ACCOUNT_STATEMENT_DAILY_SQL = DECODED_TRANSACTIONS_SQL + """
+, days AS (SELECT key, CAST(time AS DATE) AS day, count(*) AS transactions,
+                  sum(greatest(amount, 0))::BIGINT AS credits, sum(least(amount, 0))::BIGINT AS debits FROM valid GROUP BY 1, 2)
+SELECT d.key, d.day, d.transactions, coalesce(sum(e.credits + e.debits), 0)::BIGINT AS opening, d.credits, d.debits,
+       (coalesce(sum(e.credits + e.debits), 0) + d.credits + d.debits)::BIGINT AS closing
+FROM days d LEFT JOIN days e ON e.key = d.key AND e.day < d.day GROUP BY d.key, d.day, d.transactions, d.credits, d.debits
+"""
+
+BALANCE_CORRECTIONS_SQL = DECODED_TRANSACTIONS_SQL + """
+, marked AS (SELECT *, seq > (SELECT min(b.seq) FROM bank_transactions b WHERE b.msg_id = v.msg_id) AS again FROM valid v)
+SELECT key, count(*) FILTER (WHERE again) AS redeliveries, sum(amount)::BIGINT AS balance,
+       -sum(amount) FILTER (WHERE again)::BIGINT AS correction, (sum(amount) - sum(amount) FILTER (WHERE again))::BIGINT AS corrected_balance
+FROM marked GROUP BY key HAVING count(*) FILTER (WHERE again) > 0
+"""

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.session import run_folder
-from keyflow.sinks.files import read_table
-from keyflow.sources.topics import TOPIC_SCHEMA, read_topic_stream
+from keyflow.sinks.files import read_table, stored
+from keyflow.sources.topics import TOPIC_SCHEMA, read_topic, read_topic_stream
 from keyflow.streaming.runtime import run_to_end, start
 
 TOPIC = "purchases"
@@ -44,6 +44,24 @@ def purchases_archive(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_archive(spark, out)
 
 
+def purchases_archive_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The purchase archive without what users had bought before they were deleted.
+
+    The archive is rewritten next to the old one in one commit, so a job that
+    fails midway leaves the archive whole; readers move to ``out/erased``.
+    """
+    out = out_dir or run_folder(spark, "purchases_archive_erasure")
+    kept = purchases_archive(spark, tables_dir, out)
+    deletes = (read_topic(spark, tables_dir, "user_profiles").where("key is not null and value is null")
+               .groupBy("key").agg(F.max("seq").alias("deleted")))
+    left = kept.join(deletes, "key", "left").where("deleted is null or seq > deleted").select(*kept.columns)
+    return stored(left, f"{out}/erased", partition_by=["day"])
+
+
 PURCHASES_ARCHIVE_SQL = """
 SELECT seq, msg_id, ts, key, value, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM purchases
 """
+
+PURCHASES_ARCHIVE_ERASURE_SQL = PURCHASES_ARCHIVE_SQL + """
+p WHERE NOT EXISTS (SELECT 1 FROM user_profiles u WHERE u.key = p.key AND u.value IS NULL AND u.seq > p.seq)
+"""

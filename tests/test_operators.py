@@ -25,23 +25,23 @@ def kv(df):
 
 
 def test_map_values_upper_case(spark):
-    df = records.map_values(log(spark, [(0, "1", "hello")]), F.upper("value"))
-    assert kv(df) == [("1", "HELLO")]
+    df = records.map_values(log(spark, [(4, "left", "mixed Case"), (5, None, None)]), F.upper("value"))
+    assert kv(df) == [("left", "MIXED CASE"), (None, None)]
 
 
 def test_filter_and_filter_not_split_the_log(spark):
-    df = log(spark, [(0, "key1", 2), (1, "key1", -2), (2, "key1", None)], NUM_SCHEMA)
+    df = log(spark, [(3, "n", 0), (5, "m", 8), (6, "m", None), (9, "n", -1)], NUM_SCHEMA)
     pred = F.col("value") > 0
-    assert kv(records.filter_records(df, pred)) == [("key1", 2)]
-    assert kv(records.filter_not(df, pred)) == [("key1", -2), ("key1", None)]
+    assert kv(records.filter_records(df, pred)) == [("m", 8)]
+    assert kv(records.filter_not(df, pred)) == [("n", 0), ("m", None), ("n", -1)]
 
 
 def test_flat_map_values_on_white_space(spark):
     from keyflow.functions.text import split_on_whitespace
-    df = records.flat_map_values(log(spark, [(0, "1", "world is over")]),
+    df = records.flat_map_values(log(spark, [(7, "q", "two\twords  apart")]),
                                  split_on_whitespace(F.col("value")))
     assert [(r.key, r.value) for r in df.orderBy("pos").collect()] == [
-        ("1", "world"), ("1", "is"), ("1", "over")]
+        ("q", "two"), ("q", "words"), ("q", "apart")]
 
 
 def test_flat_map_new_keys(spark):
@@ -53,8 +53,8 @@ def test_flat_map_new_keys(spark):
 
 def test_select_key_first_letter(spark):
     from keyflow.functions.text import first_char
-    df = records.select_key(log(spark, [(0, "key1", "world")]), first_char(F.col("key")))
-    assert kv(df) == [("k", "world")]
+    df = records.select_key(log(spark, [(2, "émile", "tea"), (3, "", "mug")]), first_char(F.col("key")))
+    assert kv(df) == [("é", "tea"), ("", "mug")]
 
 
 def test_branch_first_match_wins(spark):
