@@ -2,101 +2,41 @@
 
     python -m keyflow <job> <tables_dir> <result_dir>
 
-The job's own outputs (quarantines, intermediate tables, checkpoints) go
-below the session's ``spark.checkpoint.dir``; its result is written as
-Parquet to ``result_dir``.  ``python -m keyflow --list`` names the jobs.
+A job is any public function ``(spark, tables_dir, ...)`` of the modules in
+:data:`MODULES` that needs no more than these two and returns a DataFrame.
+Its own outputs (quarantines, intermediate tables, checkpoints) go below the
+session's ``spark.checkpoint.dir``; its result is written as Parquet to
+``result_dir``.  ``python -m keyflow --list`` names the jobs.
 """
 
 from __future__ import annotations
 
+import importlib
+import inspect
 import sys
+from collections.abc import Callable
 
-from keyflow.plans import balances, colours, purchases, users, wire, words
 from keyflow.session import build_session
-from keyflow.streaming import archive
-from keyflow.streaming import balances as stream_balances
-from keyflow.streaming import colours as stream_colours
-from keyflow.streaming import enrichment as stream_enrichment
-from keyflow.streaming import payments as stream_payments
-from keyflow.streaming import tables as stream_tables
-from keyflow.streaming import words as stream_words
 
+MODULES = ("plans.words", "plans.balances", "plans.colours", "plans.users", "plans.purchases", "plans.wire", "plans.overview", "streaming.words",
+           "streaming.balances", "streaming.colours", "streaming.enrichment", "streaming.payments", "streaming.tables", "streaming.archive", "streaming.histories")
 
-def jobs() -> dict:
-    """Job name to ``(spark, tables_dir)`` function."""
-    return {
-        "word_count": words.word_count,
-        "word_count_updates": words.word_count_updates,
-        "text_lines_ingest": words.text_lines_ingest,
-        "encode_word_counts": words.encode_word_counts,
-        "upper_case_lines": words.upper_case_lines,
-        "line_tokens": words.line_tokens,
-        "word_key_pairs": words.word_key_pairs,
-        "word_first_letter_count": words.word_first_letter_count,
-        "distinct_words_approx": words.distinct_words_approx,
-        "top_words_approx": words.top_words_approx,
-        "word_count_incremental_merge": words.word_count_incremental_merge,
-        "word_count_stream": stream_words.word_count_stream,
-        "bank_balance_stream": stream_balances.bank_balance_stream,
-        "balance_state_inspect": stream_balances.balance_state_inspect,
-        "purchases_archive": archive.purchases_archive,
-        "favourite_colour_stream": stream_colours.favourite_colour_stream,
-        "purchase_enrichment_stream": stream_enrichment.purchase_enrichment_stream,
-        "purchase_payment_outer_stream": stream_payments.purchase_payment_outer_stream,
-        "user_table_stream": stream_tables.user_table_stream,
-        "bank_transactions_decode": balances.bank_transactions_decode,
-        "bank_transactions_rejects": balances.bank_transactions_rejects,
-        "bank_balance": balances.bank_balance,
-        "bank_balance_updates": balances.bank_balance_updates,
-        "bank_transactions_dedupe": balances.bank_transactions_dedupe,
-        "bank_balance_deduped": balances.bank_balance_deduped,
-        "balance_as_of": balances.balance_as_of,
-        "late_transactions": balances.late_transactions,
-        "overdrawn_accounts": balances.overdrawn_accounts,
-        "positive_transactions": balances.positive_transactions,
-        "non_positive_transactions": balances.non_positive_transactions,
-        "transaction_amount_bands": balances.transaction_amount_bands,
-        "largest_transaction_per_account": balances.largest_transaction_per_account,
-        "transactions_by_name": balances.transactions_by_name,
-        "balance_quantiles_approx": balances.balance_quantiles_approx,
-        "transaction_stats_peek": balances.transaction_stats_peek,
-        "encode_balances": balances.encode_balances,
-        "colour_votes_parse": colours.colour_votes_parse,
-        "favourite_colour": colours.favourite_colour,
-        "favourite_colour_updates": colours.favourite_colour_updates,
-        "favourite_colour_mid_topic": colours.favourite_colour_mid_topic,
-        "current_colour_per_user": colours.current_colour_per_user,
-        "colour_counts_as_of": colours.colour_counts_as_of,
-        "colour_change_deltas": colours.colour_change_deltas,
-        "colour_transitions": colours.colour_transitions,
-        "user_table_snapshot": users.user_table_snapshot,
-        "user_table_as_of": users.user_table_as_of,
-        "user_table_changelog": users.user_table_changelog,
-        "user_table_versions": users.user_table_versions,
-        "user_table_compaction": users.user_table_compaction,
-        "profiles_with_email": users.profiles_with_email,
-        "profile_value_lengths": users.profile_value_lengths,
-        "users_per_email_domain": users.users_per_email_domain,
-        "profile_length_by_domain": users.profile_length_by_domain,
-        "profile_fields_by_domain": users.profile_fields_by_domain,
-        "profile_colour_join": users.profile_colour_join,
-        "profile_colour_join_updates": users.profile_colour_join_updates,
-        "purchase_enrichment_inner": purchases.purchase_enrichment_inner,
-        "purchase_enrichment_left": purchases.purchase_enrichment_left,
-        "purchase_enrichment_outputs": purchases.purchase_enrichment_outputs,
-        "purchase_profile_asof": purchases.purchase_profile_asof,
-        "enrichment_miss_reasons": purchases.enrichment_miss_reasons,
-        "key_by_first_letter": purchases.key_by_first_letter,
-        "purchases_per_user": purchases.purchases_per_user,
-        "purchase_text_length_per_user": purchases.purchase_text_length_per_user,
-        "purchase_payment_match": purchases.purchase_payment_match,
-        "purchase_payment_outer": purchases.purchase_payment_outer,
-        "unpaid_purchases": purchases.unpaid_purchases,
-        "wire_records_decode": wire.wire_records_decode,
-        "wire_records_rejects": wire.wire_records_rejects,
-        "wire_log_compaction": wire.wire_log_compaction,
-        "wire_table_snapshot": wire.wire_table_snapshot,
-    }
+
+def _is_job(function: Callable, module: str) -> bool:
+    if function.__module__ != module or function.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(function)
+    needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return needed == ["spark", "tables_dir"] and signature.return_annotation == "DataFrame"
+
+
+def jobs() -> dict[str, Callable]:
+    """Job name to function."""
+    found = {}
+    for name in MODULES:
+        module = importlib.import_module(f"keyflow.{name}")
+        found |= {n: f for n, f in inspect.getmembers(module, inspect.isfunction) if _is_job(f, module.__name__)}
+    return found
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.plans.colours import parse_votes, user_colour_changelog
 from keyflow.session import run_folder
 from keyflow.sources.topics import read_topic_stream
 from keyflow.streaming.runtime import batch_writer, latest_updates, run_to_end, start
@@ -48,3 +49,30 @@ def user_table_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or run_folder(spark, "user_table_stream")
     run_to_end(table_query(spark, tables_dir, "user_profiles", out))
     return published_table(spark, out)
+
+
+JOINED = "user string, profile string, colour string"
+
+
+def joined_table_query(spark: SparkSession, source_dir: str, out: str, max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Publish every changed row of the user and favourite-colour tables' join.
+
+    Both changelogs meet in one aggregate that keeps each side's last record
+    by position, so it does not matter which stream runs ahead.  A user who is
+    in neither table any more is published with nulls: a delete.
+    """
+    record, none = F.struct("seq", "value"), F.lit(None).cast("struct<seq:bigint,value:string>")
+    profiles = read_topic_stream(spark, source_dir, "user_profiles", max_files_per_trigger=max_files_per_trigger).where("key is not null")
+    votes = user_colour_changelog(parse_votes(read_topic_stream(spark, source_dir, "colour_votes", max_files_per_trigger=max_files_per_trigger)))
+    changes = profiles.select(F.col("key").alias("user"), record.alias("profile"), none.alias("colour")).unionByName(
+        votes.select(F.col("key").alias("user"), none.alias("profile"), record.alias("colour")))
+    rows = changes.groupBy("user").agg(F.max("profile").alias("profile"), F.max("colour").alias("colour")).select(
+        "user", F.col("profile.value").alias("profile"), F.col("colour.value").alias("colour"))
+    return start(rows, "profile_colour_join", f"{out}/checkpoints/join", mode="update", batch_fn=batch_writer(f"{out}/updates"), available_now=available_now)
+
+
+def profile_colour_join_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the join of the two tables up to date from both streams and read it."""
+    out = out_dir or run_folder(spark, "profile_colour_join_stream")
+    run_to_end(joined_table_query(spark, tables_dir, out))
+    return latest_updates(spark, f"{out}/updates", ["user"], JOINED).where("profile is not null or colour is not null")
