@@ -17,7 +17,7 @@ from keyflow.functions.text import first_char
 from keyflow.operators.aggregates import stream_aggregate, stream_count
 from keyflow.operators.joins import asof_lookup, window_pairs
 from keyflow.operators.records import select_key
-from keyflow.operators.scan import seq_buckets
+from keyflow.operators.scan import Running, running_aggregate, seq_buckets
 from keyflow.plans.balances import DECODED_TRANSACTIONS_SQL, decode, valid_keyed
 from keyflow.session import run_folder
 from keyflow.sinks.files import stored
@@ -188,12 +188,25 @@ def purchase_payment_outer(spark: SparkSession, tables_dir: str, window_s: int =
 
 
 def unpaid_purchases(spark: SparkSession, tables_dir: str, window_s: int = DEFAULT_WINDOW_S) -> DataFrame:
-    """Purchases with no valid same-user transaction within the window."""
+    """Purchases with no valid same-user transaction within the window.
+
+    Only the nearest transaction before and after a purchase can tell, so both
+    logs are scanned once in either direction of time and no pairs are built.
+    """
     p, t = payment_inputs(spark, tables_dir)
-    paid = _pairs(p, t, window_s).select("purchase_seq")
-    return p.join(paid, "purchase_seq", "left_anti").select(
-        F.col("purchase_seq").alias("seq"), F.col("p_key").alias("key"),
-        F.col("purchase").alias("value"), F.col("p_ts").alias("ts"))
+    p = p.select(F.col("purchase_seq").alias("seq"), F.col("p_key").alias("key"), F.col("purchase").alias("value"), F.col("p_ts").alias("ts"),
+                 F.lit(False).alias("paid"))
+    t = t.select(F.col("t_key").alias("key"), F.col("t_ts").alias("ts"), F.lit(True).alias("paid"))
+    both = p.unionByName(t, allowMissingColumns=True).withColumn("at", F.unix_micros("ts"))
+    times = [read_topic(spark, tables_dir, topic).select(F.unix_micros("ts").alias("at")) for topic in (TOPIC, TRANSACTIONS)]
+    buckets = seq_buckets(times[0].unionByName(times[1]), seq="at")
+    nearest = both.withColumn("first", (~F.col("paid")).cast("int"))  # transactions first at equal times
+    nearest = running_aggregate(nearest, ["key"], ["at", "first"], [Running("before", "max", F.when(F.col("paid"), F.col("at")))], buckets, seq="at")
+    nearest = running_aggregate(nearest.withColumn("back", -F.col("at")), ["key"], ["back", "first"],
+                                [Running("after", "max", F.when(F.col("paid"), F.col("back")))], buckets.reversed(), seq="back")
+    reach = window_s * 1_000_000
+    near = (F.col("at") - F.col("before") <= reach) | (-F.col("after") - F.col("at") <= reach)
+    return nearest.where(~F.col("paid") & ~F.coalesce(near, F.lit(False))).select("seq", "key", "value", "ts")
 
 
 # The same results stated in SQL (DuckDB), for the tests.

@@ -166,6 +166,13 @@ def test_asof_lookup_respects_log_order(spark):
     assert got == {1: "v1", 3: None, 5: "v2", 6: "miss", 7: "miss"}
 
 
+def test_asof_lookup_by_a_key_inside_the_record(spark):
+    table = log(spark, [(0, "red", "warm"), (3, "red", "hot")])
+    stream = log(spark, [(1, "shop", "RED"), (2, "shop", None), (4, None, "Red")])
+    got = asof_lookup(stream, table, SeqBuckets(0, 2, 3), lookup=F.lower("value")).orderBy("seq").collect()
+    assert [(r.key, r.value, r.match.value if r.match else None) for r in got] == [("shop", "RED", "warm"), ("shop", None, None), (None, "Red", "hot")]
+
+
 def test_table_join_kinds(spark):
     left = log(spark, [(0, "a", "1"), (1, "b", "2"), (2, "b", None)])
     right = log(spark, [(0, "a", "x"), (1, "c", "y")])
