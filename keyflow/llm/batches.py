@@ -14,7 +14,7 @@ from keyflow.sinks.files import write_table
 
 #: Bytes of text handled at once inside a task.  Long texts form small
 #: batches, so working memory does not follow the number of rows in a batch.
-BATCH_BYTES = 4_000_000
+BATCH_BYTES = 2_000_000
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], text: str = "text",

@@ -43,7 +43,7 @@ _POWERS = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(WINDOW)],
 @lru_cache(maxsize=1)
 def word_hashes() -> Memo:
     """64-bit hashes of words, kept while a worker lives."""
-    return Memo(xxhash.xxh3_64_intdigest)
+    return Memo(xxhash.xxh3_64_intdigest, most=150_000)
 
 
 def repeated_words(words: list[bytes]) -> int:
