@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyflow.functions.profiles import email_domain, field_count, has_email
 from keyflow.operators.aggregates import table_regroup_snapshot
@@ -26,7 +27,7 @@ from keyflow.plans.colours import parse_votes, user_colour_changelog
 from keyflow.plans.sql_text import sql_lower
 from keyflow.session import run_folder
 from keyflow.sinks.files import stored
-from keyflow.sources.topics import read_topic
+from keyflow.sources.topics import TOPIC_SCHEMA, read_topic
 
 TOPIC = "user_profiles"
 RETENTION = dt.timedelta(hours=24)
@@ -126,6 +127,21 @@ def profile_colour_join_updates(spark: SparkSession, tables_dir: str) -> DataFra
          .select("seq", "key", "value", F.lit("profile").alias("side")))
     c = _colour_log(spark, tables_dir).select("seq", "key", "value", F.lit("colour").alias("side"))
     both = p.unionByName(c)
+    return joined_history(both)
+
+
+def user_changes_join_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same history from one log that holds the changes of both tables.
+
+    Here the log positions order the two sides, so each row is what the join
+    published at that moment.
+    """
+    changes = read_topic(spark, tables_dir, "user_changes", T.StructType([*TOPIC_SCHEMA, T.StructField("side", T.StringType())]))
+    return joined_history(changes.where("key is not null").select("seq", "key", "value", "side"))
+
+
+def joined_history(both: DataFrame) -> DataFrame:
+    """The joined row of a user after every change (``seq, key, value, side``) on either side."""
     buckets = seq_buckets(both)
 
     def latest(side: str) -> Column:
@@ -140,6 +156,13 @@ def profile_colour_join_updates(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 # The same results stated in SQL (DuckDB), for the tests.
+USER_CHANGES_JOIN_UPDATES_SQL = """
+WITH c AS (SELECT *, max(seq) FILTER (WHERE side = 'profile') OVER w AS p, max(seq) FILTER (WHERE side = 'colour') OVER w AS q
+           FROM user_changes WHERE key IS NOT NULL WINDOW w AS (PARTITION BY key ORDER BY seq))
+SELECT c.seq, c.side, c.key AS "user", a.value AS profile, b.value AS colour, a.value IS NULL AND b.value IS NULL AS is_delete
+FROM c LEFT JOIN user_changes a ON a.seq = c.p LEFT JOIN user_changes b ON b.seq = c.q
+"""
+
 _LOG_SQL = "WITH log AS (SELECT seq, msg_id, ts, key, value FROM user_profiles WHERE key IS NOT NULL)\n"
 
 USER_TABLE_SNAPSHOT_SQL = _LOG_SQL + """
