@@ -1,9 +1,9 @@
 """URL verdicts from rules, and from links where no rule fits.
 
 Rules allow or block a host with its subdomains below a path.  For hosts that
-no rule decides, trust spreads from the allowed hosts along links, and
-distrust from the blocked hosts against them: who links to a blocked host is
-suspect.  Both are personalised PageRanks over the edges between hosts.
+no rule decides, trust spreads from hosts with allowed pages along links, and
+distrust from hosts with blocked pages against them: who links to a blocked
+host is suspect.  Both are personalised PageRanks over the edges between hosts.
 """
 
 from __future__ import annotations
@@ -63,15 +63,16 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float =
 
     ``links`` has ``source`` and ``target``; ``seeds`` has ``kind`` (trust or
     distrust), ``host`` and ``weight``.  Trust follows the links, distrust runs
-    against them.  Returns ``kind, host, rank`` for the hosts reached; the
-    ranks of a kind sum to 1 at most.
+    against them.  Returns ``kind, host, rank`` for the hosts reached.  All
+    ranks together sum to 1 at most, so those of both kinds compare: little
+    distrust in all stays little.
     """
     arrows = F.array(F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next")),
                      F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next")))
     edges = links.select(F.explode(arrows).alias("e")).select("e.*")
     edges = saved(edges.join(edges.groupBy("kind", "host").agg(F.count("*").alias("n")), ["kind", "host"]), "links")
-    total = seeds.groupBy("kind").agg(F.sum("weight").alias("total"))
-    start = saved(seeds.join(F.broadcast(total), "kind")  # one row per kind
+    total = seeds.agg(F.sum("weight").alias("total"))
+    start = saved(seeds.crossJoin(F.broadcast(total))  # one row
                   .select("kind", "host", (F.col("weight") / F.col("total")).alias("rank")), "seeds")
     ranks, home = start, start.withColumn("rank", F.col("rank") * (1 - damping))
     for i in range(rounds):
@@ -86,17 +87,17 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], ratio: float = 1.0) -> D
     """``page_id, host, path, rule, verdict, trust, distrust`` for every row of ``pages``.
 
     ``pages`` holds ``page_id``, ``url`` and ``html``.  Where no rule fits, a host
-    is blocked if its distrust exceeds ``ratio`` times its trust; without links
-    from or to judged hosts it is allowed.  A null url, or one without
+    is blocked if its distrust exceeds ``ratio`` times its trust.  Both start at
+    the hosts with pages that a rule blocks or allows, by the share of such
+    pages; a host that neither reaches is allowed.  A null url, or one without
     ``://``, has an empty host and path.  Repeated rows are judged each.
     """
     own = pages.select("page_id", "html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     own = own.withColumn("fit", fitting_rule(rules, F.col("host"), F.col("path")))
-    # A host is a seed if the rules give most of its pages the same verdict.
-    share = own.groupBy("host").agg(*[F.avg(F.coalesce(F.col("fit.verdict") == v, F.lit(False)).cast("int")).alias(v)
-                                      for v in ("allow", "block")])
-    seeds = (share.where("greatest(allow, block) > 0.5")
-             .select("host", F.expr("if(allow > 0.5, 'trust', 'distrust')").alias("kind"), F.lit(1.0).alias("weight")))
+    # A host with both allowed and blocked pages is a seed of both kinds.
+    shares = own.groupBy("host").agg(*[F.avg(F.coalesce(F.col("fit.verdict") == v, F.lit(False)).cast("int")).alias(v)
+                                       for v in ("allow", "block")])
+    seeds = shares.selectExpr("host", "stack(2, 'trust', allow, 'distrust', block) as (kind, weight)").where("weight > 0")
     ranks = spread(host_links(own), seeds)
     by_host = ranks.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
                                           for kind in ("trust", "distrust")])

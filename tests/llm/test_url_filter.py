@@ -7,12 +7,13 @@ PAGES = "page_id long, url string, html string"
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
+    """The only page of a.org that a rule decides is blocked, so its other pages are too."""
     cases = {
         "http://A.org/x/": ("a.org", "/x/", "a.org/x/", "block"),
         "https://www.a.org/x/yz?q#f": ("www.a.org", "/x/yz", "a.org/x/y", "allow"),
         "x://ba.org/x/": ("ba.org", "/x/", "org/", "allow"),
-        "http://a.org": ("a.org", "", None, "allow"),
-        "http://a.org?x=/x/": ("a.org", "", None, "allow"),
+        "http://a.org": ("a.org", "", None, "block"),
+        "http://a.org?x=/x/": ("a.org", "", None, "block"),
         "http://q.net/r?u=http://bad.com/": ("q.net", "/r", None, "allow"),
         "http://É.ORG/\n/x": ("É.org", "/\n/x", "org/", "allow"),
         "no scheme/x": ("", "", None, "allow"),
@@ -32,6 +33,15 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
                    "farm.net": ("block", False, True), "bad.com": ("block", False, True), "victim.net": ("allow", False, False)}
 
 
+def test_a_minority_of_blocked_pages_spreads_distrust(spark):
+    """Host names and links are made up for the test."""
+    pages = [(i, f"http://a.org/{i}", "") for i in range(9)] + [(9, "http://a.org/x/", ""), (10, "http://a.org", "")]
+    pages += [(11, "http://farm.net/", "<a href=http://a.org/x/>"), (12, "http://far.net/", "<a href=http://farm.net/>"), (13, "http://other.net/", "")]
+    got = {r["page_id"]: r for r in judge_urls(spark.createDataFrame(pages, PAGES), RULES).collect()}
+    assert {i: got[i]["verdict"] for i in range(9, 14)} == {9: "block", 10: "allow", 11: "block", 12: "block", 13: "allow"}
+    assert got[10]["trust"] > got[10]["distrust"] > 0
+
+
 def test_ranks_equal_plain_iteration(spark):
     links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     seeds = {"a": 1.0, "d": 3.0}
