@@ -58,14 +58,15 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where("source != target and source != '' and target != ''").distinct())
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float = 0.85) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank of trust and distrust.
 
     ``links`` has ``source`` and ``target``; ``seeds`` has ``kind`` (trust or
     distrust), ``host`` and ``weight``.  Trust follows the links, distrust runs
     against them.  Returns ``kind, host, rank`` for the hosts reached.  All
     ranks together sum to 1 at most, so those of both kinds compare: little
-    distrust in all stays little.
+    distrust in all stays little.  Ends when four more rounds reach no new host
+    and change the ranks by less than ``tolerance`` in sum.
     """
     arrows = F.array(F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next")),
                      F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next")))
@@ -74,13 +75,18 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 8, damping: float =
     total = seeds.agg(F.sum("weight").alias("total"))
     start = saved(seeds.crossJoin(F.broadcast(total))  # one row
                   .select("kind", "host", (F.col("weight") / F.col("total")).alias("rank")), "seeds")
-    ranks, home = start, start.withColumn("rank", F.col("rank") * (1 - damping))
-    for i in range(rounds):
-        moved = edges.join(ranks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * damping / F.col("n")).alias("rank"))
-        ranks = moved.unionByName(home).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if i % 4 == 3:
-            ranks = saved(ranks, "ranks")
-    return ranks
+    ranks = home = start.withColumn("rank", F.col("rank") * (1 - damping))
+    while True:
+        before = ranks.withColumnRenamed("rank", "old")
+        for _ in range(4):
+            moved = edges.join(ranks, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("rank") * damping / F.col("n")).alias("rank"))
+            ranks = moved.unionByName(home).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = saved(ranks, "ranks")
+        # ranks only grow, so no host is lost on the way
+        reached, change = ranks.join(before, ["kind", "host"], "left").agg(
+            F.count_if(F.col("old").isNull()), F.sum(F.col("rank") - F.coalesce("old", F.lit(0.0)))).first()
+        if not reached and (change or 0.0) < tolerance:
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], ratio: float = 1.0) -> DataFrame:

@@ -46,18 +46,26 @@ def test_ranks_equal_plain_iteration(spark):
     links = [("a", "b"), ("a", "c"), ("b", "c"), ("c", "a"), ("d", "c")]
     seeds = {"a": 1.0, "d": 3.0}
     rank = start = {h: w / 4 for h, w in seeds.items()}
-    for _ in range(8):
+    for _ in range(300):  # until nothing changes
         new = {h: 0.15 * w for h, w in start.items()}
         for source, target in links:
             out = sum(s == source for s, _ in links)
             new[target] = new.get(target, 0) + 0.85 * rank.get(source, 0) / out
         rank = new
     got = spread(spark.createDataFrame(links, "source string, target string"),
-                 spark.createDataFrame([("trust", h, w) for h, w in seeds.items()], "kind string, host string, weight double"))
+                 spark.createDataFrame([("trust", h, w) for h, w in seeds.items()], "kind string, host string, weight double"), tolerance=1e-10)
     got = {r["host"]: r["rank"] for r in got.collect()}
     assert got.keys() == rank.keys() and all(abs(got[h] - rank[h]) < 1e-9 for h in rank)
 
 
+def test_hosts_many_links_away_are_reached(spark):
+    """A chain of made-up hosts that ends at a blocked one."""
+    pages = [(i, f"http://h{i}.net/", f"<a href=http://h{i + 1}.net/>") for i in range(11)] + [(11, "http://h11.net/", "<a href=http://bad.com/>")]
+    pages.append((12, "http://bad.com/", ""))
+    got = judge_urls(spark.createDataFrame(pages, PAGES), RULES).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == set(range(13))
+
+
 def test_empty_and_extra_columns(spark):
     pages = spark.createDataFrame([(1, "http://a.org/", None, "q", "q")], PAGES + ", host string, verdict string")
     assert [r["verdict"] for r in judge_urls(pages, RULES).collect()] == ["allow"]
