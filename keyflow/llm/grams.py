@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keyflow.llm.batches import map_texts, texts
 
@@ -44,15 +45,20 @@ class TextGrams:
         return np.where(self.lengths[:, None] > 0, out / np.maximum(self.lengths, 1)[:, None], 0.0)
 
 
-def collect_shares(df: DataFrame, target: str, table: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Trigram shares and the ``target`` values of a bounded sample ``df``, on Spark's driver."""
+def collect_shares(df: DataFrame, target: str, most: int, table: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Trigram shares and the ``target`` values of a sample ``df``, on Spark's driver.
+
+    A sample has about ``most`` rows.  What exceeds that by more than a quarter
+    is left out, whatever the sample, to protect the memory.
+    """
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [s.tobytes() for s in TextGrams(texts(batch), table).shares()]
         return pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.binary())], names=["y", "x"])
 
     kind = df.schema[target].dataType.simpleString()
-    got = map_texts(df.select("text", target), rows, f"y {kind}, x binary").toPandas()
+    got = map_texts(df.select("text", target), rows, f"y {kind}, x binary")
+    got = got.orderBy(F.xxhash64("x"), "y").limit(most + most // 4).toPandas()
     got = got.iloc[got["x"].map(bytes).argsort()]  # the same order however the rows arrive
     x = np.frombuffer(b"".join(map(bytes, got["x"])), np.float32).reshape(-1, BUCKETS)
     return x, got["y"].to_numpy()

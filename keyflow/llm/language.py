@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keyflow.llm.batches import column, map_texts, texts
 from keyflow.llm.grams import BUCKETS, LETTERS, TextGrams, collect_shares
-from keyflow.llm.samples import bounded_sample
+from keyflow.llm.samples import text_sample
 
 #: Language families by their members' codes.  A language that is not listed
 #: forms a family of its own.
@@ -74,13 +74,13 @@ def _duels(x: np.ndarray, names: np.ndarray) -> list[Duel]:
 
 
 def fit_languages(docs: DataFrame, most: int = 4_000) -> LanguageModel:
-    """Fit on at most about ``most`` rows of ``docs`` (``doc_id``, ``text``, ``lang``).
+    """Fit on about ``most`` rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
     Rows without a text or language are left out; the bound keeps what
     Spark's driver holds fixed.
     """
-    sample = bounded_sample(docs.where("text is not null and lang is not null"), F.col("doc_id"), most)
-    x, lang = collect_shares(sample, "lang", LETTERS)
+    sample = text_sample(docs.select("doc_id", "text", "lang").where("text is not null and lang is not null"), most)
+    x, lang = collect_shares(sample, "lang", most, LETTERS)
     family = {code: name for name, codes in FAMILIES.items() for code in codes}
     families = defaultdict(list)
     for code in sorted(set(lang)):

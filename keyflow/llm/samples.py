@@ -16,3 +16,16 @@ def bounded_sample(df: DataFrame, key: Column, most: int) -> DataFrame:
     """
     share = most / max(df.count(), most)
     return df.where(F.pmod(F.xxhash64(key), F.lit(SLOTS)) < int(share * SLOTS)) if share < 1 else df
+
+
+def text_sample(docs: DataFrame, most: int) -> DataFrame:
+    """About ``most`` distinct rows of ``docs``, or ``docs`` itself if it has no more rows than that.
+
+    ``doc_id`` may be null, so the text takes part in the choice.  Copies are
+    chosen together and count once; else they would crowd out the others.
+    """
+    place = F.xxhash64("doc_id", "text")
+    rows, contents = docs.agg(F.count("*"), F.approx_count_distinct(place, 0.02)).first()
+    if rows <= most:
+        return docs
+    return docs.where(F.pmod(place, F.lit(SLOTS)) < int(most / max(contents, most) * SLOTS)).distinct()

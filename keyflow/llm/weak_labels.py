@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from keyflow.llm.batches import column, map_texts, texts
 from keyflow.llm.grams import BUCKETS, TextGrams, collect_shares
 from keyflow.llm.quality_rules import with_statistics
-from keyflow.llm.samples import bounded_sample
+from keyflow.llm.samples import text_sample
 
 #: The heuristics: when they call a document bad, and when good.
 HEURISTICS = {
@@ -99,8 +99,8 @@ def fit_quality(docs: DataFrame, most: int = 4_000) -> tuple[LabelModel, np.ndar
     # at most 3 to the power of the number of heuristics patterns
     patterns = {r["votes"]: r["count"] for r in with_votes(docs).groupBy("votes").count().collect()}
     model = fit_label_model(patterns)
-    sample = bounded_sample(docs.select("doc_id", "text").where("length(text) > 0"), F.col("doc_id"), most)
-    x, own = collect_shares(with_votes(sample), "votes")
+    sample = text_sample(docs.select("doc_id", "text").where("length(text) > 0"), most)
+    x, own = collect_shares(with_votes(sample), "votes", most)
     return model, train_scorer(x, np.array([model.posterior(p) for p in own]))
 
 
