@@ -76,10 +76,11 @@ def _duels(x: np.ndarray, names: np.ndarray) -> list[Duel]:
 def fit_languages(docs: DataFrame, most: int = 4_000) -> LanguageModel:
     """Fit on about ``most`` rows of ``docs`` (``doc_id``, ``text``, ``lang``).
 
-    Rows without a text or language are left out; the bound keeps what
-    Spark's driver holds fixed.
+    Every language gets the same number of rows, or all it has.  Rows without a
+    text or language are left out; the bound keeps what Spark's driver holds
+    fixed.
     """
-    sample = text_sample(docs.select("doc_id", "text", "lang").where("text is not null and lang is not null"), most)
+    sample = text_sample(docs.select("doc_id", "text", "lang").where("text is not null and lang is not null"), most, "lang")
     x, lang = collect_shares(sample, "lang", most, LETTERS)
     family = {code: name for name, codes in FAMILIES.items() for code in codes}
     families = defaultdict(list)

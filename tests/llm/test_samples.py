@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 from keyflow.llm.grams import collect_shares
-from keyflow.llm.samples import text_sample
+from keyflow.llm.samples import even_share, text_sample
 
 #: Rows with made-up texts.
 ROWS = "doc_id long, text string, lang string"
@@ -19,6 +19,13 @@ def test_copies_without_an_id_leave_room_for_others(spark):
     assert 400 < len(sample) < 600 and sum(r["text"] == "copy" for r in sample) <= 1
 
 
+def test_rare_groups_are_not_missed(spark):
+    own = [(i, f"text {i}", "en" if i % 2000 else "is") for i in range(10_000)] + [(i, f"text {i}", "de") for i in range(10_000, 12_000)]
+    sample = [r["lang"] for r in text_sample(spark.createDataFrame(own, ROWS), 405, "lang").collect()]
+    assert sample.count("is") == 5 and 140 < sample.count("en") < 260 and 140 < sample.count("de") < 260
+    assert even_share([5, 9995, 2000], 405) == 200 and even_share([5, 7], 12) == 7 and even_share([], 5) == 0
+
+
 def test_small_tables_are_used_whole(spark):
     own = spark.createDataFrame([(None, "copy", "en")] * 20, ROWS)
     assert text_sample(own, 20).count() == 20 and text_sample(own.limit(0), 20).count() == 0
