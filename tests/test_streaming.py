@@ -132,6 +132,33 @@ def test_enrichment_keeps_emitted_rows_when_the_log_grows(spark, tmp_path):
         se.purchase_enrichment_stream(spark, src, out)
 
 
+def test_enrichment_takes_a_backlog_in_steps_and_keeps_waiting_purchases_as_rows(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    write_topic(src, "user_profiles", [(0, "ines", "First=Ines")])
+    for i in range(1, 71):
+        write_topic(src, f"purchases-{i:03d}", [(i, "ines", f"Cup ({i})")])
+    query = se.enrichment_query(spark, src, out)
+    run_to_end(query)
+    assert max(p.numInputRows for p in query.recentProgress) < 70
+    assert spark.read.parquet(f"{out}/seen").where("kind = 'purchase' and key = 'ines'").count() == 70
+    got = {r.seq: r.value for r in se.purchase_enrichment_stream(spark, src, out).collect()}
+    assert got == {i: f"Purchase=Cup ({i}),UserInfo=[First=Ines]" for i in range(1, 71)}
+
+
+def test_enrichment_does_not_depend_on_the_order_of_files_of_one_moment(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    for i in range(6):
+        write_topic(src, f"user_profiles-{i}", [(10 * i, "ines", f"First={i}")])
+        write_topic(src, f"purchases-{i}", [(10 * i + 5, "ines", "Cup (1)")])
+    for name in os.listdir(src):
+        os.utime(os.path.join(src, name), (1_700_000_000, 1_700_000_000))
+    run_to_end(se.enrichment_query(spark, src, out, max_files_per_trigger=1))
+    got = {r.seq: r.value for r in se.purchase_enrichment_stream(spark, src, out).collect()}
+    assert got == {10 * i + 5: f"Purchase=Cup (1),UserInfo=[First={i}]" for i in range(6)}
+
+
 def payment(amount: int) -> str:
     return f'{{"amount":{amount},"time":"2026-03-01T00:00:00Z"}}'
 
