@@ -1,23 +1,16 @@
-"""Shared fixtures: one local Spark session, the landed test tables and DuckDB."""
+"""Shared fixtures: one local Spark session and the landed test tables."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
+from helpers import data_root
 from keyflow.session import build_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     conf = {"spark.sql.shuffle.partitions": "4", "spark.ui.showConsoleProgress": "false",
@@ -34,15 +27,6 @@ def sf_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in sorted(os.listdir(folder)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW \"{f[:-8]}\" AS SELECT * FROM read_parquet('{folder}/{f}')")
-    return con
-
-
 @pytest.fixture()
 def tmp_tables(tmp_path):
     """A folder for small tables a test builds itself."""

@@ -1,11 +1,30 @@
-"""Comparison helpers shared by the tests."""
+"""Test tables and comparisons shared by the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
+import duckdb
 import pandas as pd
+import pytest
+
+
+def data_root() -> str:
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in sorted(os.listdir(folder)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW \"{f[:-8]}\" AS SELECT * FROM read_parquet('{folder}/{f}')")
+    return con
 
 
 def _norm(v):

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from helpers import data_root
 from keyflow.functions.binary import bytes_long
 from keyflow.plans import balances, colours, users, wire, words
 

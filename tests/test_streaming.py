@@ -8,8 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
-from helpers import assert_same_rows, sort_rows, spark_rows
+from helpers import assert_same_rows, data_root, sort_rows, spark_rows
 from keyflow.plans import balances, colours, purchases, words
 from keyflow.streaming import archive, payments
 from keyflow.streaming import balances as sb
