@@ -7,8 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyflow.llm.fill_in_middle import fill_in_middle, restored
 from keyflow.llm.language import fit_languages, predict_languages
 from keyflow.llm.near_duplicates import near_duplicates
+from keyflow.llm.ngram_join import join_similar
 from keyflow.llm.packing import pack_documents
 from keyflow.llm.pieces import encode_documents
 from keyflow.llm.quality_rules import fit_rules, judge_quality
@@ -17,6 +19,7 @@ from keyflow.llm.secrets import STRONG, find_secrets
 from keyflow.llm.url_filter import Rule, judge_urls
 from keyflow.llm.vector_search import nearest_vectors
 from keyflow.llm.weak_labels import fit_quality, score_quality
+from keyflow.llm.whitening import whitened_components
 
 #: Which parts of the crawled domains to allow and to block.
 URL_RULES = (
@@ -105,3 +108,20 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """How much of every document also stands elsewhere, and a digest of the rest."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return without_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def joined_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents linked by runs of five words that they have in common."""
+    return join_similar(_table(spark, tables_dir, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document with its middle moved to the end, and of the text restored from that."""
+    found = fill_in_middle(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's place along the eight strongest components of them all."""
+    return whitened_components(_table(spark, tables_dir, "embeddings"))

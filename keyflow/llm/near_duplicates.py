@@ -1,87 +1,36 @@
-"""Near-duplicate documents: groups linked by similar sets of word shingles.
+"""Near-duplicate documents, found by fast similarity sketches of their word shingles.
 
-Documents with equal sets stand for each other.  Every other set gets a
-sketch, and sets that agree in a whole band of their sketches become
-candidates.  Candidates are confirmed on the full sets, in two passes: first
-each band's members against one of them, which joins most of a group at a
-cost that grows with its size; then whatever is still apart, in tiles, so
-that no link is lost and no task holds an unbounded group.
+Sets that agree in a whole band of their sketches become candidates, which are
+confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyflow.llm.batches import column, map_texts, saved
-from keyflow.llm.components import components
-from keyflow.llm.sketches import Sketcher, band_keys, shingles
+from keyflow.llm.linked_sets import Member, Overlaps, linked_documents
+from keyflow.llm.sketches import Sketcher, band_keys
 
 #: Bands of a sketch and places in a band.  Two sets with a similarity of 0.8
 #: fail to meet in any band once in about four million cases.
 BANDS, PLACES = 50, 6
-#: Sets on either side that one task compares at a time.
-TILE = 1024
-SET = "node long, elements binary"
 
 
-def links_between(visitors: list[tuple[int, int, bytes]], rows: list[tuple[int, int, bytes]],
-                  percent: int) -> list[tuple[int, int]]:
-    """Pairs of visitor and row whose sets overlap in ``percent`` of their union or more.
-
-    Both sides list ``(node, group, elements)``.  Groups that are one already
-    are left out, and of all links between two groups one is enough.
-    """
+def links_between(visitors: list[Member], rows: list[Member], percent: int) -> list[tuple[int, int]]:
+    """Pairs of visitor and row whose sets overlap in ``percent`` of their union or more."""
     sets = [np.frombuffer(v[2], np.uint64) for v in visitors]
-    sizes, owner = np.array([len(s) for s in sets]), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    elements = np.concatenate(sets)
-    order = np.argsort(elements, kind="stable")
-    elements, owner = elements[order], owner[order]
-    groups = np.array([v[1] for v in visitors])
+    sizes, groups, overlaps = np.array([len(s) for s in sets]), np.array([v[1] for v in visitors]), Overlaps(sets)
     found: dict[tuple[int, int], tuple[int, int]] = {}
     for node, group, data in rows:
         own = np.frombuffer(data, np.uint64)
-        first, last = np.searchsorted(elements, own), np.searchsorted(elements, own, "right")
-        counts = last - first
-        at = np.repeat(first - np.r_[0, np.cumsum(counts)[:-1]], counts) + np.arange(counts.sum())
-        both = np.bincount(owner[at], minlength=len(sets))
+        both = overlaps.counts(own)
         for i in np.flatnonzero((100 * both >= percent * (sizes + len(own) - both)) & (groups != group)).tolist():
             found.setdefault((int(groups[i]), group), (visitors[i][0], node))
     return list(found.values())
 
 
-def _confirmed(visits: DataFrame, rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a, b`` between visitors and rows (``place, node, own``) that share a place.
-
-    A place's visitors meet its rows tile by tile.
-    """
-    def tiles(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("place").agg((F.floor(F.count("*") / TILE) + 1).cast("int").alias(name))
-
-    keys = ("place", "v_tile", "r_tile")
-    counts = saved(tiles(visits, "v_tiles").join(tiles(rows, "r_tiles"), "place"), "tiles")
-
-    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_tiles") - 1))
-        return (df.join(counts, "place").withColumn(f"{own}_tile", F.pmod(F.xxhash64("node"), F.col(f"{own}_tiles")).cast("int"))
-                .withColumn(f"{other}_tile", every).join(sets, "node")
-                .select(*keys, "node", "own", "elements").toDF(*(f"{own}_{c}" for c in (*keys, "node", "own", "elements"))))
-
-    def listed(table: pa.Table) -> list[tuple[int, int, bytes]]:
-        return list(zip(*(c.to_pylist() for c in table.columns[len(keys):])))
-
-    def compare(visitors: pa.Table, rows: pa.Table) -> pa.Table:
-        found = links_between(listed(visitors), listed(rows), percent) if len(visitors) and len(rows) else []
-        return pa.table({"a": pa.array([f[0] for f in found], pa.int64()), "b": pa.array([f[1] for f in found], pa.int64())})
-
-    return (dealt(visits, "v", "r").groupBy(*(f"v_{k}" for k in keys))
-            .cogroup(dealt(rows, "r", "v").groupBy(*(f"r_{k}" for k in keys)))
-            .applyInArrow(compare, "a long, b long"))
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Find the group of near-duplicates that each document belongs to.
 
@@ -94,45 +43,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nothing and kept.  Other columns are ignored.
     """
     sketch = Sketcher(BANDS * PLACES)
-
-    def described(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [shingles(t, width) for t in column(batch, "text").to_pylist()]
-        bands = [band_keys(sketch(s), PLACES) if len(s) else [] for s in sets]
-        return pa.RecordBatch.from_arrays(
-            [column(batch, "doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-             pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "print", "bands"])
-
-    def as_sets(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([column(batch, "doc_id"), pa.array([shingles(t, width).tobytes() for t in column(batch, "text").to_pylist()], pa.binary())],
-                                          names=["node", "elements"])
-
-    texts = docs.select("doc_id", "text")
-    every = saved(map_texts(texts, described, "doc_id long, n_shingles long, print binary, bands array<long>"), "sketches")
-    alike = every.where("doc_id is not null and n_shingles > 0").groupBy("print").agg(F.min(F.struct("doc_id", "bands")).alias("least"))
-    alike = saved(alike.select("print", F.col("least.doc_id").alias("node"), F.explode("least.bands").alias("band")), "bands")
-
-    pivots = alike.groupBy("band").agg(F.min_by("node", F.xxhash64("node")).alias("place"), F.count("*").alias("n")).where("n > 1").drop("n")
-    met = saved(alike.join(pivots, "band").select("band", "place", "node"), "candidates")
-    nodes = saved(met.select("node").distinct(), "nodes")
-    sets = saved(map_texts(texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), as_sets, SET), "sets")
-
-    members = met.where("node != place").select("place", "node", F.col("node").alias("own")).distinct()
-    centres = members.select("place").distinct().select("place", F.col("place").alias("node"), F.col("place").alias("own"))
-    links = saved(_confirmed(centres, members, sets, percent), "links")
-    group = components(links).withColumnRenamed("component", "own")
-
-    # Members of a band that are still apart meet at the place of their first member's group.
-    owned = met.select("band", "place", "node").join(group, "node", "left").withColumn("own", F.coalesce("own", "node"))
-    split = owned.groupBy("band").agg(F.min("own").alias("least"), F.max("own").alias("most"), F.max(F.when(F.col("node") == F.col("place"), F.col("own"))).alias("place")).where("least != most")
-    apart = saved(owned.drop("place").join(split.select("band", "place"), "band").select("place", "node", "own").distinct(), "apart")
-    more = _confirmed(apart.where("own != place"), apart, sets, percent)
-    to = components(links.unionByName(more))
-
-    found = alike.select("print", "node").distinct().join(to, "node", "left").select("print", F.coalesce("component", "node").alias("component"))
-    return (every.join(found, "print", "left")
-            .select("doc_id", "n_shingles", F.expr("if(doc_id is null, null, coalesce(component, doc_id))").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    found = linked_documents(docs, width, lambda elements: band_keys(sketch(elements), PLACES), lambda v, r: links_between(v, r, percent))
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

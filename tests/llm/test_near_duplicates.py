@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,29 +9,7 @@ from keyflow.llm.components import components
 from keyflow.llm.near_duplicates import drop_near_duplicates, links_between, near_duplicates
 from keyflow.llm.sketches import Sketcher, band_keys, shingles
 
-from invented import words
-
-
-def brute_force(rows, width, percent):
-    """Component of each id by comparing all pairs of shingle sets."""
-    def shingle_set(text):
-        own = [w for w in (text or "").lower().split()]
-        return {tuple(own[i:i + width]) for i in range(max(len(own) - width + 1, 1))} if own else set()
-
-    sets = [(i, shingle_set(t)) for i, t in rows]
-    label = {i: i for i, _ in rows}
-    for _ in rows:
-        for (a, x), (b, y) in combinations(sets, 2):
-            if x and y and 100 * len(x & y) >= percent * len(x | y):
-                label[a] = label[b] = min(label[a], label[b])
-    return {i: (len(s), label[i]) for i, s in sets}
-
-
-def changed(text: str, seed: int, n: int) -> str:
-    own, rng = text.split(), random.Random(seed)
-    for at in rng.sample(range(len(own)), n):
-        own[at] = f"x{seed}y{at}"
-    return " ".join(own)
+from invented import brute_force_groups, changed, words
 
 
 @pytest.mark.parametrize("width", [2, 5])
@@ -45,7 +22,7 @@ def test_groups_equal_those_of_all_pairs(docs_of, width):
     rows = list(enumerate(texts))
     random.Random(0).shuffle(rows)
     got = near_duplicates(docs_of(*rows), width=width).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force(rows, width, 80)
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force_groups(rows, width, 80)
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
 
 
@@ -68,6 +45,13 @@ def test_odd_rows_and_columns(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_all_texts_of_an_id_are_one_document(docs_of):
+    a, b = words(1, 30), words(2, 30)
+    docs = docs_of((7, a), (7, b), (3, a), (9, b), (8, words(3, 30)))
+    assert sorted((r["doc_id"], r["component_id"]) for r in near_duplicates(docs).collect()) == [(3, 3), (7, 3), (7, 3), (8, 8), (9, 3)]
+    assert sorted(r["doc_id"] for r in drop_near_duplicates(docs).collect()) == [3, 8]
+
+
 def test_sketch_estimates_similarity_and_fills_every_place():
     sketch, rng = Sketcher(600), np.random.default_rng(3)
     a = rng.integers(0, 2 ** 63, 900, np.uint64)
