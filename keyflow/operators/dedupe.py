@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from keyflow.session import ship_package
+
+#: Log positions that one state row of a stream stands for, a bit each.
+BLOCK = 1 << 15
 
 
 def one_record_per_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
@@ -19,14 +27,37 @@ def one_record_per_seq(df: DataFrame, seq: str = "seq") -> DataFrame:
     the rows are already partitioned by any subset of their columns.
     Project to the needed columns first: the shuffle carries only those.
 
-    On a stream the state is keyed by ``seq`` alone, so each record costs
-    one small state entry instead of a copy of the whole row.
+    On a stream see :func:`first_of_each_seq`.
     """
     if seq not in df.columns:
         raise ValueError(f"{seq} must be kept to tell records apart")
-    if df.isStreaming:
-        return df.dropDuplicates([seq])
-    return df.distinct()
+    return first_of_each_seq(df, seq) if df.isStreaming else df.distinct()
+
+
+def first_of_each_seq(stream: DataFrame, seq: str = "seq") -> DataFrame:
+    """The rows of a stream whose log position has not come before, however late a copy is.
+
+    The state is one bitmap per :data:`BLOCK` positions, so a record costs a bit
+    for ever and not a row.  Rows are dealt out by block, which also splits busy
+    keys.  Columns other than ``seq`` that hold nulls must not be numbers, which
+    would turn into floating point on the way.
+    """
+    names = stream.columns
+
+    def unseen(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        bits = np.frombuffer(bytes(state.get[0]), np.uint8) if state.exists else np.zeros(BLOCK // 8, np.uint8)
+        seen = np.unpackbits(bits).astype(bool)
+        for rows in batches:
+            at = rows[seq].to_numpy() - key[0] * BLOCK
+            new = ~seen[at] & ~pd.Series(at).duplicated().to_numpy()
+            seen[at] = True
+            if new.any():
+                yield rows.loc[new, names]
+        state.update((np.packbits(seen).tobytes(),))
+
+    ship_package(stream.sparkSession)
+    blocks = stream.withColumn("__block", F.floor(F.col(seq) / BLOCK))
+    return blocks.groupBy("__block").applyInPandasWithState(unseen, stream.schema, "bits binary", "append", GroupStateTimeout.NoTimeout)
 
 
 def dedupe_redeliveries(df: DataFrame, ids: Sequence[str] = ("msg_id",),

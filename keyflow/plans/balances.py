@@ -35,12 +35,14 @@ def decode(raw: DataFrame, keep_value: bool = False) -> DataFrame:
 
     Decoding runs before the dedupe shuffle, so the shuffle carries typed
     columns instead of JSON text (the raw value only when ``keep_value``).
+    On a stream copies go first, which leaves the decoding to all tasks.
     """
     cols = ["seq", "msg_id", "ts", "key", "value"]
-    d = with_decoded_transaction(raw.select(*cols))
+    raw = raw.select(*cols)
+    d = with_decoded_transaction(one_record_per_seq(raw) if raw.isStreaming else raw)
     out = [c for c in cols if keep_value or c != "value"]
-    return one_record_per_seq(d.select(*out, "name", "amount", "time", "reason",
-                                       F.unix_millis("time").alias("time_ms")))
+    decoded = d.select(*out, "name", "amount", "time", "reason", F.unix_millis("time").alias("time_ms"))
+    return decoded if raw.isStreaming else one_record_per_seq(decoded)
 
 
 def decode_rows(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ table partitioned by an ``output`` column, so they share that single commit.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,11 +60,33 @@ def through(df: DataFrame, path: str, partitions: int | None = None,
 
 
 def create_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file at ``path``, wherever Spark can write; fails if it exists."""
+    """Create a small file at ``path``, wherever Spark can write; fails if it exists.
+
+    The text is written under another name first, so nobody ever reads a part of it.
+    """
     sc = spark.sparkContext
-    target = sc._jvm.org.apache.hadoop.fs.Path(path)
-    out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target, False)
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    draft = hadoop.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+    files = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = files.create(draft, False)
     try:
         out.write(bytearray(text.encode()))
     finally:
         out.close()
+    context = hadoop.FileContext.getFileContext(files.makeQualified(target).toUri(), sc._jsc.hadoopConfiguration())
+    context.rename(files.makeQualified(draft), files.makeQualified(target), sc._gateway.new_array(sc._jvm.org.apache.hadoop.fs.Options.Rename, 0))
+
+
+def read_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    sc = spark.sparkContext
+    target = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        return None
+    source = files.open(target)
+    try:
+        return sc._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keyflow.plans.colours import parse_votes, user_colour_changelog
 from keyflow.session import run_folder, ship_package
 from keyflow.sources.topics import read_topic_stream
-from keyflow.streaming.runtime import batch_writer, latest_updates, run_to_end, start
+from keyflow.streaming.runtime import UpdatedTable, run_to_end, start
 
 TOPIC = "colour_votes"
 CHANGELOG_SCHEMA = T.StructType([
@@ -75,6 +75,10 @@ def stage_one(spark: SparkSession, source_dir: str, out: str,
     return q1, q2
 
 
+def _published(spark: SparkSession, out: str) -> UpdatedTable:
+    return UpdatedTable(spark, f"{out}/counts", ["colour"], "colour string, count long")
+
+
 def stage_two(spark: SparkSession, out: str, available_now: bool = True):
     """Read the changelog folder as a table and publish colour counts."""
     ship_package(spark)
@@ -83,11 +87,11 @@ def stage_two(spark: SparkSession, out: str, available_now: bool = True):
         colour_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     counts = deltas.groupBy("colour").agg(F.sum("delta").alias("count"))
     return start(counts, "colour_counts", f"{out}/checkpoints/counts",
-                 mode="update", batch_fn=batch_writer(f"{out}/updates"), available_now=available_now)
+                 mode="update", batch_fn=_published(spark, out).publish, available_now=available_now)
 
 
 def published_colour_counts(spark: SparkSession, out: str) -> DataFrame:
-    return latest_updates(spark, f"{out}/updates", ["colour"], "colour string, count long")
+    return _published(spark, out).read()
 
 
 def favourite_colour_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from keyflow.sinks.ledger import Kept, Ledger
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_CONF = {
@@ -66,32 +66,26 @@ def run_to_end(*queries: StreamingQuery, timeout_s: float | None = None) -> None
             raise q.exception()
 
 
-def batch_writer(path: str, partition_by: list[str] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each micro-batch to
-    ``path/batch_id=<id>``.
+class UpdatedTable:
+    """A table published as updates: each micro-batch gives the new rows of the keys it changed.
 
-    A batch that is run again after a failure replaces only its own folder
-    (written by the earlier attempt of the same batch) with the same rows;
-    that replacement is what makes the output exactly once.
+    A batch that is run again after a failure finds its commit in the ledger and
+    changes nothing.  Merged folders keep one row per key, so reading the table
+    costs as much as it is large, however long the job has run.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def latest_updates(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
-    """The table published as per-batch updates: each key's row from its
-    latest batch."""
-    fields = T.StructType.fromDDL(schema)
-    try:
-        updates = spark.read.schema(fields.add("batch_id", "long")).parquet(path)
-    except AnalysisException as e:  # a job whose input was empty has published nothing
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    cols = [c for c in updates.columns if c not in key and c != "batch_id"]
-    last = updates.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("r"))
-    return last.select(*key, *[F.col(f"r.{c}").alias(c) for c in cols])
+
+    def __init__(self, spark: SparkSession, path: str, key: list[str], schema: str):
+        self.key, self.columns = key, T.StructType.fromDDL(schema).names
+        self.ledger = Ledger(spark, path, {"updates": Kept(f"{schema}, batch_id long", self._latest)})
+
+    def _latest(self, updates: DataFrame) -> DataFrame:
+        rest = [c for c in updates.columns if c not in self.key]
+        last = updates.groupBy(*self.key).agg(F.max_by(F.struct(*rest), "batch_id").alias("r"))
+        return last.select(*self.key, *[F.col(f"r.{c}").alias(c) for c in rest])
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        """The ``foreachBatch`` function of the job."""
+        self.ledger.commit(batch_id + 1, {"updates": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
+
+    def read(self) -> DataFrame:
+        return self._latest(self.ledger.read("updates")).select(*self.columns)

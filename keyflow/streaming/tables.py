@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from keyflow.plans.colours import parse_votes, user_colour_changelog
 from keyflow.session import run_folder
 from keyflow.sources.topics import read_topic_stream
-from keyflow.streaming.runtime import batch_writer, latest_updates, run_to_end, start
+from keyflow.streaming.runtime import UpdatedTable, run_to_end, start
 
 
 def table_updates(changelog: DataFrame, key: str = "key", value: str = "value",
@@ -29,19 +29,22 @@ def table_updates(changelog: DataFrame, key: str = "key", value: str = "value",
     return last.select(F.col("__last.seq").alias("seq"), key, F.col("__last.value").alias("value"))
 
 
+def _published(spark: SparkSession, out: str) -> UpdatedTable:
+    return UpdatedTable(spark, f"{out}/table", ["key"], "key string, seq long, value string")
+
+
 def table_query(spark: SparkSession, source_dir: str, topic: str, out: str,
                 max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Publish every changed key of ``topic`` to ``out/updates/batch_id=<id>``."""
+    """Publish every changed key of ``topic`` to ``out/table``."""
     log = read_topic_stream(spark, source_dir, topic, max_files_per_trigger=max_files_per_trigger)
     return start(table_updates(log.select("seq", "key", "value")), f"table_{topic}",
-                 f"{out}/checkpoints/table", mode="update", batch_fn=batch_writer(f"{out}/updates"),
+                 f"{out}/checkpoints/table", mode="update", batch_fn=_published(spark, out).publish,
                  available_now=available_now)
 
 
 def published_table(spark: SparkSession, out: str) -> DataFrame:
     """The current table from the published updates: deletes dropped."""
-    rows = latest_updates(spark, f"{out}/updates", ["key"], "key string, seq long, value string")
-    return rows.where(F.col("value").isNotNull()).select("seq", "key", "value")
+    return _published(spark, out).read().where(F.col("value").isNotNull()).select("seq", "key", "value")
 
 
 def user_table_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,7 +54,8 @@ def user_table_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
     return published_table(spark, out)
 
 
-JOINED = "user string, profile string, colour string"
+def _joined(spark: SparkSession, out: str) -> UpdatedTable:
+    return UpdatedTable(spark, f"{out}/joined", ["user"], "user string, profile string, colour string")
 
 
 def joined_table_query(spark: SparkSession, source_dir: str, out: str, max_files_per_trigger: int | None = None, available_now: bool = True):
@@ -68,11 +72,11 @@ def joined_table_query(spark: SparkSession, source_dir: str, out: str, max_files
         votes.select(F.col("key").alias("user"), none.alias("profile"), record.alias("colour")))
     rows = changes.groupBy("user").agg(F.max("profile").alias("profile"), F.max("colour").alias("colour")).select(
         "user", F.col("profile.value").alias("profile"), F.col("colour.value").alias("colour"))
-    return start(rows, "profile_colour_join", f"{out}/checkpoints/join", mode="update", batch_fn=batch_writer(f"{out}/updates"), available_now=available_now)
+    return start(rows, "profile_colour_join", f"{out}/checkpoints/join", mode="update", batch_fn=_joined(spark, out).publish, available_now=available_now)
 
 
 def profile_colour_join_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the join of the two tables up to date from both streams and read it."""
     out = out_dir or run_folder(spark, "profile_colour_join_stream")
     run_to_end(joined_table_query(spark, tables_dir, out))
-    return latest_updates(spark, f"{out}/updates", ["user"], JOINED).where("profile is not null or colour is not null")
+    return _joined(spark, out).read().where("profile is not null or colour is not null")

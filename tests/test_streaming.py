@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from helpers import assert_same_rows, data_root, sort_rows, spark_rows
+from keyflow.operators.dedupe import BLOCK
 from keyflow.plans import balances, colours, purchases, words
-from keyflow.streaming import archive, payments
+from keyflow.streaming import archive, histories, payments
 from keyflow.streaming import balances as sb
 from keyflow.streaming import colours as sc
 from keyflow.streaming import enrichment as se
@@ -99,7 +100,7 @@ def test_enrichment_stream_matches_batch(spark, sf, tmp_path, purchase_parts, pr
     split_table(sf, "user_profiles", str(src), profile_parts)
     out = str(tmp_path / "out")
     run_to_end(se.enrichment_query(spark, str(src), out, max_files_per_trigger=1))
-    assert spark.read.parquet(f"{out}/outputs").count() > 0
+    assert se.enrichment_tables(spark, out).read("outputs").count() > 0
     assert_same_rows(se.purchase_enrichment_stream(spark, str(src), out), purchases.purchase_enrichment_left(spark, sf).toPandas())
 
 
@@ -140,7 +141,7 @@ def test_enrichment_takes_a_backlog_in_steps_and_keeps_waiting_purchases_as_rows
     query = se.enrichment_query(spark, src, out)
     run_to_end(query)
     assert max(p.numInputRows for p in query.recentProgress) < 70
-    assert spark.read.parquet(f"{out}/seen").where("kind = 'purchase' and key = 'ines'").count() == 70
+    assert se.enrichment_tables(spark, out).read("waiting").where("kind = 'purchase' and key = 'ines'").count() == 70
     got = {r.seq: r.value for r in se.purchase_enrichment_stream(spark, src, out).collect()}
     assert got == {i: f"Purchase=Cup ({i}),UserInfo=[First=Ines]" for i in range(1, 71)}
 
@@ -162,21 +163,44 @@ def payment(amount: int) -> str:
     return f'{{"amount":{amount},"time":"2026-03-01T00:00:00Z"}}'
 
 
-def test_payment_join_keeps_late_pairs_apart(spark, tmp_path):
+def at(minutes: float) -> dt.datetime:
+    return T0 + dt.timedelta(minutes=minutes)
+
+
+def test_rows_are_unmatched_only_once_their_window_has_closed(spark, tmp_path):
     (tmp_path / "src").mkdir()
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
 
-    def at(minutes: int):
-        return T0 + dt.timedelta(minutes=minutes)
+    def state():
+        return tuple(sort_rows(spark_rows(f(spark, out))) for f in (payments.read_pairs, payments.read_unmatched))
+
+    write_topic(src, "purchases", [(1, "ines", "Kettle (1)", at(0)), (2, "ines", "Rope (2)", at(60)), (3, "omar", "Tent (1)", at(0))])
+    write_topic(src, "bank_transactions", [(1, "ines", payment(5), at(9)), (2, "ines", payment(6), at(40))])
+    lone = (2, None, "ines", "Rope (2)", None)
+    first = [(1, 1, "ines", "Kettle (1)", 5), lone, (3, None, "omar", "Tent (1)", None), (None, 2, "ines", None, 6)]
+    assert sort_rows(spark_rows(payments.purchase_payment_outer_stream(spark, src, out_dir=out))) == sort_rows(first)
+    # Purchases have come up to minute 60 and transactions up to minute 40: only purchase 3 can't be matched any more,
+    # and transaction 2 is one that a purchase of minute 50 might still belong to if it came up to ten minutes late.
+    assert state() == ([(1, 1, "ines", "Kettle (1)", 5)], [(3, None, "omar", "Tent (1)", None)])
+    write_topic(src, "bank_transactions-more", [(3, "ines", payment(7), at(62)), (4, "omar", payment(1), at(95))])
+    write_topic(src, "purchases-more", [(4, "uma", "Lamp (1)", at(61))])
+    payments.purchase_payment_outer_stream(spark, src, out_dir=out)
+    assert state() == ([(1, 1, "ines", "Kettle (1)", 5), (2, 3, "ines", "Rope (2)", 7)], sort_rows([(3, None, "omar", "Tent (1)", None), (4, None, "uma", "Lamp (1)", None), (None, 2, "ines", None, 6)]))
+    again = sort_rows(spark_rows(payments.purchase_payment_outer_stream(spark, src, out_dir=out)))
+    assert again == sort_rows(spark_rows(purchases.purchase_payment_outer(spark, src)))
 
+
+def test_payment_join_keeps_late_pairs_apart(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
     write_topic(src, "purchases", [(1, "ines", "Kettle (1)", at(0)), (2, "ines", "Rope (2)", at(300)), (3, "omar", "Tent (1)", at(0))])
     write_topic(src, "bank_transactions", [(1, "ines", payment(5), at(9)), (2, "ines", payment(6), at(100))])
     first = [(1, 1, "ines", "Kettle (1)", 5), (2, None, "ines", "Rope (2)", None), (3, None, "omar", "Tent (1)", None), (None, 2, "ines", None, 6)]
     assert sort_rows(spark_rows(payments.purchase_payment_outer_stream(spark, src, out_dir=out))) == sort_rows(first)
-    # A payment that lands hours late for a purchase reported without one, and a late pair of its own.
+    # A payment that lands hours late for a purchase reported without one, one for a purchase that has a payment already, and a late pair of its own.
     write_topic(src, "purchases-more", [(4, "omar", "Lamp (1)", at(20))])
-    write_topic(src, "bank_transactions-more", [(3, "omar", payment(7), at(5)), (4, "omar", payment(8), at(29))])
-    second = first + [(4, 4, "omar", "Lamp (1)", 8)]
+    write_topic(src, "bank_transactions-more", [(3, "omar", payment(7), at(5)), (4, "omar", payment(8), at(29)), (5, "ines", payment(9), at(1))])
+    second = first + [(4, 4, "omar", "Lamp (1)", 8), (1, 5, "ines", "Kettle (1)", 9)]
     assert sort_rows(spark_rows(payments.purchase_payment_outer_stream(spark, src, out_dir=out))) == sort_rows(second)
     assert spark_rows(payments.read_pairs(spark, out, late=True)) == [(3, 3, "omar", "Tent (1)", 7)]
 
@@ -188,6 +212,8 @@ def test_payment_stream_matches_batch(spark, sf, tmp_path):
     split_table(sf, "bank_transactions", str(src), 3)
     out = str(tmp_path / "out")
     run_to_end(payments.payment_outer_query(spark, str(src), out, max_files_per_trigger=1))
+    tables = payments.payment_tables(spark, out)
+    assert tables.read("unmatched").count() > 0 and tables.read("open").count() < tables.read("seen").count() / 10
     assert_same_rows(payments.purchase_payment_outer_stream(spark, str(src), out_dir=out), purchases.purchase_payment_outer(spark, sf).toPandas())
 
 
@@ -234,3 +260,28 @@ def test_streams_over_empty_topics_give_empty_tables(spark, tmp_path):
         write_topic(str(tmp_path), name, [])
     for job in (se.purchase_enrichment_stream, payments.purchase_payment_outer_stream, archive.purchases_archive, sw.word_count_stream):
         assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_copies_are_known_by_a_bit_per_record_however_late_they_come(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    write_topic(src, "text_lines-0", [(i, None, "so so") for i in range(40)] + [(7, None, "so so"), (BLOCK, None, "la")])
+    run_to_end(*sw.word_count_queries(spark, src, out))
+    write_topic(src, "text_lines-1", [(7, None, "so so"), (BLOCK, None, "la"), (BLOCK + 1, None, "la")])
+    run_to_end(*sw.word_count_queries(spark, src, out))
+    assert sort_rows(spark_rows(sw.published_counts(spark, out))) == [("la", 2), ("so", 80)]
+    metadata = spark.read.format("state-metadata").load(f"{out}/checkpoints/counts").where("operatorName like '%PandasWithState'").first()
+    state = spark.read.format("statestore").option("operatorId", metadata["operatorId"]).load(f"{out}/checkpoints/counts")
+    assert state.count() == 2  # blocks, not records
+
+
+def test_invalid_records_of_histories_are_quarantined(spark, tmp_path):
+    (tmp_path / "src").mkdir()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    write_topic(src, "bank_transactions", [(1, "ines", payment(5)), (2, "ines", "not json"), (3, None, payment(1)), (4, "ines", None)])
+    write_topic(src, "text_lines", [(1, None, "so"), (2, None, None)])
+    assert [r.seq for r in histories.bank_balance_updates_stream(spark, src, f"{out}/b").collect()] == [1]
+    bad = histories.balance_history(f"{out}/b").quarantine(spark)
+    assert sorted((r.seq, r.reason, r.value) for r in bad.collect()) == [(2, "bad_json", "not json"), (4, "null_value", None)]
+    assert [r.word for r in histories.word_count_updates_stream(spark, src, f"{out}/w").collect()] == ["so"]
+    assert [(r.seq, r.reason) for r in histories.word_history(f"{out}/w").quarantine(spark).collect()] == [(2, "null_value")]
