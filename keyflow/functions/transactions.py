@@ -108,6 +108,15 @@ def with_decoded_transaction(df: DataFrame, value: str = "value") -> DataFrame:
                                            F.col("reason").alias("reason")))
 
 
+def with_payer(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``payer``: the lower-cased ``name`` of any JSON object, valid transaction or not; null
+    where that is missing or no string."""
+    parsed = df.select(*df.columns, _once(parse_alone(F.col(value)).alias("__v")))
+    name = F.try_variant_get("__v", "$[0].name", "variant")
+    known = is_object(F.col("__v"), F.col(value)) & (_json_type(name) == "STRING")
+    return parsed.select(*df.columns, F.when(known, F.lower(F.try_variant_get("__v", "$[0].name", "string"))).alias("payer"))
+
+
 _MS_PER_DAY = 86_400_000
 
 

@@ -18,11 +18,13 @@ from keyflow.functions.binary import utf8_bytes
 from keyflow.functions.transactions import (balance_json, epoch_floor_millis, format_iso_millis,
                                             with_decoded_transaction)
 from keyflow.operators.dedupe import dedupe_redeliveries, one_record_per_seq
+from keyflow.operators.folds import GuardedBalance, fold_in_order
 from keyflow.operators.records import branch, filter_not, filter_records, peek
 from keyflow.operators.scan import Running, running_aggregate, seq_buckets
 from keyflow.plans.sql_text import sql_lower
 from keyflow.session import run_folder
-from keyflow.sinks.files import stored, write_table
+from keyflow.sinks.files import stored
+from keyflow.sinks.ledger import Kept, Ledger
 from keyflow.sources.topics import read_topic
 
 TOPIC = "bank_transactions"
@@ -265,21 +267,21 @@ def balance_quantiles_approx(spark: SparkSession, tables_dir: str,
 def transaction_stats_peek(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Decoded records passed through unchanged; count, sum, min and max of the
-    amount are observed by the same pass that writes the rows and saved as
-    ``stats`` next to them."""
-    out = _out(spark, out_dir, "transaction_stats_peek")
-    d = decode(read_topic(spark, tables_dir, TOPIC))
-    rows = d.where(F.col("reason").isNull()).select("seq", "key", "amount")
-    observed, obs = peek(rows, "transaction_stats", F.count(F.lit(1)).alias("records"),
-                         F.sum(F.col("amount").cast("long")).alias("amount_sum"),
-                         F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max"))
-    rows = stored(observed, f"{out}/rows")
-    stats = obs.get
-    cols = ["records", "amount_sum", "amount_min", "amount_max"]
-    write_table(spark.createDataFrame([tuple(stats.get(c) for c in cols)],
-                                      "records long, amount_sum long, amount_min int, amount_max int"),
-                f"{out}/stats")
-    return rows
+    amount are observed by the same pass that writes the rows.  One entry in a
+    ledger makes ``rows`` and ``stats`` visible together; started again with the
+    same ``out_dir``, the job returns what it has committed."""
+    stats = "records long, amount_sum long, amount_min int, amount_max int"
+    tables = Ledger(spark, _out(spark, out_dir, "transaction_stats_peek"), {"rows": Kept("seq long, key string, amount int"), "stats": Kept(stats)})
+    if not tables.last().number:
+        d = decode(read_topic(spark, tables_dir, TOPIC))
+        rows = d.where(F.col("reason").isNull()).select("seq", "key", "amount")
+        observed, seen = peek(rows, "transaction_stats", F.count(F.lit(1)).alias("records"),
+                              F.sum(F.col("amount").cast("long")).alias("amount_sum"),
+                              F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max"))
+        folder, _ = tables.write("rows", observed)
+        found = seen.get
+        tables.commit(1, {"rows": folder, "stats": spark.createDataFrame([tuple(found.get(f.split()[0]) for f in stats.split(", "))], stats)})
+    return tables.read("rows")
 
 
 def encode_balances(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -325,6 +327,39 @@ def balance_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sums.where("redeliveries > 0").withColumn("corrected_balance", F.col("balance") + F.col("correction"))
 
 
+def transaction_approvals(spark: SparkSession, tables_dir: str, limit: int = 0) -> DataFrame:
+    """Every valid transaction in log order: accepted, or refused because it would take the account below ``limit``.
+
+    Deposits are always accepted; a refused withdrawal changes nothing.
+    """
+    valid = valid_keyed(decode(read_topic(spark, tables_dir, TOPIC))).select("seq", "key", "amount")
+    run = fold_in_order(valid, GuardedBalance(limit), seq_buckets(read_topic(spark, tables_dir, TOPIC)), value="amount", after="balance")
+    accepted = (F.col("amount") >= 0) | (F.col("balance") != F.col("before"))
+    return run.select("seq", "key", F.col("amount").cast("int").alias("amount"), accepted.alias("accepted"), "balance")
+
+
+def statement_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily closing balances that transactions arriving after the end of the day have changed.
+
+    ``published`` is what the closing balance was when the day ended.  A late
+    transaction misses in it on all days from its own up to the one before its
+    arrival, so the log is reduced to one row per account, day and day of arrival
+    before balances are summed over days.
+    """
+    amount, arrived = F.col("amount").cast("long"), F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int")
+    day = F.floor(F.col("time_ms") / 86_400_000).cast("int")
+    sums = valid_keyed(decode(read_topic(spark, tables_dir, TOPIC))).groupBy("key", day.alias("dated"), arrived.alias("arrived")).agg(F.sum(amount).alias("amount"))
+    # An amount belongs to the closing balances from its day on, and to the published ones from the day on by whose end it was there.
+    moves = sums.select("key", F.explode(F.array(
+        F.struct(F.col("dated").alias("day"), F.col("amount").alias("closing"), F.lit(0).cast("long").alias("published"), F.lit(True).alias("shown")),
+        F.struct(F.greatest("dated", "arrived").alias("day"), F.lit(0).cast("long").alias("closing"), F.col("amount").alias("published"), F.lit(False).alias("shown")))).alias("m")).select("key", "m.*")
+    days = moves.groupBy("key", "day").agg(F.sum("closing").alias("closing"), F.sum("published").alias("published"), F.max("shown").alias("shown"))
+    upto = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = days.select("key", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day")).alias("day"), "shown",
+                         F.sum("published").over(upto).alias("published"), F.sum("closing").over(upto).alias("closing"))
+    return totals.where("shown and published != closing").select("key", "day", "published", "closing", (F.col("closing") - F.col("published")).alias("difference"))
+
+
 # The results of the pipelines above stated in SQL (DuckDB), for the tests.  ``tx`` decodes every
 # record once: amount and time are checked the same way as
 # keyflow.functions.transactions.
@@ -484,3 +519,31 @@ SELECT key, count(*) FILTER (WHERE again) AS redeliveries, sum(amount)::BIGINT A
        -sum(amount) FILTER (WHERE again)::BIGINT AS correction, (sum(amount) - sum(amount) FILTER (WHERE again))::BIGINT AS corrected_balance
 FROM marked GROUP BY key HAVING count(*) FILTER (WHERE again) > 0
 """
+
+TRANSACTION_APPROVALS_SQL = DECODED_TRANSACTIONS_SQL.replace("WITH rec", "WITH RECURSIVE rec", 1) + """
+, n AS (SELECT seq, key, amount, row_number() OVER (PARTITION BY key ORDER BY seq) AS i FROM valid),
+run AS (
+  SELECT seq, key, amount, i, amount >= 0 AS accepted, greatest(amount, 0)::BIGINT AS balance FROM n WHERE i = 1
+  UNION ALL
+  SELECT n.seq, n.key, n.amount, n.i, n.amount >= 0 OR r.balance + n.amount >= 0,
+         r.balance + CASE WHEN n.amount >= 0 OR r.balance + n.amount >= 0 THEN n.amount ELSE 0 END
+  FROM run r JOIN n ON n.key = r.key AND n.i = r.i + 1)
+SELECT seq, key, amount, accepted, balance FROM run
+"""
+
+STATEMENT_RESTATEMENTS_SQL = DECODED_TRANSACTIONS_SQL + """
+, days AS (SELECT DISTINCT key, CAST(time AS DATE) AS day FROM valid),
+sums AS (
+  SELECT d.key, d.day, sum(v.amount)::BIGINT AS closing,
+         coalesce(sum(v.amount) FILTER (WHERE epoch_us(v.ts) < epoch_us((d.day + 1)::TIMESTAMP)), 0)::BIGINT AS published
+  FROM days d JOIN valid v ON v.key = d.key AND CAST(v.time AS DATE) <= d.day GROUP BY d.key, d.day)
+SELECT key, day, published, closing, closing - published AS difference FROM sums WHERE published != closing
+"""
+
+_STATES_SQL = ", ".join(f"s{i} AS (SELECT key, balance, last_updated FROM (" + _BAL_SELECT.replace(
+    "{src}", f"(SELECT * FROM valid WHERE seq <= (SELECT min(seq) + {i} * (max(seq) - min(seq)) // 3 FROM bank_transactions))") + "))" for i in (1, 2))
+
+BALANCE_STATE_CHANGES_SQL = DECODED_TRANSACTIONS_SQL + ", " + _STATES_SQL + """
+SELECT s2.key, s1.balance AS balance_before, s1.last_updated AS last_updated_before, s2.balance, s2.last_updated FROM s2 LEFT JOIN s1 ON s1.key = s2.key
+WHERE s1.balance IS DISTINCT FROM s2.balance OR s1.last_updated IS DISTINCT FROM s2.last_updated
+"""

@@ -21,6 +21,7 @@ from keyflow.operators.scan import Running, running_aggregate, seq_buckets
 from keyflow.plans.balances import DECODED_TRANSACTIONS_SQL, decode, valid_keyed
 from keyflow.session import run_folder
 from keyflow.sinks.files import stored
+from keyflow.sinks.ledger import Kept, Ledger
 from keyflow.sources.topics import read_topic
 
 TOPIC = "purchases"
@@ -65,16 +66,16 @@ def purchase_enrichment_outputs(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Both outputs from one read of the purchases, committed together.
 
-    Rows are tagged ``join`` (hits) and ``left-join`` (all) and written as
-    one table partitioned by ``output``: a single job commit publishes both.
+    Rows are tagged ``join`` (hits) and ``left-join`` (all) and written by one job,
+    and one entry in a ledger makes them visible.  A job that is started again
+    with the same ``out_dir`` goes on from there: it writes what was not committed,
+    and otherwise returns what is there.
     """
-    out = _out(spark, out_dir, "purchase_enrichment")
-    e = enriched(spark, tables_dir)
-    outputs = F.when(F.col("hit"), F.array(F.lit(JOIN_OUTPUT), F.lit(LEFT_OUTPUT))).otherwise(
-        F.array(F.lit(LEFT_OUTPUT)))
-    tagged = e.select(F.explode(outputs).alias("output"), "seq", "key", "value")
-    return stored(tagged, f"{out}/outputs", partition_by=["output"]).select(
-        "output", "seq", "key", "value")
+    tables = Ledger(spark, _out(spark, out_dir, "purchase_enrichment"), {"outputs": Kept("output string, seq long, key string, value string", partition_by=("output",))})
+    if not tables.last().number:
+        outputs = F.when(F.col("hit"), F.array(F.lit(JOIN_OUTPUT), F.lit(LEFT_OUTPUT))).otherwise(F.array(F.lit(LEFT_OUTPUT)))
+        tables.commit(1, {"outputs": enriched(spark, tables_dir).select(F.explode(outputs).alias("output"), "seq", "key", "value")})
+    return tables.read("outputs")
 
 
 def purchase_enrichment_inner(spark: SparkSession, tables_dir: str,

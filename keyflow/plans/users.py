@@ -17,8 +17,9 @@ from pyspark.sql import types as T
 
 from keyflow.functions.profiles import email_domain, field_count, has_email
 from keyflow.operators.aggregates import table_regroup_snapshot
+from keyflow.operators.lifetimes import reduce_current_rows
 from keyflow.operators.records import table_filter, table_map_values
-from keyflow.operators.scan import Running, running_aggregate, seq_buckets
+from keyflow.operators.scan import Running, previous_value, running_aggregate, seq_buckets
 from keyflow.operators.joins import table_join
 from keyflow.operators.tables import (as_of_column, compact_log, latest_micros, table_as_of,
                                       table_changelog, table_snapshot, table_versions)
@@ -105,6 +106,28 @@ def profile_fields_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _by_domain(spark, tables_dir, field_count, "fields")
 
 
+def domain_owner_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The owner of each email domain, its longest-standing current user, after every record that concerns it.
+
+    A user has been in a domain since the record that brought them there from
+    elsewhere.  The owner is null once the domain is empty.
+    """
+    raw = profiles(spark, tables_dir)
+    buckets = seq_buckets(raw)
+    log = raw.where("key is not null").select("seq", "key", "value")
+    came = previous_value(log.withColumn("domain", email_domain(F.col("value"))), ["key"], F.col("domain"), "was", buckets)
+    joined = F.when(~F.col("domain").eqNullSafe(F.col("was.value")), F.col("seq"))
+    members = running_aggregate(came.withColumn("entry", joined), ["key"], ["seq"], [Running("since", "max", F.col("entry"))], buckets)
+    found = reduce_current_rows(members, email_domain, F.struct("since", "key"), F.min, buckets, group="domain", out="first")
+    return found.select("seq", "domain", F.col("first.key").alias("owner"))
+
+
+def longest_profile_by_domain_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The length of the longest current profile per email domain after every record that concerns it."""
+    raw = profiles(spark, tables_dir)
+    return reduce_current_rows(raw, email_domain, F.length("value"), F.max, seq_buckets(raw), group="domain", out="length")
+
+
 def _colour_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_colour_changelog(parse_votes(read_topic(spark, tables_dir, "colour_votes")))
 
@@ -236,3 +259,14 @@ col AS (SELECT "user", arg_max(colour, seq) AS colour FROM votes
 SELECT coalesce(prof."user", col."user") AS "user", profile, colour
 FROM prof FULL OUTER JOIN col ON prof."user" = col."user"
 """
+
+_MEMBERS_SQL = _LOG_SQL + _DOMAIN_SQL + """
+, v AS (SELECT *, lag(domain) OVER w AS was, lead(seq) OVER w AS until FROM dom WINDOW w AS (PARTITION BY key ORDER BY seq)),
+m AS (SELECT *, max(CASE WHEN domain IS DISTINCT FROM was THEN seq END) OVER (PARTITION BY key ORDER BY seq) AS since FROM v),
+asked AS (SELECT seq, domain FROM m WHERE domain IS NOT NULL UNION SELECT seq, was FROM m WHERE was IS NOT NULL),
+found AS (SELECT a.seq, a.domain, m.key, m.value, m.since FROM asked a LEFT JOIN m ON m.domain = a.domain AND m.seq <= a.seq AND coalesce(m.until > a.seq, true))
+"""
+
+DOMAIN_OWNER_UPDATES_SQL = _MEMBERS_SQL + "SELECT seq, domain, arg_min(key, since) AS owner FROM found GROUP BY seq, domain"
+
+LONGEST_PROFILE_BY_DOMAIN_UPDATES_SQL = _MEMBERS_SQL + "SELECT seq, domain, max(length(value))::INTEGER AS length FROM found GROUP BY seq, domain"

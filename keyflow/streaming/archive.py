@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflow.session import run_folder
-from keyflow.sinks.files import read_table, stored
+from keyflow.sinks.files import read_table
+from keyflow.sinks.ledger import Kept, Ledger
 from keyflow.sources.topics import TOPIC_SCHEMA, read_topic, read_topic_stream
 from keyflow.streaming.runtime import run_to_end, start
 
@@ -47,15 +48,19 @@ def purchases_archive(spark: SparkSession, tables_dir: str, out_dir: str | None
 def purchases_archive_erasure(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The purchase archive without what users had bought before they were deleted.
 
-    The archive is rewritten next to the old one in one commit, so a job that
-    fails midway leaves the archive whole; readers move to ``out/erased``.
+    The archive is rewritten next to the old one, and one entry in a ledger moves
+    readers to it, so a job that fails midway leaves the archive whole.  Run again
+    with the same ``out_dir`` it erases anew, with what has been archived and
+    deleted since.
     """
     out = out_dir or run_folder(spark, "purchases_archive_erasure")
     kept = purchases_archive(spark, tables_dir, out)
     deletes = (read_topic(spark, tables_dir, "user_profiles").where("key is not null and value is null")
                .groupBy("key").agg(F.max("seq").alias("deleted")))
     left = kept.join(deletes, "key", "left").where("deleted is null or seq > deleted").select(*kept.columns)
-    return stored(left, f"{out}/erased", partition_by=["day"])
+    tables = Ledger(spark, f"{out}/erased", {"archive": Kept("seq long, msg_id long, ts timestamp, key string, value string, day date", partition_by=("day",))})
+    tables.commit(tables.last().number + 1, {"archive": left}, replaced=["archive"])
+    return tables.read("archive")
 
 
 PURCHASES_ARCHIVE_SQL = """

@@ -7,8 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from keyflow.plans import balances, purchases
 from keyflow.sinks import files, ledger
 from keyflow.sinks.ledger import Kept, Ledger
+from keyflow.streaming import archive
+from tables import write_topic
 
 
 def sums(rows):
@@ -65,3 +68,25 @@ def test_small_files_are_created_once_and_whole(spark, tmp_path):
         files.create_file(spark, path, "2")
     assert files.read_file(spark, path) == "é 1"
     assert [f for f in os.listdir(tmp_path / "new") if f[0] not in "._"] == ["a.json"]
+
+
+def test_jobs_with_several_outputs_can_be_started_again(spark, tmp_path, monkeypatch):
+    (tmp_path / "src").mkdir()
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    write_topic(src, "user_profiles", [(0, "ines", "First=Ines"), (9, "omar", None)])
+    write_topic(src, "purchases", [(2, "ines", "Kettle (1)"), (3, "omar", "Rope (2)")])
+    write_topic(src, "bank_transactions", [(1, "ines", '{"amount":5,"time":"2026-03-01T00:00:00Z"}')])
+    jobs = (purchases.purchase_enrichment_outputs, balances.transaction_stats_peek, archive.purchases_archive_erasure)
+    real = ledger.create_file
+
+    def lost(*_):
+        raise ConnectionError("lost before the ledger was written")
+
+    for job, n in zip(jobs, (3, 1, 1)):
+        own = f"{out}/{job.__name__}"
+        monkeypatch.setattr(ledger, "create_file", lost)
+        with pytest.raises(ConnectionError):
+            job(spark, src, out_dir=own)
+        monkeypatch.setattr(ledger, "create_file", real)
+        first = job(spark, src, out_dir=own).collect()
+        assert len(first) == n and sorted(job(spark, src, out_dir=own).collect()) == sorted(first)
