@@ -8,6 +8,7 @@ is merged, first within the task and then across tasks.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -31,42 +32,65 @@ PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 MERGE_GROUP = 2_000
 
 
+#: How the byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Longest run without white space, or of it, that is left to the merge table.
+LONGEST = 10_000
+
+
+def merge_ranks(path: str) -> dict[bytes, int] | None:
+    """The bytes of every token of a byte-level ``tokenizers`` file with its id.
+
+    None if merging by these ids would not be the same: when the file does
+    anything besides, or its merges are in another order than its ids.
+    """
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    model, before = spec["model"], spec["pre_tokenizer"] or {}
+    if spec["normalizer"] or before.get("type") != "ByteLevel" or before.get("add_prefix_space") or before.get("use_regex") is False:
+        return None
+    merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    # Bytes that can't be printed are written as the characters from 256 on.
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    special = {t["content"] for t in spec["added_tokens"]}
+    return {bytes(map(of.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special} if merged == sorted(merged) else None
+
+
 class Tokenizer:
-    """Token ids of texts through a ``tokenizers`` file, each distinct word encoded once.
+    """Token ids of texts as a ``tokenizers`` file defines them.
 
-    The byte-level splitter never joins a word with the white space after it,
-    so a text's ids are those of its pieces ``<white space><word>`` in a row.
-    Texts holding a special token's string, or control characters on which
-    definitions of white space differ, are encoded whole.
+    Texts go through the file's merge table where it has a plain one, which is
+    several times faster and gives the same ids.  Texts holding a special token's
+    string, a very long run of one kind, or control characters on which definitions
+    of white space differ, are left to the ``tokenizers`` library.
     """
 
-    def __init__(self, path: str, most: int = 700_000):
+    def __init__(self, path: str):
+        import tiktoken
         import tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = tokenizers.Tokenizer.from_file(path)
         special = [t.content for t in self.model.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(["[\x1c-\x1f]", *map(re.escape, special)]))
-        self.words = re.compile(r"\s*\S+|\s+")
-        self.known: dict[str, bytes] = {}
-        self.most = most
+        self.apart = [*"\x1c\x1d\x1e\x1f\x85", *special]
+        self.long = re.compile(r"\S{%d}|\s{%d}" % (LONGEST, LONGEST))
+        ranks = merge_ranks(path)
+        self.merges = ranks and tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _ids(self, text: str) -> list[int]:
+        if not self.merges or any(x in text for x in self.apart) or (len(text) >= LONGEST and self.long.search(text)):
+            return self.model.encode(text, add_special_tokens=False).ids
+        return self.merges.encode_ordinary(text)
 
     def encode(self, batch: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        split = [[] if self.whole.search(t) else self.words.findall(t) for t in batch]
-        if len(self.known) > self.most:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for word, ids in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(ids.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) if words or not text else
-                np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-                for text, words in zip(batch, split)]
+        return [np.array(self._ids(text), "<u4").tobytes() for text in batch]
 
 
 @lru_cache(maxsize=1)
 def tokenizer_at(path: str) -> Tokenizer:
-    """The tokenizer of ``path``, kept with the words it knows while a worker lives."""
+    """The tokenizer of ``path``, kept while a worker lives."""
     return Tokenizer(path)
 
 
