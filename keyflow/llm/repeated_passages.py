@@ -10,8 +10,9 @@ The first digit is chosen so that neighbouring suffixes share it: the
 smallest-hashed run of 64 bytes inside a window.  Windows with the same
 content have it in the same place, so one row stands for all neighbouring
 windows around it.  Groups whose rows agree in all their bytes are finished
-at once; small groups are finished in one task; only large ones are split by
-further digits, each pass halving the range of windows that a row stands for.
+at once.  The others go on to further digits: those that fit into a task are
+ordered there, digit by digit down to the depth of a window, and larger ones are
+split between tasks, each pass halving the range of windows that a row stands for.
 """
 
 from __future__ import annotations
@@ -27,8 +28,12 @@ from keyflow.llm.batches import boxed, column, map_texts, saved
 from keyflow.session import ship_package
 
 DIGIT = 64
-#: Largest group that one task finishes.
+#: Bytes of the digits by which a task orders the windows of a group.
+STEP = 50
+#: Largest group whose passes take place in one task.
 GROUP = 20_000
+#: A digit with more than this part of all rows is frequent.
+SPREAD = 1_000
 #: Longer texts are searched in overlapping parts of this many bytes.
 PART = 1 << 20
 
@@ -102,17 +107,35 @@ KEY = ("text_key", "text_size")
 ROW = "text_key long, text_size long, digit long, whole long, start long, end long, at long"
 
 
+def _once_each(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row per digit and content of a text, and the stretches covered by those that the text repeats.
+
+    ``rows`` are lines of digit, whole, start, end and place.  A text that repeats
+    a short pattern has a row per byte, of which a few are left.
+    """
+    order = np.lexsort((rows[2], rows[1], rows[0]))
+    same = (rows[0, order[1:]] == rows[0, order[:-1]]) & (rows[1, order[1:]] == rows[1, order[:-1]])
+    again = np.sort(order[np.r_[False, same] | np.r_[same, False]]) if len(order) else order
+    start, end = rows[2, again], np.maximum.accumulate(rows[3, again]) if len(again) else rows[3, again]
+    new = np.r_[True, start[1:] > end[:-1]] if len(again) else np.empty(0, bool)
+    first = np.flatnonzero(new)
+    last = np.r_[first[1:], len(again)] - 1 if len(again) else first
+    return rows[:, np.sort(order[np.r_[True, ~same]])] if len(order) else rows, np.stack([start[first], end[last]])
+
+
 def _digits(texts: DataFrame, length: int) -> DataFrame:
+    """The rows of all texts; those without a digit are stretches repeated within their own text."""
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found, owners = [], []
+        found, owners, settled = [np.empty((5, 0), np.int64)], [np.empty(0, np.int64)], [np.empty(0, bool)]
         for owner, text in enumerate(column(batch, "text").to_pylist()):
             for start, part in _parts(text.encode(), length):
                 digit, whole, first, last, at = first_digits(part, length)
-                owners.append(np.full(len(digit), owner))
-                found.append(np.stack([digit, whole, first + start, last + start + length, at + start]))
-        owner = pa.array(np.concatenate(owners) if owners else np.empty(0, np.int64))
-        values = np.concatenate(found, axis=1) if found else np.empty((5, 0), np.int64)
-        return pa.RecordBatch.from_arrays([*(column(batch, k).take(owner) for k in KEY), *map(pa.array, values)],
+                own, repeated = _once_each(np.stack([digit, whole, first + start, last + start + length, at + start]))
+                found += [own, np.pad(repeated, ((2, 1), (0, 0)))]
+                settled += [np.zeros(own.shape[1], bool), np.ones(repeated.shape[1], bool)]
+                owners.append(np.full(own.shape[1] + repeated.shape[1], owner))
+        owner, values, done = pa.array(np.concatenate(owners)), np.concatenate(found, axis=1), np.concatenate(settled)
+        return pa.RecordBatch.from_arrays([*(column(batch, k).take(owner) for k in KEY), pa.array(values[0], mask=done), *map(pa.array, values[1:])],
                                           names=[*KEY, "digit", "whole", "start", "end", "at"])
 
     return saved(map_texts(texts.select(*KEY, "text"), rows, ROW), "suffixes")
@@ -126,9 +149,13 @@ def _sorted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     row per distinct content goes on, with their number ``n``, to be compared
     in the parts that may still be shared.
     """
-    groups = (rows.groupBy("digit").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
-              .where("n > 1").select("digit", (F.col("least") == F.col("most")).alias("same")))
-    shared = saved(rows.join(groups, "digit"), "shared")
+    rows = rows.where("digit is not null")
+    groups = saved(rows.groupBy("digit").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
+                   .where("n > 1").select("digit", "n", (F.col("least") == F.col("most")).alias("same")), "groups")
+    # Rows of a frequent digit stay where they are.  No more than SPREAD digits can be that frequent.
+    frequent = F.col("n") > rows.count() // SPREAD
+    often, seldom = F.broadcast(groups.where(frequent).drop("n")), groups.where(~frequent).drop("n")
+    shared = saved(rows.join(often, "digit").unionByName(rows.join(often, "digit", "left_anti").join(seldom, "digit")), "shared")
     rest = [c for c in rows.columns if c not in ("digit", "whole")]
     distinct = saved(shared.where("not same").groupBy("digit", "whole")
                      .agg(F.count("*").alias("copies"), F.min(F.struct(*rest)).alias("row")), "distinct")
@@ -138,24 +165,39 @@ def _sorted(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return settled, saved(distinct.select("digit", "whole", "row.*").join(sizes, "digit"), "open")
 
 
-def _window_hashes(contents: list[bytes], length: int) -> np.ndarray:
-    """The hashes of all windows, one content after the other."""
+def _window_digits(contents: list[bytes], length: int) -> np.ndarray:
+    """The digits of all windows, the most significant first, one content after the other."""
     sizes = np.array([len(c) for c in contents], np.int64)
     inside = np.arange(sizes.sum()) < np.repeat(np.cumsum(sizes) - length + 1, sizes)
-    place = np.flatnonzero(inside)
-    return ByteRuns(b"".join(contents)).of(place, place + length)
+    place, runs = np.flatnonzero(inside), ByteRuns(b"".join(contents))
+    return np.stack([runs.of(place + k, place + min(k + STEP, length)) for k in range(0, length, STEP)])
+
+
+def equal_windows(digits: np.ndarray) -> np.ndarray:
+    """Which windows are equal to another one, by passes over their ``digits``.
+
+    Each pass orders what is left by group and digit.  A window that is alone with
+    its digit leaves; the groups left after the last pass are equal windows.
+    """
+    left, group = np.arange(digits.shape[1]), np.zeros(digits.shape[1], np.uint64)
+    for digit in digits:
+        key = (digit[left] ^ group) * _MIX
+        order = np.argsort(key, kind="stable")
+        same = key[order[1:]] == key[order[:-1]]
+        shared = np.r_[False, same] | np.r_[same, False] if len(left) else np.empty(0, bool)
+        group = np.cumsum(np.r_[True, ~same]).astype(np.uint64)[shared] * _MIX if len(left) else group
+        left = left[order][shared]
+    again = np.zeros(digits.shape[1], bool)
+    again[left] = True
+    return again
 
 
 def repeated_runs(contents: list[bytes], length: int) -> list[list[tuple[int, int]]]:
     """Per content, the maximal stretches covered by windows that occur twice or more in all."""
-    found = [_window_hashes(contents[i:i + 1000], length) for i in range(0, len(contents), 1000)]
-    hashes = np.concatenate(found) if found else np.empty(0, np.uint64)
+    found = [_window_digits(contents[i:i + 1000], length) for i in range(0, len(contents), 1000)]
+    again = equal_windows(np.concatenate(found, axis=1)) if found else np.empty(0, bool)
     counts = np.array([max(len(c) - length + 1, 0) for c in contents], np.int64)
     start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    order = np.argsort(hashes, kind="stable")
-    equal = hashes[order[1:]] == hashes[order[:-1]]
-    again = np.zeros(len(hashes), bool)
-    again[order[1:][equal]] = again[order[:-1][equal]] = True
     out: list[list[tuple[int, int]]] = [[] for _ in contents]
     owner = np.repeat(np.arange(len(contents)), counts)[again]
     start = start[again]
@@ -230,7 +272,9 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     """
     ship_package(texts.sparkSession)
     long_enough = texts.where(F.octet_length("text") >= length)
-    spans, rows = _sorted(_digits(long_enough, length))
+    digits = _digits(long_enough, length)
+    spans, rows = _sorted(digits)
+    spans = spans.unionByName(digits.where("digit is null").select(*KEY, "start", "end"))
     wanted = rows.groupBy(*KEY).agg(F.collect_list(F.struct("digit", "whole", "start", "end", "at", "n")).alias("rows"))
     # the bytes that the windows of a row cover
     rows = (long_enough.join(wanted, list(KEY)).select(*KEY, F.encode("text", "utf-8").alias("data"), F.explode("rows").alias("r"))
