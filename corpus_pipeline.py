@@ -27,28 +27,40 @@ def _measured(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules or those learnt from the labelled ones."""
+    """Drop documents that fail the base rules or those learnt from the labelled ones.
+
+    Null, empty and very short texts fail; repeated rows stay or go together.
+    """
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
     return drop_low_quality(docs, fit_rules(docs, labels))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates.
+
+    Texts without words belong to no group and stay, as do rows without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 200 bytes or more that also stand elsewhere."""
+    """Cut passages of 200 bytes or more that also stand elsewhere.
+
+    Every row stays, if only with what is left of its text; null stays null.
+    """
     return _measured(without_repeats(docs), docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by their kind."""
+    """Replace credentials by their kind; all rows stay, and null stays null."""
     return _measured(mask_secrets(docs), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 1024 tokens."""
+    """Tokenize the documents and pack them into sequences of 1024 tokens.
+
+    A null or empty text is the end token alone; repeated rows are packed each.
+    """
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
