@@ -264,14 +264,21 @@ def balance_quantiles_approx(spark: SparkSession, tables_dir: str,
         F.col("balance").cast("long").alias("balance"))
 
 
+STATS = "records long, amount_sum long, amount_min int, amount_max int"
+
+
+def observed_transactions(spark: SparkSession, out: str) -> Ledger:
+    """The tables ``rows`` and ``stats`` that :func:`transaction_stats_peek` writes below ``out``."""
+    return Ledger(spark, out, {"rows": Kept("seq long, key string, amount int"), "stats": Kept(STATS)})
+
+
 def transaction_stats_peek(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Decoded records passed through unchanged; count, sum, min and max of the
     amount are observed by the same pass that writes the rows.  One entry in a
     ledger makes ``rows`` and ``stats`` visible together; started again with the
     same ``out_dir``, the job returns what it has committed."""
-    stats = "records long, amount_sum long, amount_min int, amount_max int"
-    tables = Ledger(spark, _out(spark, out_dir, "transaction_stats_peek"), {"rows": Kept("seq long, key string, amount int"), "stats": Kept(stats)})
+    tables = observed_transactions(spark, _out(spark, out_dir, "transaction_stats_peek"))
     if not tables.last().number:
         d = decode(read_topic(spark, tables_dir, TOPIC))
         rows = d.where(F.col("reason").isNull()).select("seq", "key", "amount")
@@ -280,7 +287,7 @@ def transaction_stats_peek(spark: SparkSession, tables_dir: str,
                               F.min("amount").alias("amount_min"), F.max("amount").alias("amount_max"))
         folder, _ = tables.write("rows", observed)
         found = seen.get
-        tables.commit(1, {"rows": folder, "stats": spark.createDataFrame([tuple(found.get(f.split()[0]) for f in stats.split(", "))], stats)})
+        tables.commit(1, {"rows": folder, "stats": spark.createDataFrame([tuple(found.get(f.split()[0]) for f in STATS.split(", "))], STATS)})
     return tables.read("rows")
 
 

@@ -66,6 +66,11 @@ def run_to_end(*queries: StreamingQuery, timeout_s: float | None = None) -> None
             raise q.exception()
 
 
+def run_for_state(batch: DataFrame) -> None:
+    """Run a batch whose output is committed already: its operators still have to bring their state up to date."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class UpdatedTable:
     """A table published as updates: each micro-batch gives the new rows of the keys it changed.
 
@@ -85,7 +90,8 @@ class UpdatedTable:
 
     def publish(self, batch: DataFrame, batch_id: int) -> None:
         """The ``foreachBatch`` function of the job."""
-        self.ledger.commit(batch_id + 1, {"updates": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))})
+        if not self.ledger.commit(batch_id + 1, {"updates": batch.withColumn("batch_id", F.lit(batch_id).cast("long"))}):
+            run_for_state(batch)
 
     def read(self) -> DataFrame:
         return self._latest(self.ledger.read("updates")).select(*self.columns)

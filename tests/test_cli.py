@@ -6,6 +6,7 @@ import pytest
 
 from keyflow import cli, session
 from keyflow.plans import words
+from keyflow.streaming.runtime import UpdatedTable
 from tables import write_topic
 
 
@@ -26,9 +27,10 @@ def test_the_package_is_shipped_whatever_the_checkpoint_address(spark, monkeypat
 
 
 def test_read_errors_other_than_a_missing_folder_are_raised(spark, tmp_path):
-    from keyflow.streaming.runtime import latest_updates
-    assert latest_updates(spark, str(tmp_path / "none"), ["k"], "k string, v long").collect() == []
-    (tmp_path / "batch_id=0").mkdir()
-    (tmp_path / "batch_id=0" / "part-0.parquet").write_text("not a table")
+    table = UpdatedTable(spark, str(tmp_path), ["k"], "k string, v long")
+    assert table.read().collect() == []
+    table.publish(spark.createDataFrame([("a", 1)], "k string, v long"), 0)
+    part = next((tmp_path / "updates").glob("*/part-*.parquet"))
+    part.write_text("not a table")
     with pytest.raises(Exception):
-        latest_updates(spark, str(tmp_path), ["k"], "k string, v long").collect()
+        table.read().collect()

@@ -84,7 +84,7 @@ def test_balances_and_what_surrounds_them(spark, tmp_tables):
     assert rows(balances.transaction_amount_bands(spark, tmp_tables).select("seq", "band")) == sort_rows([(1, "medium"), (5, "small"), (7, "medium"), (9, "large")])
     out = f"{tmp_tables}/out"
     balances.transaction_stats_peek(spark, tmp_tables, out)
-    assert rows(spark.read.parquet(f"{out}/stats")) == [(6, 510, -55, 500)]
+    assert rows(balances.observed_transactions(spark, out).read("stats")) == [(6, 510, -55, 500)]
 
 
 def test_a_redelivered_payment_counts_once(spark, tmp_tables):
