@@ -15,6 +15,8 @@ from keyflow.sinks.files import write_table
 #: Bytes of text handled at once inside a task.  Long texts form small
 #: batches, so working memory does not follow the number of rows in a batch.
 BATCH_BYTES = 2_000_000
+#: Characters of the longest key that a :class:`Memo` keeps.
+LONG = 64
 
 
 def text_batches(batches: Iterable[pa.RecordBatch], text: str = "text",
@@ -84,7 +86,9 @@ class Memo(dict):
     """Remembers the result of ``make`` for up to ``most`` keys, then starts afresh.
 
     Natural text repeats its words, so work done once per distinct word is
-    small next to the text; the bound keeps a task's memory fixed.
+    small next to the text.  A key of over :data:`LONG` characters, such as a
+    line of a language written without spaces, hardly comes again and is not
+    kept, so the bound on the keys also bounds a task's memory.
     """
 
     def __init__(self, make: Callable, most: int = 400_000):
@@ -92,7 +96,10 @@ class Memo(dict):
         self.make, self.most = make, most
 
     def __missing__(self, key):
+        value = self.make(key)
+        if len(key) > LONG:
+            return value
         if len(self) >= self.most:
             self.clear()
-        self[key] = value = self.make(key)
+        self[key] = value
         return value

@@ -40,9 +40,7 @@ class PieceCodec:
         value = {i: b for b, i in self.bytes.items()}
         self.surface = [names[i].replace(SPACE, " ").encode() if plain[i] else
                         bytes([value[i]]) if i in value else b"" for i in every]
-        self.ids = Memo(lambda c: [self.bytes[b] for b in c.encode()])  # a character without a piece
-        self.ids.update((names[i], [i]) for i in every if plain[i])
-        self.ids.most += len(self.ids)
+        self.ids = {names[i]: [i] for i in every if plain[i]}
         self.matches = ahocorasick.Automaton()
         self.halves: dict[str, tuple[str, str]] = {}
         for piece in self.score:
@@ -139,7 +137,8 @@ class PieceCodec:
         # Pieces made of spaces share one score, so their merges depend on
         # what lies further left; such chunks are merged outright.
         pieces = self.merged(chunk) if SPACE * 2 in chunk else self.split(chunk)
-        return np.array([i for p in pieces for i in self.ids[p]], "<i4").tobytes()
+        # a character without a piece is spelt by its bytes
+        return np.array([i for p in pieces for i in self.ids.get(p) or [self.bytes[b] for b in p.encode()]], "<i4").tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, closed by the end id."""

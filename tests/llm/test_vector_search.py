@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from keyflow.llm.vector_search import nearest_vectors
 ROWS = "vec_id long, embedding array<float>, label int"
 
 
-@pytest.mark.parametrize("tile", [4096, 16])
-def test_best_rows_equal_those_of_all_products(spark, monkeypatch, tile):
-    monkeypatch.setattr(vector_search, "VECTORS", tile)
-    monkeypatch.setattr(vector_search, "QUERIES", tile)
+@pytest.mark.parametrize(("tile", "block"), [(8_000_000, 2048), (128, 2048), (800, 7)])
+def test_best_rows_equal_those_of_all_products(spark, monkeypatch, tile, block):
+    monkeypatch.setattr(vector_search, "TILE", tile)
+    # the blocks are cut in the workers, which have a module of their own
+    best = partial(vector_search.best_matches, block=block)
+    monkeypatch.setattr(vector_search, "best_matches", best)
     rng = np.random.default_rng(1)
     x = rng.normal(size=(400, 8)).round(1).astype(np.float32)
     x[100:260] = x[100]  # many equal rows
@@ -33,3 +37,14 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, got.collect())) == [(0, 1, 10, 256 * e9), (0, 2, 1, 256 * 128), (0, 3, 8, -256), (10, 1, 0, 256 * e9), (10, 2, 0, 256 * e9),
                                                  (10, 3, 1, 128 * e9), (10, 4, 8, -e9 + 256 * 768), (20, 1, 6, 65536)]
     assert nearest_vectors(spark.createDataFrame([], ROWS), F.col("vec_id") == 0).collect() == []
+
+
+def test_scores_beyond_64_bits_are_an_error():
+    def tile(*vectors):
+        return pa.table({"vec_id": list(range(len(vectors))), "embedding": pa.array(vectors, pa.list_(pa.float64()))})
+
+    vectors = tile([9.0, 9.0], [2.0 ** 40, 0.0], [2.0 ** 21, 3.0])
+    found = vector_search.best_matches(tile([2.0 ** 40, 2.0 ** 40]), vectors.slice(2), 1, 1)
+    assert found["score"].to_pylist() == [2 ** 61 + 3 * 2 ** 40]
+    with pytest.raises(OverflowError):
+        vector_search.best_matches(tile([2.0 ** 40, 2.0 ** 40]), vectors, 1, 1)
