@@ -2,26 +2,24 @@
 
 Stage 1 parses the vote stream, quarantines non-valid votes and appends the
 re-keyed valid votes to an intermediate user-to-colour changelog folder.
-Stage 2 reads that folder back as a stream and treats it as a table: per
-user, a state function remembers the current colour and turns each vote
-into signed changes (the old colour -1, the new one +1); a streaming sum
-per colour publishes every changed count, decrements to 0 included.
+Stage 2 reads that folder back as a stream and treats it as a table: it keeps
+every user's current colour, and a batch moves the users it brings from their
+old colours to their new ones.  Every count that a batch touches is published,
+decrements to 0 included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from keyflow.operators.tables import latest_per_key
 from keyflow.plans.colours import parse_votes, user_colour_changelog
-from keyflow.session import run_folder, ship_package
+from keyflow.session import run_folder
+from keyflow.sinks.ledger import Kept, Ledger
 from keyflow.sources.topics import read_topic_stream
-from keyflow.streaming.runtime import UpdatedTable, run_to_end, start
+from keyflow.streaming.runtime import run_to_end, start
 
 TOPIC = "colour_votes"
 CHANGELOG_SCHEMA = T.StructType([
@@ -29,37 +27,6 @@ CHANGELOG_SCHEMA = T.StructType([
     T.StructField("key", T.StringType(), True),
     T.StructField("value", T.StringType(), True),
 ])
-DELTA_SCHEMA = "colour string, delta long"
-STATE_SCHEMA = "colour string, seq long"
-
-
-def colour_changes(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Signed colour changes of one user's new votes, in ``seq`` order.
-
-    Rows of one user may arrive in several chunks and unsorted; votes not
-    newer than the last one applied are ignored, so a replayed record
-    changes nothing.
-    """
-    current, last_seq = state.get if state.exists else (None, None)
-    seqs, values = [], []
-    for pdf in batches:
-        seqs.extend(pdf["seq"].tolist())
-        values.extend(pdf["value"].tolist())
-    colours, deltas = [], []
-    for seq, colour in sorted(zip(seqs, values)):
-        if last_seq is not None and seq <= last_seq:
-            continue
-        if colour != current:
-            if current is not None:
-                colours.append(current)
-                deltas.append(-1)
-            colours.append(colour)
-            deltas.append(1)
-        current, last_seq = colour, int(seq)
-    state.update((current, last_seq))
-    if colours:
-        yield pd.DataFrame({"colour": colours, "delta": pd.array(deltas, dtype="int64")})
 
 
 def stage_one(spark: SparkSession, source_dir: str, out: str,
@@ -75,23 +42,59 @@ def stage_one(spark: SparkSession, source_dir: str, out: str,
     return q1, q2
 
 
-def _published(spark: SparkSession, out: str) -> UpdatedTable:
-    return UpdatedTable(spark, f"{out}/counts", ["colour"], "colour string, count long")
+def tally_tables(spark: SparkSession, out: str) -> Ledger:
+    """``users``: every user's current colour, and the one before their last batch; ``counts``: users
+    per colour after each batch that touched it."""
+    return Ledger(spark, f"{out}/tally", {"users": Kept("seq long, key string, value string, was string", latest_per_key),
+                                          "counts": Kept("batch_id long, colour string, count long", lambda rows: latest_per_key(rows, "colour", "batch_id"))})
+
+
+def moved_users(votes: DataFrame, users: DataFrame) -> DataFrame:
+    """``seq, key, value, was``: the users of a batch of ``votes`` with their new and their old colour.
+
+    Only rows of ``users`` whose user voted are looked at, and a user's votes are
+    reduced to the last one before they are shuffled.  Votes that are not newer
+    than what is known of their user, such as replayed ones, change nothing.
+    """
+    known = users.join(votes.select("key").distinct(), "key", "left_semi").select("seq", "key", "value", F.lit(True).alias("known"))
+    last = F.struct("seq", "value")
+    each = votes.select("seq", "key", "value", F.lit(False).alias("known")).unionByName(known).groupBy("key").agg(
+        F.max(last).alias("now"), F.max(F.when(F.col("known"), last)).alias("before"))
+    return each.select("now.seq", "key", "now.value", F.col("before.value").alias("was"))
+
+
+def changed_counts(votes: DataFrame, moved: DataFrame, counts: DataFrame) -> DataFrame:
+    """``colour, count`` of every colour that the batch voted for or took a user from."""
+    def change(colour: str, by: int, changed: bool = True) -> list[Column]:
+        return [F.col(colour).alias("colour"), F.lit(by).cast("long").alias("count"), F.lit(changed).alias("changed")]
+
+    changes = (moved.select(*change("value", 1)).unionByName(moved.select(*change("was", -1)))
+               .unionByName(votes.select(*change("value", 0)))  # a colour that was left again within the batch
+               .unionByName(counts.select("colour", "count", F.lit(False).alias("changed"))))
+    return changes.where("colour is not null").groupBy("colour").agg(F.sum("count").alias("count"), F.bool_or("changed").alias("changed")).where("changed").drop("changed")
 
 
 def stage_two(spark: SparkSession, out: str, available_now: bool = True):
-    """Read the changelog folder as a table and publish colour counts."""
-    ship_package(spark)
+    """Read the changelog folder as a table and publish colour counts.
+
+    A batch is one commit of :func:`tally_tables`, so users and counts always agree.
+    """
+    def tally(votes: DataFrame, batch_id: int) -> None:
+        tables = tally_tables(votes.sparkSession, out)
+        if tables.at(batch_id + 1):
+            return  # committed by an earlier attempt
+        before = tables.at(batch_id)
+        folder, moved = tables.write("users", moved_users(votes, tables.read("users", before)))
+        counts = changed_counts(votes, moved, published_colour_counts(votes.sparkSession, out))
+        tables.commit(batch_id + 1, {"users": folder, "counts": counts.withColumn("batch_id", F.lit(batch_id).cast("long"))})
+
     log = spark.readStream.schema(CHANGELOG_SCHEMA).parquet(f"{out}/user_colours")
-    deltas = log.groupBy("key").applyInPandasWithState(
-        colour_changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    counts = deltas.groupBy("colour").agg(F.sum("delta").alias("count"))
-    return start(counts, "colour_counts", f"{out}/checkpoints/counts",
-                 mode="update", batch_fn=_published(spark, out).publish, available_now=available_now)
+    return start(log, "colour_counts", f"{out}/checkpoints/counts", batch_fn=tally, available_now=available_now)
 
 
 def published_colour_counts(spark: SparkSession, out: str) -> DataFrame:
-    return _published(spark, out).read()
+    """The current number of users per colour."""
+    return latest_per_key(tally_tables(spark, out).read("counts"), "colour", "batch_id").select("colour", "count")
 
 
 def favourite_colour_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
