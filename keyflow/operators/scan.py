@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 COMBINE = {
@@ -35,13 +36,15 @@ class Running:
 
     ``op`` is ``sum``, ``max`` or ``min``; ``expr`` the per-row input;
     ``inclusive`` whether the current row counts (``False`` gives the value
-    just before the row).
+    just before the row).  With ``ahead`` the measure
+    runs over the rows that follow instead of those before.
     """
 
     name: str
     op: str
     expr: Column
     inclusive: bool = True
+    ahead: bool = False
 
 
 @dataclass(frozen=True)
@@ -55,11 +58,6 @@ class SeqBuckets:
     def bucket(self, seq: Column) -> Column:
         return F.floor((seq - F.lit(self.lo)) / F.lit(self.width)).cast("long")
 
-    def reversed(self) -> "SeqBuckets":
-        """The same cut points over ``-seq``, for scans against log order."""
-        return SeqBuckets(lo=-(self.lo + self.width * self.count - 1), width=self.width,
-                          count=self.count)
-
 
 def default_bucket_count(spark: SparkSession) -> int:
     """Four buckets per shuffle partition: enough to split a hot key across
@@ -112,12 +110,13 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             x = x.withColumn(f"__x_{m.name}", m.expr)
         return x
 
-    d = with_inputs(d)
-    w = Window.partitionBy(*part).orderBy(*order)
-    within = d
+    def scan(by: Sequence[str], along: Sequence[str], m: Running, last: int) -> WindowSpec:
+        ordered = Window.partitionBy(*by).orderBy(*[F.desc(c) if m.ahead else F.asc(c) for c in along])
+        return ordered.rowsBetween(Window.unboundedPreceding, last)
+
+    within = d = with_inputs(d)
     for m in measures:
-        frame = w.rowsBetween(Window.unboundedPreceding,
-                              Window.currentRow if m.inclusive else -1)
+        frame = scan(part, order, m, Window.currentRow if m.inclusive else -1)
         within = within.withColumn(f"__w_{m.name}", _AGG[m.op](f"__x_{m.name}").over(frame))
     # Per-bucket totals.  After a dedupe or row-wise preparation they must
     # come from the shuffled rows (the same exchange, reused at run time);
@@ -126,10 +125,8 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     source = d if (distinct_rows or prepare is not None) else with_inputs(bucketed)
     totals = source.groupBy(*part).agg(
         *[_AGG[m.op](f"__x_{m.name}").alias(f"__t_{m.name}") for m in measures])
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     prefix = totals.select(
-        *part, *[_AGG[m.op](f"__t_{m.name}").over(earlier).alias(f"__p_{m.name}")
-                 for m in measures])
+        *part, *[_AGG[m.op](f"__t_{m.name}").over(scan(keys, [b], m, -1)).alias(f"__p_{m.name}") for m in measures])
     joined = within.join(prefix, on=part, how="left")
     out = joined.select(
         *base_cols,
@@ -158,9 +155,5 @@ def previous_value(df: DataFrame, keys: Sequence[str], value: Column, name: str,
 def next_value(df: DataFrame, keys: Sequence[str], value: Column, name: str,
                buckets: SeqBuckets, seq: str = "seq") -> DataFrame:
     """Add ``name``: ``struct(seq, value)`` of the key's next row by ``seq``, or null."""
-    rseq = "__rseq"
-    d = df.withColumn(rseq, -F.col(seq))
-    holder = F.struct((-F.col(rseq)).alias("seq"), value.alias("value"))
-    out = running_aggregate(d, keys, [rseq], [Running(name, "max", F.struct(F.col(rseq).alias("r"), holder.alias("h")), False)],
-                            buckets.reversed(), seq=rseq)
-    return out.withColumn(name, F.col(f"{name}.h")).drop(rseq)
+    holder = F.struct(F.col(seq).alias("seq"), value.alias("value"))
+    return running_aggregate(df, keys, [seq], [Running(name, "min", holder, False, ahead=True)], buckets, seq=seq)

@@ -192,7 +192,7 @@ def unpaid_purchases(spark: SparkSession, tables_dir: str, window_s: int = DEFAU
     """Purchases with no valid same-user transaction within the window.
 
     Only the nearest transaction before and after a purchase can tell, so both
-    logs are scanned once in either direction of time and no pairs are built.
+    logs are shuffled once and scanned in either direction of time, and no pairs are built.
     """
     p, t = payment_inputs(spark, tables_dir)
     p = p.select(F.col("purchase_seq").alias("seq"), F.col("p_key").alias("key"), F.col("purchase").alias("value"), F.col("p_ts").alias("ts"),
@@ -201,12 +201,11 @@ def unpaid_purchases(spark: SparkSession, tables_dir: str, window_s: int = DEFAU
     both = p.unionByName(t, allowMissingColumns=True).withColumn("at", F.unix_micros("ts"))
     times = [read_topic(spark, tables_dir, topic).select(F.unix_micros("ts").alias("at")) for topic in (TOPIC, TRANSACTIONS)]
     buckets = seq_buckets(times[0].unionByName(times[1]), seq="at")
-    nearest = both.withColumn("first", (~F.col("paid")).cast("int"))  # transactions first at equal times
-    nearest = running_aggregate(nearest, ["key"], ["at", "first"], [Running("before", "max", F.when(F.col("paid"), F.col("at")))], buckets, seq="at")
-    nearest = running_aggregate(nearest.withColumn("back", -F.col("at")), ["key"], ["back", "first"],
-                                [Running("after", "max", F.when(F.col("paid"), F.col("back")))], buckets.reversed(), seq="back")
+    paid_at = F.when(F.col("paid"), F.col("at"))
+    nearest = running_aggregate(both.withColumn("first", (~F.col("paid")).cast("int")), ["key"], ["at", "first"],  # transactions first at equal times
+                                [Running("before", "max", paid_at), Running("after", "min", paid_at, ahead=True)], buckets, seq="at")
     reach = window_s * 1_000_000
-    near = (F.col("at") - F.col("before") <= reach) | (-F.col("after") - F.col("at") <= reach)
+    near = (F.col("at") - F.col("before") <= reach) | (F.col("after") - F.col("at") <= reach)
     return nearest.where(~F.col("paid") & ~F.coalesce(near, F.lit(False))).select("seq", "key", "value", "ts")
 
 
