@@ -21,6 +21,7 @@ from keyflow.operators.lifetimes import reduce_current_rows
 from keyflow.operators.records import table_filter, table_map_values
 from keyflow.operators.scan import Running, previous_value, running_aggregate, seq_buckets
 from keyflow.operators.joins import table_join
+from keyflow.operators.snapshots import Snapshots
 from keyflow.operators.tables import (as_of_column, compact_log, latest_micros, table_as_of,
                                       table_changelog, table_snapshot, table_versions)
 from keyflow.plans.balances import default_as_of
@@ -50,6 +51,21 @@ def user_table_as_of(spark: SparkSession, tables_dir: str, as_of: int | None = N
     return table_as_of(raw, as_of).select("seq", "key", "value")
 
 
+def user_table_from_snapshots(spark: SparkSession, tables_dir: str, as_of: int | None = None, every: int | None = None,
+                              out_dir: str | None = None) -> DataFrame:
+    """The user table after the record at ``as_of``, read from stored snapshots.
+
+    For repeated looks into the past of a long log.  A snapshot is added for every
+    ``every`` log positions (default: a tenth of the log); called again with the
+    same ``out_dir``, the job adds only those that are due since.
+    """
+    raw = profiles(spark, tables_dir)
+    as_of = default_as_of(raw) if as_of is None else as_of
+    snapshots = Snapshots(spark, f"{out_dir or run_folder(spark, 'user_table_from_snapshots')}/snapshots")
+    snapshots.extend(raw, every or seq_buckets(raw, buckets=10).width)
+    return snapshots.as_of(raw, as_of)
+
+
 def user_table_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every change with a key, deletes flagged."""
     return table_changelog(profiles(spark, tables_dir))
