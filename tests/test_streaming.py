@@ -285,3 +285,14 @@ def test_invalid_records_of_histories_are_quarantined(spark, tmp_path):
     assert sorted((r.seq, r.reason, r.value) for r in bad.collect()) == [(2, "bad_json", "not json"), (4, "null_value", None)]
     assert [r.word for r in histories.word_count_updates_stream(spark, src, f"{out}/w").collect()] == ["so"]
     assert [(r.seq, r.reason) for r in histories.word_history(f"{out}/w").quarantine(spark).collect()] == [(2, "null_value")]
+
+
+def test_users_move_once_whatever_is_replayed(spark):
+    votes = spark.createDataFrame([(5, "ann", "red"), (7, "ann", "blue"), (2, "bob", "red"), (6, "eve", "green")], "seq long, key string, value string")
+    users = spark.createDataFrame([(4, "ann", "green", None), (3, "bob", "blue", None), (1, "kim", "red", None)], "seq long, key string, value string, was string")
+    moved = sc.moved_users(votes, users)
+    assert sorted(map(tuple, moved.collect())) == [(3, "bob", "blue", "blue"), (6, "eve", "green", None), (7, "ann", "blue", "green")]
+    counts = spark.createDataFrame([("green", 1), ("blue", 1), ("red", 1)], "colour string, count long")
+    changed = sc.changed_counts(votes, moved, counts)
+    assert sorted(map(tuple, changed.collect())) == [("blue", 2), ("green", 1), ("red", 1)]
+    assert "Python" not in changed._jdf.queryExecution().executedPlan().toString()
