@@ -296,3 +296,13 @@ def test_users_move_once_whatever_is_replayed(spark):
     changed = sc.changed_counts(votes, moved, counts)
     assert sorted(map(tuple, changed.collect())) == [("blue", 2), ("green", 1), ("red", 1)]
     assert "Python" not in changed._jdf.queryExecution().executedPlan().toString()
+
+
+def test_streams_read_tables_that_landed_as_folders(spark, tmp_path):
+    folder = tmp_path / "bank_transactions.parquet"
+    folder.mkdir()
+    paid = '{"amount": %d, "time": "2026-03-01T00:00:0%dZ"}'
+    write_topic(str(folder), "part-0", [(0, "a", paid % (5, 1)), (1, "b", paid % (7, 2))])
+    write_topic(str(folder), "part-1", [(2, "a", paid % (-2, 3)), (3, "a", paid % (9, 4))])
+    state = sb.balance_state_inspect(spark, str(tmp_path), up_to_seq=2, out_dir=str(tmp_path / "out"))
+    assert sort_rows(spark_rows(state)) == [("a", 3, "2026-03-01T00:00:03Z"), ("b", 7, "2026-03-01T00:00:02Z")]
