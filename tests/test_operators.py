@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import sort_rows, spark_rows
-from keyflow.operators import aggregates, records, tables
+from keyflow.operators import aggregates, records, scan, tables
 from keyflow.operators.joins import asof_lookup, table_join, window_pairs
-from keyflow.operators.scan import Running, SeqBuckets, previous_value, running_aggregate
+from keyflow.operators.scan import Running, SeqBuckets, previous_value, running_aggregate, seq_buckets
 
 SCHEMA = "seq long, key string, value string"
 NUM_SCHEMA = "seq long, key string, value int"
@@ -151,6 +151,16 @@ def test_running_aggregate_matches_a_plain_window(spark, buckets):
         assert got[seq] == (sum(upto), min(earlier) if earlier else None)
 
 
+def test_large_logs_are_dealt_out_by_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 10)
+    df = log(spark, [(i, "hot", 1) for i in range(195)] * 2, NUM_SCHEMA)
+    buckets = seq_buckets(df)
+    assert (buckets.tasks, buckets.count) == (39, 156)
+    run = running_aggregate(df, ["key"], ["seq"], [Running("s", "sum", F.col("value").cast("long"))], buckets, distinct_rows=True)
+    assert run.rdd.getNumPartitions() == 39
+    assert sorted((r.seq, r.s) for r in run.collect()) == [(i, i + 1) for i in range(195)]
+
+
 def test_previous_value_sees_deletes(spark):
     df = log(spark, [(0, "a", "x"), (1, "a", None), (2, "a", "y")])
     prev = previous_value(df, ["key"], F.col("value"), "p", BUCKETS[0])
