@@ -120,11 +120,12 @@ def _by_run(table: pa.Table, keys: int) -> Iterator[tuple[int, int]]:
 
 
 def fold_in_order(df: DataFrame, fold: RangeFold, buckets: SeqBuckets, key: str = "key", value: str = "value", seq: str = "seq",
-                  before: str = "before", after: str = "after") -> DataFrame:
+                  before: str = "before", after: str = "after", distinct_rows: bool = False) -> DataFrame:
     """``seq, key, value`` of every row with the key's state just ``before`` and just ``after`` it, in ``seq`` order.
 
     ``value`` must be a whole number.  Rows with a null key or value are left out.
     A task holds one range of one key at a time; ranges are those of ``buckets``.
+    ``distinct_rows`` drops identical rows (landed copies) without a shuffle of its own.
     """
     kind = df.schema[key].dataType.simpleString()
     ship_package(df.sparkSession)
@@ -161,9 +162,13 @@ def fold_in_order(df: DataFrame, fold: RangeFold, buckets: SeqBuckets, key: str
         return {"key": listed(table, "key", a, b), "seq": listed(table, "seq", a, b), "value": values, "before": [state, *states[:-1]], "after": states}
 
     sums, states, done = f"key {kind}, range long, summary binary", f"key {kind}, range long, state long", f"key {kind}, seq long, value long, before long, after long"
-    dealt = rows.repartition("key", "range")
+    dealt = buckets.deal(rows, "key", "range")
+    if distinct_rows:
+        dealt = dealt.distinct()
     functions = dealt.sortWithinPartitions("key", "range", "seq").mapInArrow(per_run(summed, sums, 2), sums)
     starts = functions.repartition("key").sortWithinPartitions("key", "range").mapInArrow(per_run(chained, states, 1), states)
-    found = dealt.join(starts, ["key", "range"]).select("key", "range", "seq", "value", "state")
+    # There are as many starts as ranges, which grow with the log: too many to broadcast.  Every range
+    # has one; the left join leaves the rows as they are, so that their shuffle is used again.
+    found = dealt.join(starts.hint("merge"), ["key", "range"], "left").select("key", "range", "seq", "value", "state")
     out = found.sortWithinPartitions("key", "range", "seq").mapInArrow(per_run(replayed, done, 2), done)
     return out.select(F.col("seq").alias(seq), F.col("key").alias(key), F.col("value").alias(value), F.col("before").alias(before), F.col("after").alias(after))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import sort_rows, spark_rows
 from keyflow.operators import aggregates, records, scan, tables
+from keyflow.operators.folds import GuardedBalance, fold_in_order
 from keyflow.operators.joins import asof_lookup, table_join, window_pairs
 from keyflow.operators.scan import Running, SeqBuckets, previous_value, running_aggregate, seq_buckets
 
@@ -157,8 +158,10 @@ def test_large_logs_are_dealt_out_by_their_rows(spark, monkeypatch):
     buckets = seq_buckets(df)
     assert (buckets.tasks, buckets.count) == (39, 156)
     run = running_aggregate(df, ["key"], ["seq"], [Running("s", "sum", F.col("value").cast("long"))], buckets, distinct_rows=True)
-    assert run.rdd.getNumPartitions() == 39
-    assert sorted((r.seq, r.s) for r in run.collect()) == [(i, i + 1) for i in range(195)]
+    fold = fold_in_order(df, GuardedBalance(), buckets, after="s", distinct_rows=True)
+    for found in (run, fold):
+        assert found.rdd.getNumPartitions() == 39
+        assert sorted((r.seq, r.s) for r in found.collect()) == [(i, i + 1) for i in range(195)]
 
 
 def test_previous_value_sees_deletes(spark):
