@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,14 +22,19 @@ from tables import T0, write_topic
 
 
 def split_table(src_dir: str, name: str, dest: str, parts: int) -> list[str]:
-    """Write ``name`` as ``parts`` files cut by seq ranges; return the paths in order."""
+    """Write ``name`` as ``parts`` files cut by seq ranges; return the paths in order.
+
+    A stream reads files by modification time, so these are a second apart.
+    """
     t = pq.read_table(os.path.join(src_dir, f"{name}.parquet")).sort_by("seq")
     n = t.num_rows
+    first = time.time() - parts
     paths = []
     for i in range(parts):
         piece = t.slice(i * n // parts, (i + 1) * n // parts - i * n // parts)
         paths.append(os.path.join(dest, f"{name}-part{i:03d}.parquet"))
         pq.write_table(piece, paths[-1])
+        os.utime(paths[-1], (first + i, first + i))
     return paths
 
 
