Split only busy accounts when transaction_approvals folds the log

Symptom: transaction_approvals spent most of its CPU in Python workers, 2,481 s per GB of input beside 1,394 s in the JVM.
Evidence: every account was cut into log ranges, so 1.0 million transactions became 457,000 ranges of about two rows, each summed up, shuffled twice and replayed on its own.
Fix: accounts with more rows than an even range are found first by a count of the key column; only they are split, all others are replayed from start to end, and runs of equal keys are found on whole Arrow columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1103 -> 446 s, shuffle 0.62 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.62 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 210 -> 173 MB; at 6 GB of input CPU 4977 -> 1623 s, shuffle 4.22 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 3.82 GB, longest task 42 -> 28 s, peak JVM execution memory of a task 436 -> 173 MB; with hot keys, at 1 GB of input CPU 879 -> 516 s, shuffle 0.55 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.61 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 206 -> 178 MB.

@@ -5,6 +5,7 @@ task busy.  Here the log is cut into ranges.  Each range of a key is first
 summed up as a function: what its records make of any state they may start
 from.  These functions are applied one after the other, which gives the state
 at the start of every range, and then all ranges are replayed side by side.
+Where the busy keys are known, only they take this way; the others are folded plainly.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,10 +96,10 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         if not batch.num_rows:
             continue
         last = [batch.column(k)[batch.num_rows - 1] for k in range(keys)]
-        same = np.ones(batch.num_rows, bool)
+        other = np.zeros(batch.num_rows, bool)
         for k in range(keys):
-            same &= np.array(batch.column(k).to_pylist(), object) == last[k].as_py()
-        cut = int(np.flatnonzero(~same).max(initial=-1)) + 1
+            other |= pc.not_equal(batch.column(k), last[k]).to_numpy(zero_copy_only=False)
+        cut = int(np.flatnonzero(other).max(initial=-1)) + 1
         if held and (cut or any(held[-1].column(k)[held[-1].num_rows - 1] != last[k] for k in range(keys))):
             yield pa.Table.from_batches([*held, batch.slice(0, cut)])
             held = []
@@ -108,15 +110,14 @@ def _runs(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _by_run(table: pa.Table, keys: int) -> Iterator[tuple[int, int]]:
-    """First and last row (exclusive) of every run of equal ``keys``."""
+def _starts(table: pa.Table, keys: int) -> list[int]:
+    """The first row of every run of rows alike in their first ``keys`` columns."""
     new = np.zeros(len(table), bool)
     new[:1] = True
     for k in range(keys):
-        own = np.array(table.column(k).to_pylist(), object)
-        new[1:] |= own[1:] != own[:-1]
-    starts = np.flatnonzero(new).tolist()
-    return zip(starts, [*starts[1:], len(table)])
+        own = table.column(k)
+        new[1:] |= pc.not_equal(own.slice(1), own.slice(0, len(own) - 1)).to_numpy()
+    return np.flatnonzero(new).tolist()
 
 
 def fold_in_order(df: DataFrame, fold: RangeFold, buckets: SeqBuckets, key: str = "key", value: str = "value", seq: str = "seq",
@@ -125,6 +126,7 @@ def fold_in_order(df: DataFrame, fold: RangeFold, buckets: SeqBuckets, key: str
 
     ``value`` must be a whole number.  Rows with a null key or value are left out.
     A task holds one range of one key at a time; ranges are those of ``buckets``.
+    If these know the busy keys, all others are replayed from start to end at once.
     ``distinct_rows`` drops identical rows (landed copies) without a shuffle of its own.
     """
     kind = df.schema[key].dataType.simpleString()
@@ -132,43 +134,56 @@ def fold_in_order(df: DataFrame, fold: RangeFold, buckets: SeqBuckets, key: str
     rows = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
             .select(F.col(key).alias("key"), buckets.bucket(F.col(seq)).alias("range"), F.col(seq).alias("seq"), F.col(value).cast("long").alias("value")))
 
-    def per_run(of: Callable[[pa.Table, int, int], dict], schema: str, keys: int) -> Callable:
-        names = [f.split()[0] for f in schema.split(", ")]
+    def dealt(some: DataFrame, *by: str) -> DataFrame:
+        out = buckets.deal(some, *by)
+        return out.distinct() if distinct_rows else out
 
+    def per_run(of: Callable[[pa.Table, list[int], list[list[int]]], dict], column: str, keys: int) -> Callable:
+        """Calls ``of`` with some whole runs, their first rows and, by run, the values of ``column``."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _runs(batches, keys):
-                found = [of(table, a, b) for a, b in _by_run(table, keys)]
-                columns = [[x for part in found for x in part[n]] for n in names]
-                types = [table.schema.field(n).type if n in table.column_names else pa.binary() if n == "summary" else pa.int64() for n in names]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+                starts, values = _starts(table, keys), table[column].to_pylist()
+                yield from pa.table(of(table, starts, [values[a:b] for a, b in zip(starts, [*starts[1:], len(table)])])).to_batches()
         return run
 
-    def listed(table: pa.Table, name: str, a: int, b: int) -> list:
-        return table[name].slice(a, b - a).to_pylist()
-
-    def summed(table: pa.Table, a: int, b: int) -> dict:
-        return {"key": [table["key"][a].as_py()], "range": [table["range"][a].as_py()], "summary": [fold.summary(listed(table, "value", a, b))]}
-
-    def chained(table: pa.Table, a: int, b: int) -> dict:
-        states, state = [], fold.start
-        for summary in listed(table, "summary", a, b):
-            states.append(state)
-            state = fold.apply(summary, state)
-        return {"key": listed(table, "key", a, b), "range": listed(table, "range", a, b), "state": states}
-
-    def replayed(table: pa.Table, a: int, b: int) -> dict:
-        values, state = listed(table, "value", a, b), table["state"][a].as_py()
-        states = fold.replay(values, state)
-        return {"key": listed(table, "key", a, b), "seq": listed(table, "seq", a, b), "value": values, "before": [state, *states[:-1]], "after": states}
-
-    sums, states, done = f"key {kind}, range long, summary binary", f"key {kind}, range long, state long", f"key {kind}, seq long, value long, before long, after long"
-    dealt = buckets.deal(rows, "key", "range")
-    if distinct_rows:
-        dealt = dealt.distinct()
-    functions = dealt.sortWithinPartitions("key", "range", "seq").mapInArrow(per_run(summed, sums, 2), sums)
-    starts = functions.repartition("key").sortWithinPartitions("key", "range").mapInArrow(per_run(chained, states, 1), states)
-    # There are as many starts as ranges, which grow with the log: too many to broadcast.  Every range
-    # has one; the left join leaves the rows as they are, so that their shuffle is used again.
-    found = dealt.join(starts.hint("merge"), ["key", "range"], "left").select("key", "range", "seq", "value", "state")
-    out = found.sortWithinPartitions("key", "range", "seq").mapInArrow(per_run(replayed, done, 2), done)
+    def summed(table: pa.Table, starts: list[int], runs: list) -> dict:
+        first = table.select(["key", "range"]).take(starts)
+        return {"key": first["key"], "range": first["range"], "summary": pa.array(map(fold.summary, runs), pa.binary())}
+
+    def chained(table: pa.Table, starts: list[int], runs: list) -> dict:
+        states = []
+        for summaries in runs:
+            state = fold.start
+            for summary in summaries:
+                states.append(state)
+                state = fold.apply(summary, state)
+        return {"key": table["key"], "range": table["range"], "state": pa.array(states, pa.int64())}
+
+    def replayed(table: pa.Table, starts: list[int], runs: list) -> dict:
+        first = table["state"].take(starts).to_pylist() if "state" in table.column_names else [fold.start] * len(starts)
+        earlier, states = [], []
+        for values, state in zip(runs, first):
+            own = fold.replay(values, state)
+            earlier += [state, *own[:-1]]
+            states += own
+        return {"key": table["key"], "seq": table["seq"], "value": table["value"], "before": pa.array(earlier, pa.int64()), "after": pa.array(states, pa.int64())}
+
+    def split(rows: DataFrame) -> DataFrame:
+        """The replay of keys that are cut into ranges."""
+        ranges = dealt(rows, "key", "range")
+        functions = ranges.sortWithinPartitions("key", "range", "seq").mapInArrow(per_run(summed, "value", 2), f"key {kind}, range long, summary binary")
+        starts = functions.repartition("key").sortWithinPartitions("key", "range").mapInArrow(per_run(chained, "summary", 1), f"key {kind}, range long, state long")
+        # There are as many starts as ranges, which grow with the log: too many to broadcast.  Every range
+        # has one; the left join leaves the rows as they are, so that their shuffle is used again.
+        found = ranges.join(starts.hint("merge"), ["key", "range"], "left").select("key", "range", "seq", "value", "state")
+        return found.sortWithinPartitions("key", "range", "seq").mapInArrow(per_run(replayed, "value", 2), done)
+
+    done = f"key {kind}, seq long, value long, before long, after long"
+    if buckets.busy is None:
+        out = split(rows)
+    else:
+        busy = F.col("key").isin(*buckets.busy)
+        out = dealt(rows.where(~busy).select("key", "seq", "value"), "key").sortWithinPartitions("key", "seq").mapInArrow(per_run(replayed, "value", 1), done)
+        if buckets.busy:
+            out = out.unionByName(split(rows.where(busy)))
     return out.select(F.col("seq").alias(seq), F.col("key").alias(key), F.col("value").alias(value), F.col("before").alias(before), F.col("after").alias(after))

@@ -16,7 +16,7 @@ a record, which is the maximum of ``struct(seq, value)``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,13 +56,17 @@ class SeqBuckets:
     """``count`` equal-width buckets over a ``seq`` range starting at ``lo``.
 
     ``tasks`` is how many tasks the rows are dealt out to; without it that is
-    left to the session, which goes by their compressed size.
+    left to the session, which goes by their compressed size.  ``rows`` is the
+    number of rows in the log.  ``busy`` has the keys worth splitting, if they
+    are known (see :meth:`for_busy_keys`).
     """
 
     lo: int
     width: int
     count: int
     tasks: int | None = None
+    rows: int = 0
+    busy: tuple | None = None
 
     def bucket(self, seq: Column) -> Column:
         return F.floor((seq - F.lit(self.lo)) / F.lit(self.width)).cast("long")
@@ -71,6 +75,17 @@ class SeqBuckets:
         """``df`` shuffled by the columns ``by``."""
         return df.repartition(self.tasks, *by) if self.tasks else df.repartition(*by)
 
+    def for_busy_keys(self, df: DataFrame, key: str) -> SeqBuckets:
+        """The same buckets, but only for keys that have more rows in ``df`` than an even bucket.
+
+        All other keys stay whole, which saves what their buckets would have to
+        tell each other, and no task gets a larger group than before.  Call it on
+        the raw table: only ``key`` is scanned and counted, map-side first.  There
+        are fewer busy keys than buckets.
+        """
+        busy = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > self.rows // self.count)
+        return replace(self, busy=tuple(row[0] for row in busy.collect()))
+
 
 def default_bucket_count(spark: SparkSession) -> int:
     """Four buckets per shuffle partition: enough to split a hot key across
@@ -93,7 +108,7 @@ def seq_buckets(df: DataFrame, seq: str = "seq", buckets: int | None = None) ->
     lo = row["lo"] if row["lo"] is not None else 0
     hi = row["hi"] if row["hi"] is not None else 0
     width = max(1, -(-(hi - lo + 1) // n))
-    return SeqBuckets(lo=lo, width=width, count=n, tasks=tasks)
+    return SeqBuckets(lo=lo, width=width, count=n, tasks=tasks, rows=row["rows"])
 
 
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -323,7 +323,8 @@ def transaction_approvals(spark: SparkSession, tables_dir: str, limit: int = 0)
     Deposits are always accepted; a refused withdrawal changes nothing.
     """
     raw = read_topic(spark, tables_dir, TOPIC)
-    run = fold_in_order(_entries(raw), GuardedBalance(limit), seq_buckets(raw), value="amount", after="balance", distinct_rows=True)
+    buckets = seq_buckets(raw).for_busy_keys(raw, "key")
+    run = fold_in_order(_entries(raw), GuardedBalance(limit), buckets, value="amount", after="balance", distinct_rows=True)
     accepted = (F.col("amount") >= 0) | (F.col("balance") != F.col("before"))
     return run.select("seq", "key", F.col("amount").cast("int").alias("amount"), accepted.alias("accepted"), "balance")
 
