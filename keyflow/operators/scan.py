Shuffle each user's activities once in user_sessions

Symptom: user_sessions wrote 409 MB to shuffles and read 550 MB for 51 MB of input, 8 and 11 times what it reads.
Evidence: every user was cut into time buckets, whose totals cost three shuffles for each of the two running values, and each reader of the totals built the activities again from the logs.
Fix: only users with more activities than an even bucket are cut; all others are shuffled once by user, which both running values and the final grouping share. Busy users take their totals from rows already shuffled. An activity carries its kind instead of four counters. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 437 s, shuffle 5.34 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.52 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 470 -> 235 MB; at 6 GB of input CPU 2929 -> 1402 s, shuffle 34.63 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 3.12 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 700 -> 486 s, shuffle 4.91 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.51 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 470 -> 235 MB.

@@ -15,7 +15,7 @@ a record, which is the maximum of ``struct(seq, value)``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,7 +58,7 @@ class SeqBuckets:
     ``tasks`` is how many tasks the rows are dealt out to; without it that is
     left to the session, which goes by their compressed size.  ``rows`` is the
     number of rows in the log.  ``busy`` has the keys worth splitting, if they
-    are known (see :meth:`for_busy_keys`).
+    are known (see :meth:`for_busy_keys`).  With ``whole`` no key is split.
     """
 
     lo: int
@@ -67,6 +67,7 @@ class SeqBuckets:
     tasks: int | None = None
     rows: int = 0
     busy: tuple | None = None
+    whole: bool = False
 
     def bucket(self, seq: Column) -> Column:
         return F.floor((seq - F.lit(self.lo)) / F.lit(self.width)).cast("long")
@@ -111,6 +112,22 @@ def seq_buckets(df: DataFrame, seq: str = "seq", buckets: int | None = None) ->
     return SeqBuckets(lo=lo, width=width, count=n, tasks=tasks, rows=row["rows"])
 
 
+def _along(by: Sequence[str], order: Sequence[str], m: Running, last: int) -> WindowSpec:
+    """The rows that ``m`` runs over, from the first one up to ``last``."""
+    ordered = Window.partitionBy(*by).orderBy(*[F.desc(c) if m.ahead else F.asc(c) for c in order])
+    return ordered.rowsBetween(Window.unboundedPreceding, last)
+
+
+def busy_apart(df: DataFrame, key: str, buckets: SeqBuckets, run: Callable[[DataFrame, SeqBuckets], DataFrame]) -> DataFrame:
+    """``run`` over the busy keys of ``df``, which it can split at ``buckets``, and over all other keys, which stay whole.
+
+    ``buckets`` must know the busy keys.  Rows with a null key are left out.
+    """
+    busy = F.col(key).isin(*buckets.busy)
+    others = run(df.where(F.col(key).isNotNull() & ~busy), replace(buckets, whole=True))
+    return others.unionByName(run(df.where(busy), buckets)) if buckets.busy else others
+
+
 def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       measures: Sequence[Running], buckets: SeqBuckets,
                       seq: str = "seq", distinct_rows: bool = False) -> DataFrame:
@@ -123,9 +140,17 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     per-bucket totals both read that one shuffle.  ``distinct_rows`` drops
     identical rows (landed copies) inside it, without a shuffle of its own.
     Decode and project the rows first: both readers would repeat that work.
+
+    If ``buckets`` keep keys whole, the rows are shuffled by key, which several
+    such aggregates in a row and a grouping by key share.
     """
     b = "__bucket"
     part = [*keys, b]
+    if buckets.whole:
+        d = buckets.deal(df, *keys)
+        d = d.distinct() if distinct_rows else d
+        running = [_AGG[m.op](m.expr).over(_along(keys, order, m, Window.currentRow if m.inclusive else -1)) for m in measures]
+        return d.select(*d.columns, *[(F.coalesce(r, F.lit(0)) if m.op == "sum" else r).alias(m.name) for m, r in zip(measures, running)])
     bucketed = df.withColumn(b, buckets.bucket(F.col(seq)))
     d = buckets.deal(bucketed, *part)
     if distinct_rows:
@@ -137,13 +162,9 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             x = x.withColumn(f"__x_{m.name}", m.expr)
         return x
 
-    def scan(by: Sequence[str], along: Sequence[str], m: Running, last: int) -> WindowSpec:
-        ordered = Window.partitionBy(*by).orderBy(*[F.desc(c) if m.ahead else F.asc(c) for c in along])
-        return ordered.rowsBetween(Window.unboundedPreceding, last)
-
     within = d = with_inputs(d)
     for m in measures:
-        frame = scan(part, order, m, Window.currentRow if m.inclusive else -1)
+        frame = _along(part, order, m, Window.currentRow if m.inclusive else -1)
         within = within.withColumn(f"__w_{m.name}", _AGG[m.op](f"__x_{m.name}").over(frame))
     # Per-bucket totals.  After a dedupe they must come from the shuffled
     # rows (the same exchange, reused at run time); otherwise they are
@@ -153,7 +174,7 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     totals = source.groupBy(*part).agg(
         *[_AGG[m.op](f"__x_{m.name}").alias(f"__t_{m.name}") for m in measures])
     prefix = totals.select(
-        *part, *[_AGG[m.op](f"__t_{m.name}").over(scan(keys, [b], m, -1)).alias(f"__p_{m.name}") for m in measures])
+        *part, *[_AGG[m.op](f"__t_{m.name}").over(_along(keys, [b], m, -1)).alias(f"__p_{m.name}") for m in measures])
     # The totals grow with the log, so they are merged and never broadcast,
     # however small the optimizer takes them to be.
     joined = within.join(prefix.hint("merge"), on=part, how="left")

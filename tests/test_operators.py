@@ -11,7 +11,7 @@ from helpers import sort_rows, spark_rows
 from keyflow.operators import aggregates, records, scan, tables
 from keyflow.operators.folds import GuardedBalance, fold_in_order
 from keyflow.operators.joins import asof_lookup, table_join, window_pairs
-from keyflow.operators.scan import Running, SeqBuckets, previous_value, running_aggregate, seq_buckets
+from keyflow.operators.scan import Running, SeqBuckets, busy_apart, previous_value, running_aggregate, seq_buckets
 
 SCHEMA = "seq long, key string, value string"
 NUM_SCHEMA = "seq long, key string, value int"
@@ -152,6 +152,17 @@ def test_running_aggregate_matches_a_plain_window(spark, buckets):
         assert got[seq] == (sum(upto), min(earlier) if earlier else None)
 
 
+@pytest.mark.parametrize("busy", [(), ("hot",), ("hot", "cold")])
+def test_running_aggregates_of_busy_and_other_keys(spark, busy):
+    rows = [(i, "hot" if i % 3 else "cold", None if i < 3 else i % 4 - 1) for i in range(10)]
+    measures = [Running("s", "sum", F.col("value").cast("long")), Running("m", "min", F.col("value"), inclusive=False),
+                Running("next", "max", F.col("value"), ahead=True)]
+    df, buckets = log(spark, rows, NUM_SCHEMA), SeqBuckets(0, 2, 5, busy=busy)
+    want = running_aggregate(df, ["key"], ["seq"], measures, buckets)
+    got = busy_apart(df.union(log(spark, [(99, None, 1)], NUM_SCHEMA)), "key", buckets, lambda some, b: running_aggregate(some, ["key"], ["seq"], measures, b))
+    assert got.columns == want.columns and sort_rows(spark_rows(got)) == sort_rows(spark_rows(want))
+
+
 def test_large_logs_are_dealt_out_by_their_rows(spark, monkeypatch):
     monkeypatch.setattr(scan, "TASK_ROWS", 10)
     df = log(spark, [(i, "hot", 1) for i in range(195)] * 2, NUM_SCHEMA)
