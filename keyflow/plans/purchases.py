Split only busy buyers by time in unpaid_purchases

Symptom: unpaid_purchases wrote 166 MB to shuffles and read 225 MB for 41 MB of input.
Evidence: every buyer was cut into time buckets, and the totals of these 545,000 buckets, for 1.24 million records, were shuffled three times.
Fix: only buyers with more records than an even bucket are cut; all others are scanned whole and need no totals and no join. The record time is shuffled once instead of twice. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 572 -> 529 s, shuffle 2.07 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.03 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 2104 -> 1779 s, shuffle 13.16 -> 6.09 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 6.37 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 488 -> 594 s, shuffle 1.90 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 1.02 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 252 -> 134 MB.

@@ -17,7 +17,7 @@ from keyflow.functions.text import first_char
 from keyflow.operators.aggregates import stream_aggregate, stream_count
 from keyflow.operators.joins import asof_lookup, window_pairs
 from keyflow.operators.records import select_key
-from keyflow.operators.scan import Running, running_aggregate, seq_buckets
+from keyflow.operators.scan import Running, busy_apart, running_aggregate, seq_buckets
 from keyflow.plans.balances import DECODED_TRANSACTIONS_SQL, decode, valid_keyed
 from keyflow.session import run_folder
 from keyflow.sinks.files import stored
@@ -194,6 +194,7 @@ def unpaid_purchases(spark: SparkSession, tables_dir: str, window_s: int = DEFAU
 
     Only the nearest transaction before and after a purchase can tell, so both
     logs are shuffled once and scanned in either direction of time, and no pairs are built.
+    Only busy buyers are split by time.
     """
     p, t = payment_inputs(spark, tables_dir)
     p = p.select(F.col("purchase_seq").alias("seq"), F.col("p_key").alias("key"), F.col("purchase").alias("value"), F.col("p_ts").alias("ts"),
@@ -201,13 +202,15 @@ def unpaid_purchases(spark: SparkSession, tables_dir: str, window_s: int = DEFAU
     t = t.select(F.col("t_key").alias("key"), F.col("t_ts").alias("ts"), F.lit(True).alias("paid"))
     both = p.unionByName(t, allowMissingColumns=True).withColumn("at", F.unix_micros("ts"))
     times = [read_topic(spark, tables_dir, topic).select(F.unix_micros("ts").alias("at")) for topic in (TOPIC, TRANSACTIONS)]
-    buckets = seq_buckets(times[0].unionByName(times[1]), seq="at")
+    keys = [read_topic(spark, tables_dir, topic).select("key") for topic in (TOPIC, TRANSACTIONS)]
+    buckets = seq_buckets(times[0].unionByName(times[1]), seq="at").for_busy_keys(keys[0].unionByName(keys[1]), "key")
     paid_at = F.when(F.col("paid"), F.col("at"))
-    nearest = running_aggregate(both.withColumn("first", (~F.col("paid")).cast("int")), ["key"], ["at", "first"],  # transactions first at equal times
-                                [Running("before", "max", paid_at), Running("after", "min", paid_at, ahead=True)], buckets, seq="at")
+    measures = [Running("before", "max", paid_at), Running("after", "min", paid_at, ahead=True)]
+    rows = both.drop("ts").withColumn("first", (~F.col("paid")).cast("int"))  # transactions first at equal times
+    nearest = busy_apart(rows, "key", buckets, lambda some, split: running_aggregate(some, ["key"], ["at", "first"], measures, split, seq="at"))
     reach = window_s * 1_000_000
     near = (F.col("at") - F.col("before") <= reach) | (F.col("after") - F.col("at") <= reach)
-    return nearest.where(~F.col("paid") & ~F.coalesce(near, F.lit(False))).select("seq", "key", "value", "ts")
+    return nearest.where(~F.col("paid") & ~F.coalesce(near, F.lit(False))).select("seq", "key", "value", F.timestamp_micros("at").alias("ts"))
 
 
 # The same results stated in SQL (DuckDB), for the tests.
